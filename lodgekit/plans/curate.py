@@ -217,3 +217,125 @@ def run_extract(spark: SparkSession, base_dir: str) -> DataFrame:
         output_path(spark, "extract/listings"),
         output_path(spark, "extract/calendar"),
     )
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------------
+# The same results stated as plain SQL over the raw tables, used to test the
+# Spark plans above. Fragments are shared by the other modules' reference SQL.
+
+# City of a listing file name `YYYY-MM-DD_<city>_listings.csv.gz`, else NULL.
+LISTING_CITY_SQL = (
+    "CASE WHEN regexp_full_match(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}_[^_/]+_listings\\.csv\\.gz') "
+    "THEN regexp_extract(file_name, '_([^_/]+)_listings\\.csv\\.gz$', 1) END"
+)
+# City of a calendar file name `YYYY-MM-DD_<city>_calendar.csv.gz`, else NULL.
+CALENDAR_CITY_SQL = (
+    "CASE WHEN regexp_full_match(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}_[^_/]+_calendar\\.csv\\.gz') "
+    "THEN regexp_extract(file_name, '_([^_/]+)_calendar\\.csv\\.gz$', 1) END"
+)
+# City of a review file name `[YYYY-MM-DD_]<city>_reviews.csv.gz`, else NULL.
+REVIEW_CITY_SQL = (
+    "CASE WHEN regexp_full_match(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2}_)?[^_/]+_reviews\\.csv\\.gz') "
+    "THEN regexp_extract(file_name, '([^_/]+)_reviews\\.csv\\.gz$', 1) END"
+)
+
+
+def strict_price_sql(col: str) -> str:
+    """Strict `$1,234.50` price reading as SQL."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '\\$[0-9]{{1,3}}(,[0-9]{{3}}){{0,2}}(\\.[0-9]{{1,2}})?') "
+        f"THEN CAST(replace(replace({col}, '$', ''), ',', '') AS DOUBLE) END"
+    )
+
+
+def usd_rate_sql(city: str) -> str:
+    """USD rate of a city as SQL (NULL for other cities)."""
+    from lodgekit.functions.constants import USD_PER_LOCAL
+
+    whens = " ".join(f"WHEN '{c}' THEN CAST({r} AS DOUBLE)" for c, r in USD_PER_LOCAL.items())
+    return f"(CASE {city} {whens} END)"
+
+
+def _dbl(c: str, alias: str | None = None) -> str:
+    return f"TRY_CAST({c} AS DOUBLE) AS {alias or c}"
+
+
+def _big(c: str) -> str:
+    return f"TRY_CAST({c} AS BIGINT) AS {c}"
+
+
+def _typed_sql() -> str:
+    dbl, big = _dbl, _big
+    cols = [
+        "CAST(id AS BIGINT) AS id",
+        "TRY_CAST(last_scraped AS DATE) AS last_scraped",
+        f"{strict_price_sql('price')} AS price_local",
+        dbl("accommodates"),
+        dbl("bedrooms"),
+        dbl("bathrooms"),
+        dbl("estimated_occupancy_l365d", "occupancy"),
+        "CAST(host_id AS BIGINT) AS host_id",
+        "TRY_CAST(replace(host_acceptance_rate, '%', '') AS DOUBLE) AS host_acceptance_rate",
+        "TRY_CAST(replace(host_response_rate, '%', '') AS DOUBLE) AS host_response_rate",
+        "host_response_time",
+        *[dbl(c) for c in REVIEW_SCORES],
+        *[big(c) for c in REVIEW_COUNTS],
+        "amenities",
+        f"{LISTING_CITY_SQL} AS city",
+        "file_name",
+    ]
+    return "SELECT " + ", ".join(cols) + " FROM listing_snapshots"
+
+
+def _complete_sql() -> str:
+    tests = []
+    for c in TYPED_NAMES:
+        col = "price_local" if c == "price" else c
+        t = f"{col} IS NOT NULL"
+        if c not in ("id", "last_scraped", "host_id", "host_response_time", "amenities") and not c.startswith("number_of"):
+            t += f" AND NOT isnan({col})"
+        tests.append(t)
+    return " AND ".join(tests)
+
+
+_OUT = ", ".join(CURATED_COLUMNS)
+_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ["last_scraped", "file_name"] + [c for c in CURATED_COLUMNS if c not in ("id", "last_scraped")])
+
+# Curated listings: typed, complete, latest per id, USD price, amenity count.
+CURATED_LISTINGS_SQL = f"""
+SELECT {_OUT} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_ORDER}) AS _rn
+  FROM (
+    SELECT *, price_local * {usd_rate_sql('city')} AS price,
+           CAST(len(string_split(amenities, ',')) AS INTEGER) AS amenities_count
+    FROM ({_typed_sql()}) t
+    WHERE {_complete_sql()}
+  ) c
+) r WHERE _rn = 1
+"""
+
+# Curated calendar: rows whose `available` is exactly `f`, with the city.
+CURATED_CALENDAR_SQL = f"""
+SELECT CAST(listing_id AS BIGINT) AS listing_id, CAST(date AS DATE) AS date, available, {CALENDAR_CITY_SQL} AS city
+FROM calendar_days WHERE available = 'f'
+"""
+
+# Latest strictly parsed local price per listing.
+LATEST_LOCAL_PRICE_SQL = f"""
+SELECT id, price, last_scraped, city FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC NULLS LAST, file_name DESC NULLS LAST,
+                                                        price DESC NULLS LAST) AS _rn
+  FROM (SELECT CAST(id AS BIGINT) AS id, {strict_price_sql('price')} AS price,
+               TRY_CAST(last_scraped AS DATE) AS last_scraped, {LISTING_CITY_SQL} AS city, file_name
+        FROM listing_snapshots) p
+  WHERE price IS NOT NULL
+) r WHERE _rn = 1
+"""
+
+# Rows in and out of the extraction.
+EXTRACT_RUN_SQL = f"""
+SELECT 'listings' AS dataset, (SELECT count(*) FROM listing_snapshots) AS rows_in,
+       (SELECT count(*) FROM ({CURATED_LISTINGS_SQL}) c) AS rows_out
+UNION ALL
+SELECT 'calendar', (SELECT count(*) FROM calendar_days), (SELECT count(*) FROM calendar_days WHERE available = 'f')
+"""

@@ -15,7 +15,13 @@ from lodgekit.functions.parsing import response_hours
 from lodgekit.operators.joins import join_on
 from lodgekit.operators.ordering import positioned
 from lodgekit.operators.quantiles import approx_quantiles, group_medians
-from lodgekit.plans.curate import REVIEW_SCORES, curated_calendar_from, curated_listings_from
+from lodgekit.plans.curate import (
+    CURATED_CALENDAR_SQL,
+    CURATED_LISTINGS_SQL,
+    REVIEW_SCORES,
+    curated_calendar_from,
+    curated_listings_from,
+)
 
 
 # Market size and bookings ---------------------------------------------------------
@@ -180,3 +186,61 @@ def run_column_maxima(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_approx_revenue_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_revenue_quantiles(curated_listings_from(spark, base_dir))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+
+MARKET_SIZE_SQL = f"""
+SELECT city, count(DISTINCT id) AS number_of_listings_per_city, count(DISTINCT host_id) AS number_of_hosts_per_city
+FROM ({CURATED_LISTINGS_SQL}) c GROUP BY city
+"""
+
+LISTING_MONTH_NIGHTS_SQL = f"""
+SELECT city, CAST(date_trunc('month', date) AS DATE) AS booking_month, listing_id, count(listing_id) AS booking_count
+FROM ({CURATED_CALENDAR_SQL}) k GROUP BY ALL
+"""
+
+MONTHLY_BOOKINGS_SQL = f"""
+SELECT city, booking_month, avg(booking_count) AS avg_booking_per_listing,
+       CAST(row_number() OVER (ORDER BY city ASC NULLS FIRST, booking_month ASC NULLS FIRST) AS INTEGER) AS position
+FROM ({LISTING_MONTH_NIGHTS_SQL}) n GROUP BY city, booking_month
+"""
+
+RESPONSE_HOURS_SQL = (
+    "CASE host_response_time WHEN 'within an hour' THEN 1 WHEN 'within a few hours' THEN 6 "
+    "WHEN 'within a day' THEN 24 WHEN 'a few days or more' THEN 48 WHEN 'N/A' THEN 72 END"
+)
+
+HOST_SCORECARD_SQL = f"""
+SELECT city, avg(host_acceptance_rate) AS avg_host_acceptance_rate, avg(host_response_rate) AS avg_host_response_rate,
+       avg({RESPONSE_HOURS_SQL}) AS avg_host_response_time,
+       {", ".join(f"avg({c}) AS avg_{c}" for c in REVIEW_SCORES)}
+FROM ({CURATED_LISTINGS_SQL}) c GROUP BY city
+"""
+
+CITIES_BY_RATING_SQL = f"""
+SELECT city, avg_review_scores_rating,
+       CAST(row_number() OVER (ORDER BY avg_review_scores_rating ASC NULLS FIRST, city ASC NULLS FIRST) AS INTEGER) AS position
+FROM ({HOST_SCORECARD_SQL}) s
+"""
+
+CITIES_BY_RESPONSE_TIME_SQL = f"""
+SELECT city, avg_host_response_time,
+       CAST(row_number() OVER (ORDER BY avg_host_response_time ASC NULLS FIRST, city ASC NULLS FIRST) AS INTEGER) AS position
+FROM ({HOST_SCORECARD_SQL}) s
+"""
+
+REVENUE_SUMMARY_SQL = f"""
+SELECT city, avg(price) AS mean_price, median(price) AS median_price, avg(occupancy) AS mean_occupancy,
+       median(occupancy) AS median_occupancy, median(price * 365.0) AS median_potential_revenue,
+       median(price * occupancy) AS median_actual_revenue, sum(price * 365.0) AS total_potential_revenue,
+       sum(price * occupancy) AS total_actual_revenue
+FROM ({CURATED_LISTINGS_SQL}) c GROUP BY city
+"""
+
+COLUMN_MAXIMA_SQL = f"""
+SELECT max(total_actual_revenue) AS max_total_actual_revenue, max(total_potential_revenue) AS max_total_potential_revenue,
+       max(median_actual_revenue) AS max_median_actual_revenue, max(median_potential_revenue) AS max_median_potential_revenue
+FROM ({REVENUE_SUMMARY_SQL}) s
+"""
