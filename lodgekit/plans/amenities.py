@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.functions.text import amenity_names
-from lodgekit.plans.curate import curated_listings_from
+from lodgekit.plans.curate import CURATED_LISTINGS_SQL, curated_listings_from
 
 
 def listing_amenities(listings: DataFrame) -> DataFrame:
@@ -30,3 +30,16 @@ def amenity_frequency(listings: DataFrame, k: int = 20) -> DataFrame:
 
 def run_amenity_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return amenity_frequency(curated_listings_from(spark, base_dir))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+AMENITY_FREQUENCY_SQL = f"""
+SELECT city, amenity, listings, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT city, amenity, count(*) AS listings,
+         row_number() OVER (PARTITION BY city ORDER BY count(*) DESC, amenity ASC) AS rank
+  FROM (SELECT DISTINCT id, city, unnest(TRY_CAST(TRY_CAST(amenities AS JSON) AS VARCHAR[])) AS amenity
+        FROM ({CURATED_LISTINGS_SQL}) c) a
+  WHERE amenity IS NOT NULL GROUP BY city, amenity
+) r WHERE rank <= 20
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgekit.functions import parsing as P
 from lodgekit.functions.naming import calendar_city, date_from_file_name
-from lodgekit.plans.curate import curated_listings
+from lodgekit.plans.curate import CALENDAR_CITY_SQL, CURATED_LISTINGS_SQL, curated_listings, strict_price_sql, usd_rate_sql
 from lodgekit.sources import tables
 
 
@@ -95,3 +95,35 @@ def run_lead_time_availability(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_calendar_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar_orphans(tables.calendar_days(spark, base_dir), tables.listing_snapshots(spark, base_dir))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+CALENDAR_FORWARD_REVENUE_SQL = f"""
+SELECT city, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS booked_nights, count(price) AS priced_nights,
+       sum(price * {usd_rate_sql("city")}) AS booked_revenue_usd
+FROM (SELECT {CALENDAR_CITY_SQL} AS city, listing_id, date, max({strict_price_sql("price")}) AS price
+      FROM calendar_days WHERE available = 'f' GROUP BY ALL) n
+GROUP BY ALL
+"""
+
+CALENDAR_OCCUPANCY_VS_ESTIMATE_SQL = f"""
+SELECT c.id, c.city, c.occupancy, k.calendar_nights, k.calendar_booked_nights, c.occupancy - k.calendar_booked_nights AS gap
+FROM ({CURATED_LISTINGS_SQL}) c
+JOIN (SELECT listing_id, count(DISTINCT date) AS calendar_nights,
+             count(DISTINCT date) FILTER (WHERE available = 'f') AS calendar_booked_nights
+      FROM calendar_days GROUP BY listing_id) k ON k.listing_id = c.id
+"""
+
+LEAD_TIME_AVAILABILITY_SQL = f"""
+SELECT city, CAST(floor(datediff('day', file_date, date) / 30) AS INTEGER) AS lead_bucket, count(*) AS nights,
+       count(*) FILTER (WHERE available = 't') / count(*) AS available_share
+FROM (SELECT {CALENDAR_CITY_SQL} AS city, TRY_CAST(substr(file_name, 1, 10) AS DATE) AS file_date, date, available
+      FROM calendar_days) r
+WHERE city IS NOT NULL AND available IN ('t', 'f') AND file_date IS NOT NULL GROUP BY ALL
+"""
+
+CALENDAR_ORPHANS_SQL = f"""
+SELECT listing_id, {CALENDAR_CITY_SQL} AS city, count(*) AS rows FROM calendar_days
+WHERE listing_id NOT IN (SELECT id FROM listing_snapshots WHERE id IS NOT NULL) GROUP BY ALL
+"""

@@ -264,7 +264,8 @@ def _big(c: str) -> str:
     return f"TRY_CAST({c} AS BIGINT) AS {c}"
 
 
-def _typed_sql() -> str:
+def typed_listings_sql(extra: str = "") -> str:
+    """Typed columns of every raw listing row (`price_local` is the local price), plus `extra`."""
     dbl, big = _dbl, _big
     cols = [
         "CAST(id AS BIGINT) AS id",
@@ -284,18 +285,22 @@ def _typed_sql() -> str:
         f"{LISTING_CITY_SQL} AS city",
         "file_name",
     ]
+    if extra:
+        cols.append(extra)
     return "SELECT " + ", ".join(cols) + " FROM listing_snapshots"
 
 
+def usable_sql(c: str) -> str:
+    """SQL test that typed column `c` is neither NULL nor NaN."""
+    col = "price_local" if c == "price" else c
+    t = f"{col} IS NOT NULL"
+    if c not in ("id", "last_scraped", "host_id", "host_response_time", "amenities") and not c.startswith("number_of"):
+        t += f" AND NOT isnan({col})"
+    return t
+
+
 def _complete_sql() -> str:
-    tests = []
-    for c in TYPED_NAMES:
-        col = "price_local" if c == "price" else c
-        t = f"{col} IS NOT NULL"
-        if c not in ("id", "last_scraped", "host_id", "host_response_time", "amenities") and not c.startswith("number_of"):
-            t += f" AND NOT isnan({col})"
-        tests.append(t)
-    return " AND ".join(tests)
+    return " AND ".join(usable_sql(c) for c in TYPED_NAMES)
 
 
 _OUT = ", ".join(CURATED_COLUMNS)
@@ -308,7 +313,7 @@ SELECT {_OUT} FROM (
   FROM (
     SELECT *, price_local * {usd_rate_sql('city')} AS price,
            CAST(len(string_split(amenities, ',')) AS INTEGER) AS amenities_count
-    FROM ({_typed_sql()}) t
+    FROM ({typed_listings_sql()}) t
     WHERE {_complete_sql()}
   ) c
 ) r WHERE _rn = 1

@@ -28,6 +28,7 @@ from lodgekit.operators.dedup import latest_per_key
 from lodgekit.session import output_path
 from lodgekit.sources import tables
 from lodgekit.sources.sinks import write_parquet
+from lodgekit.plans.curate import LISTING_CITY_SQL
 
 CURRENT_COLUMNS = ["id", "last_scraped", "file_name", "price_text", "host_id", "city", "first_seen", "files_seen"]
 
@@ -127,3 +128,33 @@ def run_host_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_top_hosts_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_hosts_per_city(current_listings(tables.listing_snapshots(spark, base_dir)))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+LISTING_CURRENT_MERGE_SQL = f"""
+SELECT id, last_scraped, file_name, price_text, host_id, {LISTING_CITY_SQL} AS city, first_seen, files_seen FROM (
+  SELECT CAST(id AS BIGINT) AS id, TRY_CAST(last_scraped AS DATE) AS last_scraped, file_name, price AS price_text,
+         CAST(host_id AS BIGINT) AS host_id,
+         min(TRY_CAST(last_scraped AS DATE)) OVER (PARTITION BY id) AS first_seen,
+         count(DISTINCT file_name) OVER (PARTITION BY id) AS files_seen,
+         row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(last_scraped AS DATE) DESC NULLS LAST,
+                            file_name DESC NULLS LAST, price DESC NULLS LAST) AS _rn
+  FROM listing_snapshots
+) r WHERE _rn = 1
+"""
+
+HOST_PORTFOLIO_SQL = f"""
+SELECT host_id, count(*) AS listings, count(DISTINCT city) AS cities,
+       list_sort(coalesce(list_distinct(list(city) FILTER (WHERE city IS NOT NULL)), [])) AS city_list,
+       count(DISTINCT city) > 1 AS multi_city
+FROM ({LISTING_CURRENT_MERGE_SQL}) c GROUP BY host_id
+"""
+
+TOP_HOSTS_PER_CITY_SQL = f"""
+SELECT city, host_id, listings, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT city, host_id, count(*) AS listings,
+         row_number() OVER (PARTITION BY city ORDER BY count(*) DESC, host_id ASC) AS rank
+  FROM ({LISTING_CURRENT_MERGE_SQL}) c WHERE city IS NOT NULL GROUP BY city, host_id
+) r WHERE rank <= 10
+"""

@@ -17,7 +17,7 @@ from lodgekit.functions.naming import date_from_file_name, listing_city
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.joins import join_on
 from lodgekit.operators.quantiles import group_medians
-from lodgekit.plans.curate import curated_listings
+from lodgekit.plans.curate import CURATED_LISTINGS_SQL, LISTING_CITY_SQL, curated_listings, strict_price_sql, usd_rate_sql
 from lodgekit.plans.markets import listing_revenue
 from lodgekit.sources import tables
 
@@ -475,3 +475,196 @@ def run_revenue_by_room_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_neighbourhood_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return neighbourhood_summary(_raw(spark, base_dir))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+INT_SQL = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
+
+
+def newest_rows_sql(then: list[str] = (), keep_null_city: bool = False) -> str:
+    """Newest raw row per id (last_scraped as DATE, file_name, then `then`), with `city`."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["_ls", "file_name", *then])
+    where = "" if keep_null_city else "AND city IS NOT NULL"
+    return f"""
+SELECT * EXCLUDE (last_scraped, _rn) RENAME (_ls AS last_scraped) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {order}) AS _rn FROM (
+    SELECT *, TRY_CAST(last_scraped AS DATE) AS _ls, {LISTING_CITY_SQL} AS city FROM listing_snapshots) r
+) n WHERE _rn = 1 {where}
+"""
+
+
+AVAILABILITY_PROFILE_SQL = f"""
+SELECT city, count(*) AS listings, avg(a30) AS mean_availability_30, avg(a365) AS mean_availability_365,
+       median(CAST(a365 AS DOUBLE)) AS median_availability_365, count(*) FILTER (WHERE a30 = 0) AS fully_booked_30
+FROM (SELECT city, {INT_SQL.format(c="availability_30")} AS a30, {INT_SQL.format(c="availability_365")} AS a365
+      FROM ({newest_rows_sql()}) n) x GROUP BY city
+"""
+
+MINIMUM_STAY_PROFILE_SQL = f"""
+SELECT city, count(*) AS listings, count(*) FILTER (WHERE mn >= 30) AS long_stay_listings,
+       count(*) FILTER (WHERE mn >= 30) / count(*) AS long_stay_share, median(CAST(mn AS DOUBLE)) AS median_minimum_nights
+FROM (SELECT city, {INT_SQL.format(c="minimum_nights")} AS mn FROM ({newest_rows_sql(["minimum_nights"])}) n) x
+WHERE mn IS NOT NULL GROUP BY city
+"""
+
+
+def _share_sql(then: str, label: str) -> str:
+    return f"""
+SELECT city, {label}, count(*) AS listings, count(*) / sum(count(*)) OVER (PARTITION BY city) AS share
+FROM ({newest_rows_sql([then])}) n GROUP BY city, {label}
+"""
+
+
+ROOM_TYPE_MIX_SQL = _share_sql("room_type", "room_type")
+
+SUPERHOST_SHARE_SQL = f"""
+SELECT city, count(*) AS listings, count(*) FILTER (WHERE host_is_superhost = 't') AS superhost_listings,
+       count(*) FILTER (WHERE host_is_superhost IS NULL) AS unknown_listings,
+       CASE WHEN count(host_is_superhost) <> 0 THEN count(*) FILTER (WHERE host_is_superhost = 't') / count(host_is_superhost)
+       END AS superhost_share
+FROM ({newest_rows_sql(["host_is_superhost"])}) n GROUP BY city
+"""
+
+LICENSE_COVERAGE_SQL = f"""
+SELECT city, status, count(*) AS listings, count(*) / sum(count(*)) OVER (PARTITION BY city) AS share FROM (
+  SELECT city, CASE WHEN t IS NULL OR t = '' THEN 'missing' WHEN t = 'exempt' THEN 'exempt'
+                    WHEN t = 'pending' THEN 'pending' ELSE 'registered' END AS status
+  FROM (SELECT city, lower(regexp_replace(license, '^\\s+|\\s+$', '', 'g')) AS t FROM ({newest_rows_sql(["license"])}) n) a
+) b GROUP BY city, status
+"""
+
+GEO_GRID_DENSITY_SQL = f"""
+SELECT city, CAST(floor(lat * 100) AS INTEGER) AS cell_lat, CAST(floor(lon * 100) AS INTEGER) AS cell_lon, count(*) AS listings
+FROM (SELECT city, TRY_CAST(latitude AS DOUBLE) AS lat, TRY_CAST(longitude AS DOUBLE) AS lon
+      FROM ({newest_rows_sql(["latitude", "longitude"])}) n) x
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon) GROUP BY ALL
+"""
+
+HOST_LISTINGS_COUNT_CHECK_SQL = f"""
+SELECT host_id, max({INT_SQL.format(c="host_listings_count")}) AS stated_listings, count(*) AS found_listings,
+       max({INT_SQL.format(c="host_listings_count")}) - count(*) AS difference
+FROM ({newest_rows_sql(["host_listings_count"], keep_null_city=True)}) n GROUP BY host_id
+"""
+
+HOST_TENURE_PROFILE_SQL = f"""
+SELECT city, count(*) AS hosts, avg(tenure_years) AS mean_tenure_years, median(tenure_years) AS median_tenure_years FROM (
+  SELECT city, host_id, datediff('day', min(TRY_CAST(host_since AS DATE)), max(last_scraped)) / 365.25 AS tenure_years
+  FROM ({newest_rows_sql(["host_since"])}) n GROUP BY city, host_id HAVING min(TRY_CAST(host_since AS DATE)) IS NOT NULL
+) h GROUP BY city
+"""
+
+DUPLICATE_DESCRIPTIONS_SQL = f"""
+SELECT id, min(id) OVER (PARTITION BY norm) AS group_id, count(*) OVER (PARTITION BY norm) AS group_size FROM (
+  SELECT id, regexp_replace(regexp_replace(description, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS norm
+  FROM ({newest_rows_sql(["description"], keep_null_city=True)}) n
+) x WHERE norm IS NOT NULL AND norm <> '' QUALIFY count(*) OVER (PARTITION BY norm) >= 2
+"""
+
+BATHROOMS_FROM_TEXT_SQL = """
+SELECT id, file_name, bathrooms_text,
+       CASE WHEN regexp_matches(t, '^[0-9]+(\\.[0-9]+)?') THEN CAST(regexp_extract(t, '^[0-9]+(\\.[0-9]+)?', 0) AS DOUBLE)
+            WHEN contains(t, 'half-bath') THEN 0.5 END AS bath_count,
+       CASE WHEN t IS NOT NULL THEN contains(t, 'shared') END AS shared,
+       TRY_CAST(bathrooms AS DOUBLE) AS bathrooms_reported
+FROM (SELECT *, lower(regexp_replace(bathrooms_text, '^\\s+|\\s+$', '', 'g')) AS t FROM listing_snapshots) x
+"""
+
+LAYOUT_DRIFT_PROFILE_SQL = """
+SELECT file_name, rows, missing_columns,
+       CASE WHEN len(missing_columns) = 4 THEN 'narrow' ELSE 'wide' END AS layout FROM (
+  SELECT file_name, count(*) AS rows,
+         list_filter([CASE WHEN count(bathrooms) = 0 THEN 'bathrooms' END,
+                      CASE WHEN count(number_of_reviews_ly) = 0 THEN 'number_of_reviews_ly' END,
+                      CASE WHEN count(estimated_occupancy_l365d) = 0 THEN 'estimated_occupancy_l365d' END,
+                      CASE WHEN count(estimated_revenue_l365d) = 0 THEN 'estimated_revenue_l365d' END],
+                     lambda x: x IS NOT NULL) AS missing_columns
+  FROM listing_snapshots GROUP BY file_name
+) f
+"""
+
+FILE_ROW_COUNTS_SQL = """
+SELECT 'listing_snapshots' AS table_name, file_name, count(*) AS rows, count(DISTINCT id) AS distinct_keys,
+       max(landed_at) AS landed_at FROM listing_snapshots GROUP BY file_name
+UNION ALL
+SELECT 'calendar_days', file_name, count(*), count(DISTINCT (listing_id, date)), max(landed_at) FROM calendar_days GROUP BY file_name
+UNION ALL
+SELECT 'review_records', file_name, count(*), count(DISTINCT id), max(landed_at) FROM review_records GROUP BY file_name
+"""
+
+LATE_FILE_REPORT_SQL = """
+WITH f AS (
+  SELECT file_name, regexp_extract(file_name, '_([^_/]+)_listings\\.csv\\.gz$', 1) AS city,
+         TRY_CAST(substr(file_name, 1, 10) AS DATE) AS file_date, modification_time
+  FROM landed_files
+  WHERE regexp_full_match(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}_[^_/]+_listings\\.csv\\.gz')
+)
+SELECT a.file_name, a.city, a.file_date, a.modification_time,
+       (SELECT count(*) FROM f b WHERE b.city = a.city AND b.file_date > a.file_date
+                                   AND b.modification_time < a.modification_time) AS newer_landed_before,
+       (SELECT count(*) FROM f b WHERE b.city = a.city AND b.file_date > a.file_date
+                                   AND b.modification_time < a.modification_time) > 0 AS late
+FROM f a
+"""
+
+
+def _listing_quarantine_sql() -> str:
+    from lodgekit.plans.curate import TYPED_NAMES, typed_listings_sql, usable_sql
+
+    checks = ", ".join(f"CASE WHEN NOT ({usable_sql(c)}) THEN '{c}' END" for c in TYPED_NAMES)
+    return f"""
+SELECT id, file_name, _raw_ls AS last_scraped, reasons FROM (
+  SELECT id, file_name, _raw_ls,
+         list_filter([{checks}, CASE WHEN {usd_rate_sql("city")} IS NULL THEN 'city' END], lambda x: x IS NOT NULL) AS reasons
+  FROM ({typed_listings_sql("CAST(last_scraped AS VARCHAR) AS _raw_ls")}) t
+) q WHERE len(reasons) > 0
+"""
+
+
+LISTING_QUARANTINE_SQL = _listing_quarantine_sql()
+
+LISTING_PRICE_HISTORY_SQL = f"""
+SELECT id, last_scraped, price, lag(last_scraped) OVER w AS prev_last_scraped, lag(price) OVER w AS prev_price,
+       price - lag(price) OVER w AS price_change
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, last_scraped ORDER BY file_name DESC NULLS LAST, price DESC NULLS LAST) AS _rn
+  FROM (SELECT id, file_name, TRY_CAST(last_scraped AS DATE) AS last_scraped, {strict_price_sql("price")} AS price
+        FROM listing_snapshots) r WHERE price IS NOT NULL AND last_scraped IS NOT NULL
+) x WHERE _rn = 1
+WINDOW w AS (PARTITION BY id ORDER BY last_scraped)
+"""
+
+SNAPSHOT_CHURN_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT id, {LISTING_CITY_SQL} AS city,
+         CAST(date_trunc('month', TRY_CAST(substr(file_name, 1, 10) AS DATE)) AS DATE) AS snapshot_month
+  FROM listing_snapshots
+), p2 AS (SELECT * FROM p WHERE city IS NOT NULL AND snapshot_month IS NOT NULL),
+m AS (SELECT city, snapshot_month, lag(snapshot_month) OVER (PARTITION BY city ORDER BY snapshot_month) AS prev_month
+      FROM (SELECT DISTINCT city, snapshot_month FROM p2) d)
+SELECT m.city, m.snapshot_month, m.prev_month,
+       (SELECT count(*) FROM p2 WHERE p2.city = m.city AND p2.snapshot_month = m.snapshot_month) AS listings,
+       (SELECT count(*) FROM p2 WHERE p2.city = m.city AND p2.snapshot_month = m.snapshot_month
+          AND NOT EXISTS (SELECT 1 FROM p2 q WHERE q.city = m.city AND q.snapshot_month IS NOT DISTINCT FROM m.prev_month
+                                              AND q.id = p2.id)) AS new_listings,
+       (SELECT count(*) FROM p2 q WHERE q.city = m.city AND q.snapshot_month = m.prev_month
+          AND NOT EXISTS (SELECT 1 FROM p2 WHERE p2.city = m.city AND p2.snapshot_month = m.snapshot_month
+                                             AND p2.id = q.id)) AS gone_listings
+FROM m
+"""
+
+REVENUE_BY_ROOM_TYPE_SQL = f"""
+SELECT city, room_type, count(*) AS listings, sum(price * occupancy) AS total_actual_revenue,
+       sum(price * 365.0) AS total_potential_revenue, median(price * occupancy) AS median_actual_revenue,
+       CASE WHEN sum(price * 365.0) <> 0 THEN sum(price * occupancy) / sum(price * 365.0) END AS utilisation
+FROM (SELECT c.*, n.room_type FROM ({CURATED_LISTINGS_SQL}) c
+      LEFT JOIN ({newest_rows_sql(["room_type"], keep_null_city=True)}) n ON c.id = n.id) x
+GROUP BY city, room_type
+"""
+
+NEIGHBOURHOOD_SUMMARY_SQL = f"""
+SELECT city, neighbourhood_cleansed, count(*) AS listings, count(price_usd) AS priced_listings,
+       median(price_usd) AS median_price_usd
+FROM (SELECT city, neighbourhood_cleansed, {strict_price_sql("price")} * {usd_rate_sql("city")} AS price_usd
+      FROM ({newest_rows_sql(["price"])}) n) x GROUP BY city, neighbourhood_cleansed
+"""

@@ -19,7 +19,13 @@ from lodgekit.operators.joins import join_on
 from lodgekit.operators.ordering import positioned
 from lodgekit.operators.quantiles import approx_quantiles, group_medians, group_quantiles
 from lodgekit.operators.ranking import percent_rank_within
-from lodgekit.plans.curate import curated_listings_from
+from lodgekit.plans.curate import (
+    CURATED_LISTINGS_SQL,
+    LISTING_CITY_SQL,
+    curated_listings_from,
+    strict_price_sql,
+    usd_rate_sql,
+)
 from lodgekit.sources import tables
 
 # Bands ------------------------------------------------------------------------------
@@ -242,3 +248,125 @@ def run_price_parse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_city_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return city_price_index(tables.listing_snapshots(spark, base_dir))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+# Price band of a USD price.
+BAND_SQL = "CASE WHEN price < 1 THEN 0 ELSE CAST(floor(log10(price)) AS INTEGER) + 1 END"
+
+
+def _median_cols(cols: dict[str, str]) -> str:
+    return ", ".join(f"median({src}) AS {name}" for name, src in cols.items())
+
+
+BAND_PROFILE_SQL = f"""
+SELECT bin, city,
+       avg(accommodates) AS mean_accommodates, median(accommodates) AS median_accommodates,
+       avg(bathrooms) AS mean_bathrooms, median(bathrooms) AS median_bathrooms,
+       avg(bedrooms) AS mean_bedrooms, median(bedrooms) AS median_bedrooms,
+       avg(amenities_count) AS mean_amenities, median(CAST(amenities_count AS DOUBLE)) AS median_amenities
+FROM (SELECT *, {BAND_SQL} AS bin FROM ({CURATED_LISTINGS_SQL}) c WHERE price IS NOT NULL) b
+GROUP BY bin, city
+"""
+
+DISTINCT_BANDS_SQL = f"""
+SELECT bin, CAST(CASE WHEN bin = 0 THEN 0 ELSE pow(10, bin - 1) END AS BIGINT) AS lower_bound,
+       CAST(pow(10, bin) AS BIGINT) AS upper_bound,
+       CAST(CASE WHEN bin = 0 THEN 0 ELSE CAST(pow(10, bin - 1) AS BIGINT) END AS VARCHAR) || '-'
+         || CAST(CAST(pow(10, bin) AS BIGINT) AS VARCHAR) AS label
+FROM (SELECT DISTINCT {BAND_SQL} AS bin FROM ({CURATED_LISTINGS_SQL}) c WHERE price IS NOT NULL) b
+"""
+
+
+def rank_quantile_sql(source: str, group: str, value: str, quantiles: dict[str, float]) -> str:
+    """Per group, the value at 1-based position max(1, ceil(q * n)) of its ascending non-NULL values."""
+    picks = ", ".join(
+        f"max(CASE WHEN _pos = greatest(1, CAST(ceil({q} * _n) AS BIGINT)) THEN {value} END) AS {name}"
+        for name, q in quantiles.items()
+    )
+    return f"""
+SELECT {group}, {picks} FROM (
+  SELECT {group}, {value}, row_number() OVER (PARTITION BY {group} ORDER BY {value}) AS _pos,
+         count(*) OVER (PARTITION BY {group}) AS _n
+  FROM ({source}) s WHERE {value} IS NOT NULL
+) r GROUP BY {group}
+"""
+
+
+PRICE_QUARTILES_SQL = rank_quantile_sql(CURATED_LISTINGS_SQL, "city", "price", {"price_25": 0.25, "price_75": 0.75})
+
+TIERED_SQL = f"""
+SELECT c.*, CASE WHEN c.price <= q.price_25 THEN 'budget' WHEN c.price >= q.price_75 THEN 'luxury' ELSE 'mid' END
+         AS listing_tier
+FROM ({CURATED_LISTINGS_SQL}) c LEFT JOIN ({PRICE_QUARTILES_SQL}) q ON c.city IS NOT DISTINCT FROM q.city
+"""
+
+TIER_PRICE_SQL = f"""
+SELECT city, listing_tier, avg(price) AS listing_tier_avg_price,
+       CAST(row_number() OVER (ORDER BY avg(price) ASC NULLS FIRST, city ASC NULLS FIRST, listing_tier ASC NULLS FIRST)
+            AS INTEGER) AS position
+FROM ({TIERED_SQL}) t GROUP BY city, listing_tier
+"""
+
+TIER_FEATURES_SQL = f"""
+SELECT city, listing_tier, avg(amenities_count) AS avg_amenities, avg(bedrooms) AS avg_bedrooms,
+       avg(bathrooms) AS avg_bathrooms
+FROM ({TIERED_SQL}) t GROUP BY city, listing_tier
+"""
+
+# Every snapshot row with city, loose price, integer guests and price per guest.
+GUEST_PRICES_SQL = f"""
+SELECT * FROM (
+  SELECT id, file_name, city, price, accommodates,
+         CASE WHEN accommodates <> 0 THEN price / accommodates END AS price_per_guest
+  FROM (SELECT id, file_name, {LISTING_CITY_SQL} AS city,
+               TRY_CAST(trim(regexp_replace(price, '[$,|]', '', 'g')) AS DOUBLE) AS price,
+               CASE WHEN regexp_full_match(trim(accommodates), '[+-]?[0-9]+') THEN TRY_CAST(accommodates AS INTEGER) END
+                 AS accommodates
+        FROM listing_snapshots) r
+) g WHERE city IS NOT NULL AND price IS NOT NULL AND accommodates IS NOT NULL AND price_per_guest IS NOT NULL
+"""
+
+GUEST_PRICE_MEAN_SQL = f"SELECT city, avg(price_per_guest) AS mean_price_per_guest FROM ({GUEST_PRICES_SQL}) g GROUP BY city"
+
+GUEST_PRICE_PERCENTILES_SQL = rank_quantile_sql(GUEST_PRICES_SQL, "city", "price_per_guest", {"p25": 0.25, "p90": 0.9})
+
+GUEST_PRICE_RANK_SQL = f"""
+SELECT city, id, file_name, price_per_guest,
+       CASE WHEN count(*) OVER (PARTITION BY city) = 1 THEN 0.0
+            ELSE percent_rank() OVER (PARTITION BY city ORDER BY price_per_guest) END AS percent_rank
+FROM ({GUEST_PRICES_SQL}) g
+"""
+
+PRICE_OUTLIERS_SQL = f"""
+SELECT c.id, c.city, c.price, q.p99, CASE WHEN q.p99 <> 0 THEN c.price / q.p99 END AS ratio
+FROM ({CURATED_LISTINGS_SQL}) c
+JOIN ({rank_quantile_sql(CURATED_LISTINGS_SQL, "city", "price", {"p99": 0.99})}) q ON c.city IS NOT DISTINCT FROM q.city
+WHERE c.price > q.p99
+"""
+
+LISTING_PREVIEW_SQL = f"SELECT id, city, price, last_scraped FROM ({CURATED_LISTINGS_SQL}) c ORDER BY id LIMIT 20"
+
+PRICE_PARSE_AUDIT_SQL = f"""
+SELECT {LISTING_CITY_SQL} AS city,
+       CASE WHEN price IS NULL THEN 'missing'
+            WHEN {strict_price_sql('price')} IS NOT NULL THEN 'strict'
+            WHEN TRY_CAST(trim(regexp_replace(price, '[$,|]', '', 'g')) AS DOUBLE) IS NOT NULL THEN 'loose'
+            ELSE 'unparseable' END AS price_form,
+       count(*) AS rows
+FROM listing_snapshots GROUP BY ALL
+"""
+
+CITY_PRICE_INDEX_SQL = f"""
+SELECT city, snapshot_month, count(*) AS listings, median(price_usd) AS median_price_usd FROM (
+  SELECT *, price * {usd_rate_sql('city')} AS price_usd,
+         row_number() OVER (PARTITION BY id, snapshot_month ORDER BY last_scraped DESC NULLS LAST,
+                            file_name DESC NULLS LAST, price DESC NULLS LAST) AS _rn
+  FROM (SELECT id, file_name, TRY_CAST(last_scraped AS DATE) AS last_scraped, {LISTING_CITY_SQL} AS city,
+               CAST(date_trunc('month', TRY_CAST(substr(file_name, 1, 10) AS DATE)) AS DATE) AS snapshot_month,
+               {strict_price_sql('price')} AS price
+        FROM listing_snapshots) r
+  WHERE city IS NOT NULL AND price IS NOT NULL AND snapshot_month IS NOT NULL
+) x WHERE _rn = 1 AND price_usd IS NOT NULL GROUP BY city, snapshot_month
+"""

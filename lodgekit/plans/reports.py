@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from lodgekit.functions.bands import band_label
 from lodgekit.plans import markets, pricing
+from lodgekit.plans.markets import HOST_SCORECARD_SQL, MARKET_SIZE_SQL, MONTHLY_BOOKINGS_SQL, REVENUE_SUMMARY_SQL
+from lodgekit.plans.pricing import BAND_PROFILE_SQL, TIERED_SQL
 from lodgekit.plans.curate import curated_calendar_from, curated_listings_from
 from lodgekit.session import output_path
 from lodgekit.sources.sinks import write_parquet
@@ -137,3 +139,77 @@ def run_same_price_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_tier_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return tier_report(curated_listings_from(spark, base_dir))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+
+def long_form_sql(wide_sql: str, charts: dict[str, list[str]], dimension: str = "NULL", max_over: str | None = None) -> str:
+    """UNION ALL of one SELECT per metric; NULL values are kept.
+
+    `max_over` is the PARTITION BY list of the metric's maximum ("" for all
+    rows), or None for a NULL `metric_max`.
+    """
+    parts = []
+    for chart, metrics in charts.items():
+        for m in metrics:
+            mx = "CAST(NULL AS DOUBLE)" if max_over is None else f"CAST(max({m}) OVER ({max_over}) AS DOUBLE)"
+            parts.append(
+                f"SELECT '{chart}' AS chart, city, CAST({dimension} AS VARCHAR) AS dimension, '{m}' AS metric, "
+                f"CAST({m} AS DOUBLE) AS value, {mx} AS metric_max FROM ({wide_sql}) w"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+MARKET_REPORT_SQL = "\nUNION ALL\n".join(
+    [
+        long_form_sql(MARKET_SIZE_SQL, {"host_count": ["number_of_hosts_per_city"]}),
+        long_form_sql(MARKET_SIZE_SQL, {"listing_count": ["number_of_listings_per_city"]}),
+        long_form_sql(
+            MONTHLY_BOOKINGS_SQL, {"booking_by_month": ["avg_booking_per_listing"]}, "strftime(booking_month, '%Y-%m-%d')"
+        ),
+    ]
+)
+
+HOST_REPORT_SQL = long_form_sql(
+    HOST_SCORECARD_SQL,
+    {
+        "host_rates": ["avg_host_acceptance_rate", "avg_host_response_rate"],
+        "host_response_time": ["avg_host_response_time"],
+        "listing_reviews": [f"avg_{c}" for c in markets.REVIEW_SCORES],
+    },
+)
+
+REVENUE_REPORT_SQL = long_form_sql(
+    REVENUE_SUMMARY_SQL,
+    {
+        "total_revenue": ["total_actual_revenue", "total_potential_revenue"],
+        "per_property_revenue": ["median_actual_revenue", "median_potential_revenue"],
+    },
+    max_over="",
+)
+
+SAME_PRICE_REPORT_SQL = long_form_sql(
+    BAND_PROFILE_SQL,
+    {
+        "accommodates": ["mean_accommodates", "median_accommodates"],
+        "bed_bath": ["mean_bathrooms", "median_bathrooms", "mean_bedrooms", "median_bedrooms"],
+        "amenities": ["mean_amenities", "median_amenities"],
+    },
+    "CASE WHEN bin = 0 THEN '0-1' ELSE CAST(CAST(pow(10, bin - 1) AS BIGINT) AS VARCHAR) || '-' || "
+    "CAST(CAST(pow(10, bin) AS BIGINT) AS VARCHAR) END",
+    max_over="PARTITION BY bin",
+)
+
+TIER_REPORT_SQL = long_form_sql(
+    f"""SELECT city, listing_tier, avg(price) AS listing_tier_avg_price, avg(amenities_count) AS avg_amenities,
+               avg(bedrooms) AS avg_bedrooms, avg(bathrooms) AS avg_bathrooms
+        FROM ({TIERED_SQL}) t GROUP BY city, listing_tier""",
+    {
+        "listing_tier_comparison": ["listing_tier_avg_price"],
+        "price_tier_avg_amenities": ["avg_amenities"],
+        "price_tier_avg_bedrooms": ["avg_bedrooms"],
+        "price_tier_avg_bathrooms": ["avg_bathrooms"],
+    },
+    "listing_tier",
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodgekit.functions import parsing as P
 from lodgekit.functions.naming import listing_city, review_city
 from lodgekit.functions.text import has_cjk_or_thai
+from lodgekit.plans.curate import LISTING_CITY_SQL, REVIEW_CITY_SQL
 from lodgekit.operators.dedup import latest_snapshot
 from lodgekit.session import output_path
 from lodgekit.sources import tables
@@ -201,3 +202,65 @@ def run_review_count_reconciliation(spark: SparkSession, base_dir: str) -> DataF
 
 def run_review_recency_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_recency_activity(tables.listing_snapshots(spark, base_dir), tables.review_records(spark, base_dir))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+TAGGED_REVIEWS_SQL = f"""
+SELECT listing_id, id, date, reviewer_id, reviewer_name, comments, {REVIEW_CITY_SQL} AS city FROM review_records
+"""
+
+DISTINCT_REVIEWS_SQL = f"SELECT * FROM ({TAGGED_REVIEWS_SQL}) t QUALIFY row_number() OVER (PARTITION BY id) = 1"
+
+REVIEW_MONTHLY_VOLUME_SQL = f"""
+SELECT city, CAST(date_trunc('month', date) AS DATE) AS month, count(DISTINCT id) AS reviews,
+       count(DISTINCT reviewer_id) AS reviewers, count(DISTINCT listing_id) AS listings
+FROM ({TAGGED_REVIEWS_SQL}) t GROUP BY ALL
+"""
+
+REVIEWER_ACTIVITY_SQL = f"""
+SELECT reviewer_id, count(DISTINCT id) AS reviews, count(DISTINCT listing_id) AS listings, count(DISTINCT city) AS cities,
+       min(date) AS first_review, max(date) AS last_review
+FROM ({TAGGED_REVIEWS_SQL}) t GROUP BY reviewer_id
+"""
+
+FREQUENT_REVIEWERS_SQL = f"""
+SELECT reviewer_id, count(*) AS est_reviews FROM ({DISTINCT_REVIEWS_SQL}) d GROUP BY reviewer_id
+HAVING count(*) >= 0.001 * (SELECT count(DISTINCT id) FROM review_records)
+"""
+
+REVIEW_TEXT_STATS_SQL = f"""
+SELECT city, count(*) AS reviews, count(*) FILTER (WHERE coalesce(length(t), 0) = 0) AS empty_reviews,
+       avg(CASE WHEN length(t) > 0 THEN length(t) END) AS mean_chars,
+       avg(CASE WHEN length(t) > 0 THEN CAST(regexp_matches(t, '[\\x{{4E00}}-\\x{{9FFF}}\\x{{0E00}}-\\x{{0E7F}}]') AS DOUBLE) END)
+         AS cjk_or_thai_share
+FROM (SELECT city, regexp_replace(comments, '^\\s+|\\s+$', '', 'g') AS t FROM ({DISTINCT_REVIEWS_SQL}) d) x GROUP BY city
+"""
+
+_NEWEST_LISTING_SQL = """
+SELECT * FROM (SELECT *, TRY_CAST(last_scraped AS DATE) AS ls,
+  row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(last_scraped AS DATE) DESC NULLS LAST, file_name DESC NULLS LAST{then})
+    AS _rn FROM listing_snapshots) r WHERE _rn = 1
+"""
+
+REVIEW_COUNT_RECONCILIATION_SQL = f"""
+SELECT n.id, n.ls AS last_scraped,
+       CASE WHEN regexp_full_match(trim(n.number_of_reviews), '[+-]?[0-9]+') THEN TRY_CAST(n.number_of_reviews AS BIGINT) END
+         AS stated_reviews,
+       count(DISTINCT r.id) AS counted_reviews,
+       CASE WHEN regexp_full_match(trim(n.number_of_reviews), '[+-]?[0-9]+') THEN TRY_CAST(n.number_of_reviews AS BIGINT) END
+         - count(DISTINCT r.id) AS difference
+FROM ({_NEWEST_LISTING_SQL.format(then=", number_of_reviews DESC NULLS LAST")}) n
+LEFT JOIN review_records r ON r.listing_id = n.id AND r.date <= n.ls
+GROUP BY n.id, n.ls, n.number_of_reviews
+"""
+
+REVIEW_RECENCY_ACTIVITY_SQL = f"""
+SELECT city, count(*) AS listings, count(*) FILTER (WHERE active) AS active_listings,
+       count(*) FILTER (WHERE active) / count(*) AS active_share
+FROM (SELECT {LISTING_CITY_SQL} AS city,
+             EXISTS (SELECT 1 FROM review_records r WHERE r.listing_id = n.id AND r.date <= n.ls
+                                                    AND r.date >= n.ls - INTERVAL 364 DAY) AS active
+      FROM ({_NEWEST_LISTING_SQL.format(then="")}) n) x
+WHERE city IS NOT NULL GROUP BY city
+"""

@@ -60,3 +60,20 @@ def run_snapshot_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_pending_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return pending_snapshots(snapshot_catalog(tables.snapshot_links(spark, base_dir)), tables.landed_files(spark, base_dir))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+SNAPSHOT_CATALOG_SQL = """
+SELECT url, split_part(url, '/', 6) AS city, TRY_CAST(split_part(url, '/', 7) AS DATE) AS snapshot_date,
+       regexp_replace(split_part(url, '/', -1), '\\.csv\\.gz$', '') AS kind,
+       CASE WHEN regexp_replace(split_part(url, '/', -1), '\\.csv\\.gz$', '') = 'reviews'
+            THEN split_part(url, '/', 6) || '_reviews.csv.gz'
+            ELSE split_part(url, '/', 7) || '_' || split_part(url, '/', 6) || '_'
+                 || regexp_replace(split_part(url, '/', -1), '\\.csv\\.gz$', '') || '.csv.gz' END AS file_name
+FROM (SELECT DISTINCT trim(url) AS url FROM snapshot_links WHERE trim(url) <> '') u
+"""
+
+PENDING_SNAPSHOTS_SQL = f"""
+SELECT * FROM ({SNAPSHOT_CATALOG_SQL}) c WHERE c.file_name NOT IN (SELECT file_name FROM landed_files)
+"""
