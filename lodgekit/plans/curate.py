@@ -90,24 +90,37 @@ def complete_rows(df: DataFrame, required: list[str] | None = None) -> DataFrame
     return df.where(is_complete(df, required))
 
 
-def curated_listings(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
-    """One USD-priced row per listing: its latest complete snapshot.
+CANDIDATE_ORDER = ["last_scraped", "file_name", *[c for c in CURATED_COLUMNS if c not in ("id", "last_scraped")]]
+
+
+def curation_candidates(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+    """Complete, typed rows with USD price and amenity count, keeping `file_name` for the choice.
 
-    Incomplete rows go first, so a listing whose newest snapshot is incomplete
-    keeps its latest complete one. Ties on `last_scraped` go to the greater
-    file name, then to the greater values of the output columns in order.
     The USD price is a per-row projection, so it is computed before the
-    choice and serves as the price tie-break directly.
+    choice of the latest row and serves as the price tie-break directly.
     """
-    typed = complete_rows(typed_listings(raw)).select(
+    return complete_rows(typed_listings(raw)).select(
         *[c for c in TYPED_NAMES if c != "price"],
         P.to_usd("price", "city", rates).alias("price"),
         "city",
         "file_name",
         amenity_count("amenities").alias("amenities_count"),
     )
-    order = ["last_scraped", "file_name", *[c for c in CURATED_COLUMNS if c not in ("id", "last_scraped")]]
-    return latest_per_key(typed, ["id"], order).select(*CURATED_COLUMNS)
+
+
+def latest_candidates(candidates: DataFrame) -> DataFrame:
+    """One candidate per id: greatest last_scraped, then file name, then the output columns in order."""
+    return latest_per_key(candidates, ["id"], CANDIDATE_ORDER)
+
+
+def curated_listings(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+    """One USD-priced row per listing: its latest complete snapshot.
+
+    Incomplete rows go first, so a listing whose newest snapshot is incomplete
+    keeps its latest complete one. Ties on `last_scraped` go to the greater
+    file name, then to the greater values of the output columns in order.
+    """
+    return latest_candidates(curation_candidates(raw, rates)).select(*CURATED_COLUMNS)
 
 
 def curated_calendar(raw: DataFrame) -> DataFrame:

@@ -52,3 +52,25 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, name: str) -> str:
     """Default location of a job's output table inside the shared folder."""
     return os.path.join(shared_dir(spark), "lodgekit", name)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas-function operators).
+
+    Zips the installed package once per application into the shared folder
+    and adds it with `addPyFile`, as one would with `--py-files`.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_dir(spark), "lodgekit-package", app)
+    local_target = target[len("file:"):] if target.startswith("file:") else target
+    archive = shutil.make_archive(local_target, "zip", os.path.dirname(package_dir), os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
