@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodgekit.functions import parsing as P
 from lodgekit.functions.naming import listing_city, review_city
 from lodgekit.functions.text import has_cjk_or_thai
+from lodgekit.operators.graph import bipartite_components
 from lodgekit.plans.curate import LISTING_CITY_SQL, REVIEW_CITY_SQL
 from lodgekit.operators.dedup import latest_snapshot
 from lodgekit.session import output_path
@@ -165,6 +166,16 @@ def review_recency_activity(raw_listings: DataFrame, raw_reviews: DataFrame, day
     ).withColumn("active_share", F.col("active_listings") / F.col("listings"))
 
 
+def listing_review_components(raw: DataFrame) -> DataFrame:
+    """Connected components of listings linked by a shared reviewer.
+
+    Edges are the distinct (listing, reviewer) pairs of the distinct reviews;
+    a listing whose reviewers reviewed nothing else is its own component.
+    """
+    edges = raw.select("id", "listing_id", "reviewer_id").dropDuplicates(["id"]).select("listing_id", "reviewer_id")
+    return bipartite_components(edges, "listing_id", "reviewer_id")
+
+
 # Jobs -----------------------------------------------------------------------------------------
 
 
@@ -180,6 +191,10 @@ def run_export_reviews_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_exported_reviews(spark, path)
 
 
+def run_listing_review_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listing_review_components(tables.review_records(spark, base_dir))
+
+
 def run_review_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_monthly_volume(tables.review_records(spark, base_dir))
 
