@@ -57,6 +57,12 @@ def group_quantiles(
     `quantiles` maps an output column name to (q, "cont" | "disc"). Groups
     with no non-NULL value are absent. Returns `keys`, `n` (the non-NULL
     count) and one DOUBLE column per quantile.
+
+    Plan: one aggregate sketches every group; the sketch table (one row per
+    group) is joined back; one aggregate collapses the values of each
+    bracket to (value, count) pairs, with all values below the bracket
+    folded into a single leading pair; a running sum over each bracket's
+    pairs gives exact ranks; one last aggregate picks the values.
     """
     keys = list(keys)
     names = list(quantiles)
@@ -65,8 +71,8 @@ def group_quantiles(
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
-    # Pass 1: count and sketch ranks three sketch errors below and above each
-    # wanted rank; the exact value then lies inside [lo, hi].
+    # Sketch ranks three sketch errors below and above each wanted rank; the
+    # exact value then lies inside [lo, hi].
     margin = 3.0 / accuracy
     probes: list[float] = []
     for q in qs:
@@ -89,47 +95,52 @@ def group_quantiles(
         ).alias("_hi"),
     )
 
-    # Pass 2: values below each bracket, and (value, count) pairs inside it.
+    # Each value goes to every bracket it falls in, or to the bracket's
+    # "below" pair (value NULL) when it lies under it.
     tagged = join_on(vals, brackets, keys, "inner")
     idx = F.array(*[F.lit(i) for i in range(len(qs))])
-    below = tagged.groupBy(*keys).agg(
-        *[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_b{i}") for i in range(len(qs))]
+    slots = F.filter(
+        F.transform(
+            idx,
+            lambda i: F.struct(
+                i.alias("i"),
+                F.when(F.col("_v") < F.col("_lo")[i], F.lit(None).cast("double")).otherwise(F.col("_v")).alias("v"),
+                (F.col("_v") <= F.col("_hi")[i]).alias("keep"),
+            ),
+        ),
+        lambda x: x["keep"],
     )
-    inside = tagged.select(
-        *keys,
-        "_v",
-        F.explode(F.filter(idx, lambda i: F.col("_v").between(F.col("_lo")[i], F.col("_hi")[i]))).alias("_i"),
+    pairs = (
+        tagged.select(*keys, "n", F.explode(slots).alias("_s"))
+        .groupBy(*keys, "n", F.col("_s.i").alias("_i"), F.col("_s.v").alias("_v"))
+        .agg(F.count("*").alias("_c"))
     )
-    pairs = inside.groupBy(*keys, "_i", "_v").agg(F.count("*").alias("_c"))
 
-    # Cumulative counts inside each bracket locate the exact ranks.
-    w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Running counts inside each bracket (the "below" pair sorts first).
+    w = Window.partitionBy(*keys, "_i").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     q_of = F.array(*[F.lit(q) for q in qs])[F.col("_i")]
     disc_of = F.array(*[F.lit(d) for d in disc])[F.col("_i")]
-    offset = F.array(*[F.col(f"_b{i}") for i in range(len(qs))])[F.col("_i")]
-    located = (
-        join_on(join_on(pairs, below, keys, "inner"), brackets.select(*keys, "n"), keys, "inner")
-        .withColumn("_end", offset + F.sum("_c").over(w))
-        .withColumn("_start", F.col("_end") - F.col("_c"))
-    )
+    located = pairs.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
     low_rank, high_rank = _ranks(q_of, disc_of, F.col("n"))
-    hit_low = (F.col("_start") < low_rank) & (low_rank <= F.col("_end"))
-    hit_high = (F.col("_start") < high_rank) & (high_rank <= F.col("_end"))
-    per_q = located.groupBy(*keys, "n", "_i").agg(
-        F.max(F.when(hit_low, F.col("_v"))).alias("_a"),
-        F.max(F.when(hit_high, F.col("_v"))).alias("_b"),
-        F.first(q_of).alias("_q"),
-        F.first(disc_of).alias("_d"),
-    )
-    pos = F.col("_q") * (F.col("n") - 1)
-    frac = pos - F.floor(pos)
-    result = F.when(F.col("_d") | (F.col("_a") == F.col("_b")), F.col("_a")).otherwise(
-        F.col("_a") + (F.col("_b") - F.col("_a")) * frac
-    )
-    per_q = per_q.select(*keys, "n", "_i", result.alias("_r"))
-    return per_q.groupBy(*keys, "n").agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_r"))).alias(name) for i, name in enumerate(names)]
-    )
+    hit_low = F.col("_v").isNotNull() & (F.col("_start") < low_rank) & (low_rank <= F.col("_end"))
+    hit_high = F.col("_v").isNotNull() & (F.col("_start") < high_rank) & (high_rank <= F.col("_end"))
+    picks = []
+    for i in range(len(qs)):
+        picks.append(F.max(F.when((F.col("_i") == i) & hit_low, F.col("_v"))).alias(f"_a{i}"))
+        picks.append(F.max(F.when((F.col("_i") == i) & hit_high, F.col("_v"))).alias(f"_b{i}"))
+    picked = located.groupBy(*keys, "n").agg(*picks)
+    out = []
+    for i, name in enumerate(names):
+        a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
+        if disc[i]:
+            out.append(a.alias(name))
+        else:
+            pos = F.lit(qs[i]) * (F.col("n") - 1)
+            frac = pos - F.floor(pos)
+            out.append(F.when(a == b, a).otherwise(a + (b - a) * frac).alias(name))
+    return picked.select(*keys, "n", *out)
 
 
 def group_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, str | Column]) -> DataFrame:
