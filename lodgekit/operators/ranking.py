@@ -18,14 +18,15 @@ from lodgekit.operators.joins import join_on
 
 
 def rows_below(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 256) -> DataFrame:
-    """Per (keys, value): `_below` rows of the group with a smaller value, and the group size `_n`."""
+    """Per (keys, value): `_below` rows of the group with a smaller value, `_c` rows with this
+    value, and the group size `_n`."""
     keys = list(keys)
     vals = df.select(*keys, F.col(value).alias("_v"))
     qs = [i / buckets for i in range(1, buckets)]
     splits = vals.where(F.col("_v").isNotNull()).groupBy(*keys).agg(
         F.percentile_approx("_v", qs, 10000).alias("_splits"), F.count("*").alias("_n")
     )
-    counted = vals.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    counted = vals.where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
     tagged = join_on(counted, splits, keys, "inner").withColumn(
         "_bucket", F.size(F.filter(F.col("_splits"), lambda s: s < F.col("_v")))
     )
@@ -38,6 +39,7 @@ def rows_below(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 25
         *keys,
         F.col("_v").alias(value),
         (F.col("_offset") + F.coalesce(F.sum("_c").over(w_value), F.lit(0))).alias("_below"),
+        "_c",
         "_n",
     )
 
@@ -52,3 +54,18 @@ def percent_rank_within(df: DataFrame, keys: Sequence[str], value: str, out: str
     pr = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_below") / (F.col("_n") - 1))
     joined = join_on(df, below.select(*keys, value, pr.alias(out)), [*keys, value], "left")
     return joined
+
+
+def positions(df: DataFrame, keys: Sequence[str], value: str, out: str = "_pos") -> DataFrame:
+    """(keys, out, value): the 1-based position of every row in its group's ascending order.
+
+    Equal values take consecutive positions. Built from `rows_below`, so no
+    group is sorted in one task; the output has one row per input row.
+    """
+    keys = list(keys)
+    below = rows_below(df, keys, value).where(F.col(value).isNotNull())
+    return below.select(
+        *keys,
+        F.explode(F.sequence(F.col("_below") + 1, F.col("_below") + F.col("_c"))).alias(out),
+        value,
+    )

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.functions.text import amenity_names
+from lodgekit.operators.quantiles import group_medians
+from lodgekit.operators.ranking import positions
 from lodgekit.plans.curate import CURATED_LISTINGS_SQL, curated_listings_from
 
 
@@ -43,3 +45,92 @@ SELECT city, amenity, listings, CAST(rank AS INTEGER) AS rank FROM (
   WHERE amenity IS NOT NULL GROUP BY city, amenity
 ) r WHERE rank <= 20
 """
+
+
+# Price premium -------------------------------------------------------------------------------
+
+
+def amenity_price_premium(listings: DataFrame) -> DataFrame:
+    """Per amenity: listings offering it, exact median USD price with and without it, and their ratio.
+
+    The "without" median of amenity a is an order statistic of all prices
+    with a's prices taken out. With all N prices in order p_1 <= ... <= p_N
+    and a's m prices w_1 <= ... <= w_m, the k-th smallest price without a is
+    p_(k+j) for the one j in 0..m with w_j <= p_(k+j) < w_(j+1) (w_0 = -inf,
+    w_(m+1) = +inf), and the smallest such candidate when ties allow several.
+    Every candidate is an equi-join on a position, so the work is linear in
+    the (listing, amenity) pairs and no amenity is gathered in one task,
+    however common it is.
+    """
+    priced = listings.where(F.col("price").isNotNull()).select("id", "price")
+    offered = listing_amenities(listings.where(F.col("price").isNotNull())).select("amenity", "id", "price")
+
+    counts = offered.groupBy("amenity").agg(F.count("*").alias("listings_with"))
+    total = priced.agg(F.count("*").alias("_N")).withColumn("_k", F.lit(1))
+    with_med = group_medians(offered, ["amenity"], {"median_with": "price"})
+
+    # All prices by position, and each amenity's prices by position.
+    all_pos = positions(priced.withColumn("_g", F.lit(1)), ["_g"], "price", "_r").select(
+        "_r", F.col("price").alias("_p")
+    )
+    w_pos = positions(offered, ["amenity"], "price", "_j")
+
+    per_amenity = (
+        counts.withColumn("_k", F.lit(1))
+        .join(F.broadcast(total), "_k")
+        .withColumn("_m2", F.col("_N") - F.col("listings_with"))
+        .withColumn("_k1", F.floor((F.col("_m2") - 1) / 2).cast("bigint") + 1)
+        .withColumn("_k2", F.ceil((F.col("_m2") - 1) / 2).cast("bigint") + 1)
+        .where(F.col("_m2") > 0)
+    )
+    cand = per_amenity.select(
+        "amenity",
+        "listings_with",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("listings_with"))).alias("_j"),
+        F.explode(F.array(F.col("_k1"), F.col("_k2"))).alias("_k"),
+    )
+    lo = w_pos.select("amenity", "_j", F.col("price").alias("_wlo"))
+    hi = w_pos.select("amenity", (F.col("_j") - 1).alias("_j"), F.col("price").alias("_whi"))
+    checked = (
+        cand.join(lo, ["amenity", "_j"], "left")
+        .join(hi, ["amenity", "_j"], "left")
+        .withColumn("_r", F.col("_k") + F.col("_j"))
+        .join(all_pos, "_r")
+        .where(
+            ((F.col("_j") == 0) | (F.col("_wlo") <= F.col("_p")))
+            & ((F.col("_j") == F.col("listings_with")) | (F.col("_p") < F.col("_whi")))
+        )
+    )
+    picked = checked.groupBy("amenity", "_k").agg(F.min("_p").alias("_v"))
+    without = (
+        picked.join(per_amenity.select("amenity", "_k1", "_k2"), "amenity")
+        .groupBy("amenity")
+        .agg(
+            F.max(F.when(F.col("_k") == F.col("_k1"), F.col("_v"))).alias("_a"),
+            F.max(F.when(F.col("_k") == F.col("_k2"), F.col("_v"))).alias("_b"),
+        )
+        .select("amenity", ((F.col("_a") + F.col("_b")) / 2).alias("median_without"))
+    )
+    out = counts.join(with_med, "amenity", "left").join(without, "amenity", "left")
+    premium = F.when(F.col("median_without") != 0, F.col("median_with") / F.col("median_without"))
+    return out.select("amenity", "listings_with", "median_with", "median_without", premium.alias("premium"))
+
+
+def run_amenity_price_premium(spark: SparkSession, base_dir: str) -> DataFrame:
+    return amenity_price_premium(curated_listings_from(spark, base_dir))
+
+
+# Per amenity, with and without: brute force over all (amenity, listing) pairs; for tests only.
+AMENITY_PRICE_PREMIUM_SQL = f"""
+WITH cur AS (SELECT id, price, amenities FROM ({CURATED_LISTINGS_SQL}) c WHERE price IS NOT NULL),
+offer AS (SELECT DISTINCT id, unnest(TRY_CAST(TRY_CAST(amenities AS JSON) AS VARCHAR[])) AS amenity FROM cur),
+names AS (SELECT DISTINCT amenity FROM offer WHERE amenity IS NOT NULL)
+SELECT n.amenity,
+       count(*) FILTER (WHERE o.id IS NOT NULL) AS listings_with,
+       median(c.price) FILTER (WHERE o.id IS NOT NULL) AS median_with,
+       median(c.price) FILTER (WHERE o.id IS NULL) AS median_without,
+       CASE WHEN median(c.price) FILTER (WHERE o.id IS NULL) <> 0
+            THEN median(c.price) FILTER (WHERE o.id IS NOT NULL) / median(c.price) FILTER (WHERE o.id IS NULL) END AS premium
+FROM names n CROSS JOIN cur c LEFT JOIN offer o ON o.id = c.id AND o.amenity = n.amenity
+GROUP BY n.amenity
+"""

@@ -90,3 +90,41 @@ def test_join_on_matches_null_keys(spark):
     )
     full = join_on(left, right, ["k"], "full").collect()
     assert sorted(full, key=str) == sorted([(None, 1, 10), ("a", 2, None), ("b", None, 20)], key=str)
+
+
+def test_neighbour_medians_match_brute_force(spark):
+    from lodgekit.operators.spatial import neighbour_medians
+
+    rng = random.Random(5)
+    pts = []
+    for i in range(300):
+        # Made-up points: a dense block with shared coordinates, a spread cluster, and the date line.
+        if i < 60:
+            lat, lon = 40.7, -74.0
+        elif i < 200:
+            lat, lon = 40.7 + rng.uniform(-0.01, 0.01), -74.0 + rng.uniform(-0.01, 0.01)
+        else:
+            lat, lon = -16.5 + rng.uniform(-0.003, 0.003), 179.999 + rng.uniform(0, 0.002)
+            lon = lon - 360 if lon > 180 else lon
+        pts.append((i, lat, lon, float(rng.choice([50, 80, 120, rng.randint(1, 500)]))))
+    df = spark.createDataFrame(pts, "id bigint, lat double, lon double, value double")
+    got = {r["id"]: (r["neighbours"], r["median_neighbour_value"]) for r in neighbour_medians(df, 500.0).collect()}
+
+    def dist(a, b):
+        import math as m
+
+        p1, p2 = m.radians(a[1]), m.radians(b[1])
+        dl = m.radians(b[2] - a[2])
+        h = m.sin((p2 - p1) / 2) ** 2 + m.cos(p1) * m.cos(p2) * m.sin(dl / 2) ** 2
+        return 2 * 6371008.8 * m.asin(min(1.0, m.sqrt(h)))
+
+    for p in pts:
+        others = sorted(q[3] for q in pts if q[0] != p[0] and dist(p, q) <= 500.0)
+        n, med = got[p[0]]
+        assert n == len(others)
+        if others:
+            k = len(others)
+            expected = (others[(k - 1) // 2] + others[k // 2]) / 2
+            assert med == pytest.approx(expected)
+        else:
+            assert med is None

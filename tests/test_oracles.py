@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lodgekit.plans import amenities, calendar, current, curate, listings, markets, pricing, reports, reviews
+from lodgekit.plans import amenities, calendar, current, curate, geo, listings, markets, pricing, reports, reviews
 from lodgekit.sources import catalog
 from tests.conftest import assert_same_rows
 
@@ -76,6 +76,8 @@ CASES = {
     "host_portfolio": (current.run_host_portfolio, current.HOST_PORTFOLIO_SQL),
     "top_hosts_per_city": (current.run_top_hosts_per_city, current.TOP_HOSTS_PER_CITY_SQL),
     "amenity_frequency": (amenities.run_amenity_frequency, amenities.AMENITY_FREQUENCY_SQL),
+    "amenity_price_premium": (amenities.run_amenity_price_premium, amenities.AMENITY_PRICE_PREMIUM_SQL),
+    "nearby_price_comparison": (geo.run_nearby_price_comparison, geo.NEARBY_PRICE_COMPARISON_SQL),
 }
 
 
