@@ -193,6 +193,16 @@ def extract(
     )
 
 
+def priced_listings(raw: DataFrame) -> DataFrame:
+    """Snapshot rows whose price reads strictly: id, local price, last_scraped, city."""
+    return raw.select(
+        F.col("id").cast("bigint").alias("id"),
+        P.parse_price("price").alias("price"),
+        P.to_date("last_scraped").alias("last_scraped"),
+        listing_city("file_name").alias("city"),
+    ).where(F.col("price").isNotNull())
+
+
 # Jobs over a folder of raw tables -------------------------------------------------
 
 
@@ -222,6 +232,18 @@ def run_latest_local_price(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_local_price(tables.listing_snapshots(spark, base_dir))
 
 
+def run_typed_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return typed_listings(tables.listing_snapshots(spark, base_dir))
+
+
+def run_complete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return complete_rows(typed_listings(tables.listing_snapshots(spark, base_dir)))
+
+
+def run_priced_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return priced_listings(tables.listing_snapshots(spark, base_dir))
+
+
 def run_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract(
         spark,
@@ -357,3 +379,18 @@ SELECT 'listings' AS dataset, (SELECT count(*) FROM listing_snapshots) AS rows_i
 UNION ALL
 SELECT 'calendar', (SELECT count(*) FROM calendar_days), (SELECT count(*) FROM calendar_days WHERE available = 'f')
 """
+
+
+TYPED_LISTINGS_SQL = f"""
+SELECT id, last_scraped, price_local AS price, {", ".join(c for c in TYPED_NAMES if c not in ("id", "last_scraped", "price"))},
+       city, file_name
+FROM ({typed_listings_sql()}) t
+"""
+
+COMPLETE_ROWS_SQL = f"SELECT * FROM ({TYPED_LISTINGS_SQL}) t WHERE {_complete_sql().replace('price_local', 'price')}"
+
+PRICED_LISTINGS_SQL = f"""
+SELECT * FROM (SELECT CAST(id AS BIGINT) AS id, {strict_price_sql('price')} AS price,
+                      TRY_CAST(last_scraped AS DATE) AS last_scraped, {LISTING_CITY_SQL} AS city
+               FROM listing_snapshots) p WHERE price IS NOT NULL
+"""

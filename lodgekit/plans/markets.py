@@ -18,6 +18,7 @@ from lodgekit.operators.quantiles import approx_quantiles, group_medians
 from lodgekit.plans.curate import (
     CURATED_CALENDAR_SQL,
     CURATED_LISTINGS_SQL,
+    LISTING_CITY_SQL,
     REVIEW_SCORES,
     curated_calendar_from,
     curated_listings_from,
@@ -145,6 +146,45 @@ def approx_revenue_quantiles(listings: DataFrame) -> DataFrame:
     )
 
 
+def city_scorecard(listings: DataFrame, raw: DataFrame) -> DataFrame:
+    """One comparison row per non-NULL city from market size, revenue, host scorecard and price per guest.
+
+    The four per-city tables are full-outer-joined on city, so a city
+    missing from one of them still gets a row, with NULLs there.
+    """
+    from lodgekit.plans.pricing import guest_price_mean
+
+    size = market_size(listings).select(
+        "city",
+        F.col("number_of_listings_per_city").alias("listings"),
+        F.col("number_of_hosts_per_city").alias("hosts"),
+    )
+    rev = revenue_summary(listings).select("city", "median_price", "median_actual_revenue")
+    card = host_scorecard(listings).select("city", "avg_review_scores_rating", "avg_host_response_time")
+    guest = guest_price_mean(raw)
+    parts = [t.where(F.col("city").isNotNull()) for t in (size, rev, card, guest)]
+    out = parts[0]
+    for t in parts[1:]:
+        out = join_on(out, t, ["city"], "full")
+    return out.select(
+        "city", "listings", "hosts", "median_price", "median_actual_revenue", "avg_review_scores_rating",
+        "avg_host_response_time", "mean_price_per_guest",
+    )
+
+
+def row_counts(raw_listings: DataFrame, listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rows of each curated table, and raw listing rows that carry a city, bedrooms and a price."""
+    from lodgekit.functions.naming import listing_city
+
+    raw_ok = raw_listings.agg(
+        F.count_if(listing_city("file_name").isNotNull() & F.col("bedrooms").isNotNull() & F.col("price").isNotNull())
+        .alias("rows")
+    ).select(F.lit("raw_listings_with_city_bedrooms_price").alias("table_name"), "rows")
+    cur = listings.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("curated_listings").alias("table_name"), "rows")
+    cal = calendar.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("curated_calendar").alias("table_name"), "rows")
+    return cur.unionByName(cal).unionByName(raw_ok)
+
+
 # Jobs -------------------------------------------------------------------------------
 
 
@@ -239,8 +279,28 @@ SELECT city, avg(price) AS mean_price, median(price) AS median_price, avg(occupa
 FROM ({CURATED_LISTINGS_SQL}) c GROUP BY city
 """
 
+ROW_COUNTS_SQL = f"""
+SELECT 'curated_listings' AS table_name, count(*) AS rows FROM ({CURATED_LISTINGS_SQL}) c
+UNION ALL SELECT 'curated_calendar', count(*) FROM ({CURATED_CALENDAR_SQL}) k
+UNION ALL SELECT 'raw_listings_with_city_bedrooms_price', count(*) FILTER (
+  WHERE {LISTING_CITY_SQL} IS NOT NULL AND bedrooms IS NOT NULL AND price IS NOT NULL) FROM listing_snapshots
+"""
+
 COLUMN_MAXIMA_SQL = f"""
 SELECT max(total_actual_revenue) AS max_total_actual_revenue, max(total_potential_revenue) AS max_total_potential_revenue,
        max(median_actual_revenue) AS max_median_actual_revenue, max(median_potential_revenue) AS max_median_potential_revenue
 FROM ({REVENUE_SUMMARY_SQL}) s
 """
+
+
+def run_city_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    from lodgekit.sources import tables
+
+    return city_scorecard(curated_listings_from(spark, base_dir), tables.listing_snapshots(spark, base_dir))
+
+
+def run_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from lodgekit.sources import tables
+
+    raw = tables.listing_snapshots(spark, base_dir)
+    return row_counts(raw, curated_listings_from(spark, base_dir), curated_calendar_from(spark, base_dir))

@@ -20,6 +20,7 @@ from lodgekit.operators.ordering import positioned
 from lodgekit.operators.quantiles import approx_quantiles, group_medians, group_quantiles
 from lodgekit.operators.ranking import percent_rank_within
 from lodgekit.plans.curate import (
+    CURATED_COLUMNS,
     CURATED_LISTINGS_SQL,
     LISTING_CITY_SQL,
     curated_listings_from,
@@ -95,6 +96,11 @@ def with_tier(listings: DataFrame) -> DataFrame:
     return joined.withColumn("listing_tier", listing_tier("price", "price_25", "price_75"))
 
 
+def attach_quartiles(listings: DataFrame) -> DataFrame:
+    """Curated listings with their city's price_25 and price_75 and their tier; one row per listing."""
+    return with_tier(listings).select(*listings.columns, "price_25", "price_75", "listing_tier")
+
+
 def tier_summary(listings: DataFrame) -> DataFrame:
     """All per-tier measures in one aggregate: price, amenities, bedrooms, bathrooms."""
     return with_tier(listings).groupBy("city", "listing_tier").agg(
@@ -214,6 +220,10 @@ def run_price_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_quartiles(curated_listings_from(spark, base_dir))
 
 
+def run_attach_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return attach_quartiles(curated_listings_from(spark, base_dir))
+
+
 def run_tier_price(spark: SparkSession, base_dir: str) -> DataFrame:
     return tier_price(curated_listings_from(spark, base_dir))
 
@@ -370,3 +380,8 @@ SELECT city, snapshot_month, count(*) AS listings, median(price_usd) AS median_p
   WHERE city IS NOT NULL AND price IS NOT NULL AND snapshot_month IS NOT NULL
 ) x WHERE _rn = 1 AND price_usd IS NOT NULL GROUP BY city, snapshot_month
 """
+
+ATTACH_QUARTILES_SQL = f"""
+SELECT {", ".join("c." + col for col in CURATED_COLUMNS)}, q.price_25, q.price_75, c.listing_tier
+FROM ({TIERED_SQL}) c LEFT JOIN ({PRICE_QUARTILES_SQL}) q ON c.city IS NOT DISTINCT FROM q.city
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgekit.functions.bands import band_label
 from lodgekit.plans import markets, pricing
 from lodgekit.plans.markets import HOST_SCORECARD_SQL, MARKET_SIZE_SQL, MONTHLY_BOOKINGS_SQL, REVENUE_SUMMARY_SQL
-from lodgekit.plans.pricing import BAND_PROFILE_SQL, TIERED_SQL
+from lodgekit.plans.pricing import BAND_PROFILE_SQL, GUEST_PRICE_MEAN_SQL, TIERED_SQL
 from lodgekit.plans.curate import curated_calendar_from, curated_listings_from
 from lodgekit.session import output_path
 from lodgekit.sources.sinks import write_parquet
@@ -213,3 +213,13 @@ TIER_REPORT_SQL = long_form_sql(
     },
     "listing_tier",
 )
+
+
+CITY_SCORECARD_SQL = f"""
+WITH s AS ({MARKET_SIZE_SQL}), r AS ({REVENUE_SUMMARY_SQL}), h AS ({HOST_SCORECARD_SQL}), g AS ({GUEST_PRICE_MEAN_SQL}),
+cities AS (SELECT city FROM s UNION SELECT city FROM r UNION SELECT city FROM h UNION SELECT city FROM g)
+SELECT c.city, s.number_of_listings_per_city AS listings, s.number_of_hosts_per_city AS hosts, r.median_price,
+       r.median_actual_revenue, h.avg_review_scores_rating, h.avg_host_response_time, g.mean_price_per_guest
+FROM cities c LEFT JOIN s ON s.city = c.city LEFT JOIN r ON r.city = c.city LEFT JOIN h ON h.city = c.city
+LEFT JOIN g ON g.city = c.city WHERE c.city IS NOT NULL
+"""

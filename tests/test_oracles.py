@@ -21,6 +21,12 @@ CASES = {
     "revenue_summary": (markets.run_revenue_summary, markets.REVENUE_SUMMARY_SQL),
     "column_maxima": (markets.run_column_maxima, markets.COLUMN_MAXIMA_SQL),
     "extract_run": (curate.run_extract, curate.EXTRACT_RUN_SQL),
+    "typed_listings": (curate.run_typed_listings, curate.TYPED_LISTINGS_SQL),
+    "complete_rows": (curate.run_complete_rows, curate.COMPLETE_ROWS_SQL),
+    "priced_listings": (curate.run_priced_listings, curate.PRICED_LISTINGS_SQL),
+    "row_counts": (markets.run_row_counts, markets.ROW_COUNTS_SQL),
+    "city_scorecard": (markets.run_city_scorecard, reports.CITY_SCORECARD_SQL),
+    "attach_quartiles": (pricing.run_attach_quartiles, pricing.ATTACH_QUARTILES_SQL),
     "band_profile": (pricing.run_band_profile, pricing.BAND_PROFILE_SQL),
     "distinct_bands": (pricing.run_distinct_bands, pricing.DISTINCT_BANDS_SQL),
     "price_quartiles": (pricing.run_price_quartiles, pricing.PRICE_QUARTILES_SQL),
