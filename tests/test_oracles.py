@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from lodgekit.plans import amenities, calendar, current, curate, geo, listings, markets, pricing, reports, reviews
 from lodgekit.sources import catalog
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_root, duck_for
 
 CASES = {
     "curate_listings": (curate.curated_listings_from, curate.CURATED_LISTINGS_SQL),
@@ -94,3 +96,18 @@ def test_matches_reference_sql(name, spark, sf001, duck001):
     expected = duck001.sql(sql)
     assert df.columns == expected.columns, f"{df.columns} != {expected.columns}"
     assert_same_rows(df.collect(), expected.fetchall(), df.columns)
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(name, spark, odd_dir):
+    # The odd tables hold NULLs, repeated rows and repeated keys.
+    job, sql = CASES[name]
+    df = job(spark, odd_dir)
+    expected = duck_for(odd_dir).sql(sql)
+    assert df.columns == expected.columns, f"{df.columns} != {expected.columns}"
+    assert_same_rows(df.collect(), expected.fetchall(), df.columns)
