@@ -18,6 +18,10 @@ def _desc(c: Column | str) -> Column:
     return c.desc_nulls_last()
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -30,8 +34,16 @@ def latest_per_key(
     depends on partitioning.
     """
     tie_break = [c for c in df.columns if c not in set(keys)]
-    window = Window.partitionBy(*keys).orderBy(*[_desc(c) for c in order], *[_desc(c) for c in tie_break])
-    return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
+    if all(isinstance(c, str) for c in order):
+        # One SQL window expression: the same plan, built in one call
+        # instead of one call per sort column.
+        sort = ", ".join(f"{_quoted(c)} DESC NULLS LAST" for c in [*order, *tie_break])
+        part = ", ".join(_quoted(k) for k in keys)
+        rank = F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY {sort})")
+    else:
+        window = Window.partitionBy(*keys).orderBy(*[_desc(c) for c in order], *[_desc(c) for c in tie_break])
+        rank = F.row_number().over(window)
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_snapshot(df: DataFrame, then: Sequence[Column | str] = ()) -> DataFrame:

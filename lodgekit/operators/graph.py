@@ -41,6 +41,7 @@ def bipartite_components(
     ).distinct()
     e = e.checkpoint()
     labels = e.select("i").distinct().withColumn("label", F.col("i"))
+    previous = None
     for round_no in range(1, max_rounds + 1):
         conn = e.join(labels, "i").groupBy("c").agg(F.min("label").alias("clabel"))
         offered = e.join(conn, "c").groupBy("i").agg(F.min("clabel").alias("offer"))
@@ -53,6 +54,9 @@ def bipartite_components(
         else:
             new = new.cache()
         moved = new.where(F.col("_moved")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         labels = new.select("i", "label")
         if moved == 0:
             break

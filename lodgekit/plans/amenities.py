@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.functions.text import amenity_names
+from lodgekit.operators.materialize import materialize
 from lodgekit.operators.quantiles import group_medians
 from lodgekit.operators.ranking import positions
 from lodgekit.plans.curate import CURATED_LISTINGS_SQL, curated_listings_from
@@ -62,8 +63,9 @@ def amenity_price_premium(listings: DataFrame) -> DataFrame:
     the (listing, amenity) pairs and no amenity is gathered in one task,
     however common it is.
     """
-    priced = listings.where(F.col("price").isNotNull()).select("id", "price")
-    offered = listing_amenities(listings.where(F.col("price").isNotNull())).select("amenity", "id", "price")
+    priced = materialize(listings.where(F.col("price").isNotNull()).select("id", "price", "city", "amenities"))
+    offered = materialize(listing_amenities(priced).select("amenity", "id", "price"))
+    priced = priced.select("id", "price")
 
     counts = offered.groupBy("amenity").agg(F.count("*").alias("listings_with"))
     total = priced.agg(F.count("*").alias("_N")).withColumn("_k", F.lit(1))

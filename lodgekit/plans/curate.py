@@ -19,6 +19,7 @@ from lodgekit.functions import parsing as P
 from lodgekit.functions.naming import calendar_city, listing_city
 from lodgekit.functions.text import amenity_count
 from lodgekit.operators.dedup import latest_per_key
+from lodgekit.operators.materialize import materialize
 from lodgekit.session import output_path
 from lodgekit.sources import tables
 from lodgekit.sources.sinks import write_parquet
@@ -207,7 +208,8 @@ def priced_listings(raw: DataFrame) -> DataFrame:
 
 
 def curated_listings_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    return curated_listings(tables.listing_snapshots(spark, base_dir))
+    """Curated listings of a raw folder, computed once (reports read them from several branches)."""
+    return materialize(curated_listings(tables.listing_snapshots(spark, base_dir)))
 
 
 def curated_calendar_from(spark: SparkSession, base_dir: str) -> DataFrame:

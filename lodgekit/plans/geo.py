@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgekit.functions import parsing as P
+from lodgekit.operators.materialize import materialize
 from lodgekit.operators.spatial import neighbour_medians
 from lodgekit.plans.curate import CURATED_LISTINGS_SQL, curated_listings
 from lodgekit.plans.listings import newest_rows
@@ -15,7 +16,7 @@ from lodgekit.sources import tables
 def priced_locations(raw: DataFrame) -> DataFrame:
     """(id, lat, lon, price): curated listings with a USD price and numeric coordinates of their newest row."""
     cur = curated_listings(raw).where(F.col("price").isNotNull()).select("id", "price")
-    coords = newest_rows(raw, keep_null_city=True).select(
+    coords = newest_rows(raw, keep=["latitude", "longitude"], keep_null_city=True).select(
         "id", P.to_double("latitude").alias("lat"), P.to_double("longitude").alias("lon")
     )
     coords = coords.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon"))
@@ -24,7 +25,7 @@ def priced_locations(raw: DataFrame) -> DataFrame:
 
 def nearby_price_comparison(raw: DataFrame, within_m: float = 500.0) -> DataFrame:
     """Each listing's USD price against the exact median price of other listings within `within_m` metres."""
-    pts = priced_locations(raw)
+    pts = materialize(priced_locations(raw))
     near = neighbour_medians(pts.select("id", "lat", "lon", F.col("price").alias("value")), within_m)
     out = pts.select("id", "price").join(near, "id")
     ratio = F.when(F.col("median_neighbour_value") != 0, F.col("price") / F.col("median_neighbour_value"))

@@ -16,18 +16,24 @@ from lodgekit.functions import parsing as P
 from lodgekit.functions.naming import date_from_file_name, listing_city
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.joins import join_on
+from lodgekit.operators.materialize import materialize
 from lodgekit.operators.quantiles import group_medians
 from lodgekit.plans.curate import CURATED_LISTINGS_SQL, LISTING_CITY_SQL, curated_listings, strict_price_sql, usd_rate_sql
 from lodgekit.plans.markets import listing_revenue
 from lodgekit.sources import tables
 
 
-def newest_rows(raw: DataFrame, then: list[str | Column] = (), keep_null_city: bool = False) -> DataFrame:
-    """Newest snapshot row per id with `city` from the file name and `last_scraped` as DATE.
+def newest_rows(
+    raw: DataFrame, then: list[str] = (), keep: list[str] = (), keep_null_city: bool = False
+) -> DataFrame:
+    """Newest snapshot row per id: (id, last_scraped as DATE, file_name, *then, *keep, city).
 
+    Only these columns are read from the raw table (the projection reaches
+    the Parquet scan); remaining ties are broken by the kept columns.
     Rows of the NULL city are dropped unless `keep_null_city`.
     """
-    rows = raw.withColumn("last_scraped", P.to_date("last_scraped"))
+    cols = list(dict.fromkeys([*then, *keep]))
+    rows = raw.select("id", P.to_date("last_scraped").alias("last_scraped"), "file_name", *cols)
     newest = latest_per_key(rows, ["id"], ["last_scraped", "file_name", *then]).withColumn(
         "city", listing_city("file_name")
     )
@@ -42,7 +48,7 @@ def _share(count_col: str, total_col: str) -> Column:
 
 
 def availability_profile(raw: DataFrame) -> DataFrame:
-    cur = newest_rows(raw).select(
+    cur = newest_rows(raw, keep=["availability_30", "availability_365"]).select(
         "city", P.to_int("availability_30").alias("a30"), P.to_int("availability_365").alias("a365")
     )
     agg = cur.groupBy("city").agg(
@@ -133,7 +139,7 @@ def geo_grid_density(raw: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
 
 
 def host_listings_count_check(raw: DataFrame) -> DataFrame:
-    cur = newest_rows(raw, ["host_listings_count"], keep_null_city=True)
+    cur = newest_rows(raw, ["host_listings_count"], keep=["host_id"], keep_null_city=True)
     return cur.groupBy("host_id").agg(
         F.max(P.to_long("host_listings_count")).alias("stated_listings"),
         F.count("*").alias("found_listings"),
@@ -143,7 +149,9 @@ def host_listings_count_check(raw: DataFrame) -> DataFrame:
 
 
 def host_tenure_profile(raw: DataFrame) -> DataFrame:
-    cur = newest_rows(raw, ["host_since"]).select("city", "host_id", "last_scraped", P.to_date("host_since").alias("since"))
+    cur = newest_rows(raw, ["host_since"], keep=["host_id"]).select(
+        "city", "host_id", "last_scraped", P.to_date("host_since").alias("since")
+    )
     hosts = (
         cur.groupBy("city", "host_id")
         .agg(F.max("last_scraped").alias("ls"), F.min("since").alias("since"))
@@ -326,6 +334,7 @@ def snapshot_churn(raw: DataFrame) -> DataFrame:
         .where(F.col("city").isNotNull() & F.col("snapshot_month").isNotNull())
         .distinct()
     )
+    present = materialize(present)
     months = present.select("city", "snapshot_month").distinct()
     prev_of = months.withColumn(
         "prev_month", F.lag("snapshot_month").over(Window.partitionBy("city").orderBy("snapshot_month"))
@@ -362,7 +371,7 @@ def snapshot_churn(raw: DataFrame) -> DataFrame:
 def revenue_by_room_type(raw: DataFrame) -> DataFrame:
     cur = curated_listings(raw)
     rooms = newest_rows(raw, ["room_type"], keep_null_city=True).select("id", "room_type")
-    rev = listing_revenue(cur.join(rooms, "id", "left"))
+    rev = materialize(listing_revenue(cur.join(rooms, "id", "left")))
     agg = rev.groupBy("city", "room_type").agg(
         F.count("*").alias("listings"),
         F.sum("actual_revenue").alias("total_actual_revenue"),
@@ -381,7 +390,7 @@ def revenue_by_room_type(raw: DataFrame) -> DataFrame:
 
 
 def neighbourhood_summary(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
-    cur = newest_rows(raw, ["price"]).select(
+    cur = newest_rows(raw, ["price"], keep=["neighbourhood_cleansed"]).select(
         "city", "neighbourhood_cleansed", P.to_usd(P.parse_price("price"), "city", rates).alias("price_usd")
     )
     agg = cur.groupBy("city", "neighbourhood_cleansed").agg(

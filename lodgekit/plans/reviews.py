@@ -112,7 +112,7 @@ def review_text_stats(raw: DataFrame) -> DataFrame:
 
 
 def _newest_listing_rows(raw_listings: DataFrame, then: list[str]) -> DataFrame:
-    rows = raw_listings.withColumn("last_scraped", P.to_date("last_scraped"))
+    rows = raw_listings.select("id", P.to_date("last_scraped").alias("last_scraped"), "file_name", *then)
     return latest_snapshot(rows, then)
 
 
