@@ -53,7 +53,7 @@ def bipartite_components(
             new = new.checkpoint()
         else:
             new = new.cache()
-        moved = new.where(F.col("_moved")).limit(1).count()
+        moved = new.where(F.col("_moved")).count()
         if previous is not None:
             previous.unpersist()
         previous = new
