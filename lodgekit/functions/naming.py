@@ -15,7 +15,13 @@ _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 def file_name_pattern(kind: str, date_required: bool = True) -> str:
     """Regex for `DATE_CITY_KIND.csv.gz`; group 1 is the date, group 2 the city."""
     date = f"({_DATE})_" if date_required else f"(?:({_DATE})_)?"
-    return f"^{date}([^_/]+)_{kind}\\.csv\\.gz$"
+    return f"^{date}([^_/]+)_{kind}[.]csv[.]gz$"
+
+
+def city_from_file_name_sql(col: str, kind: str, date_required: bool = True) -> str:
+    """The same as `city_from_file_name`, as a Spark SQL expression over column `col`."""
+    pattern = file_name_pattern(kind, date_required)
+    return f"CASE WHEN `{col}` RLIKE '{pattern}' THEN regexp_extract(`{col}`, '{pattern}', 2) END"
 
 
 def city_from_file_name(c: Column | str, kind: str, date_required: bool = True) -> Column:

@@ -13,7 +13,7 @@ from lodgekit.functions.constants import RESPONSE_HOURS, USD_PER_LOCAL
 
 # A strictly formatted price: `$`, 1-3 digits, up to two `,ddd` groups and an
 # optional one- or two-digit fraction, e.g. `$1,234.50`.
-STRICT_PRICE_PATTERN = r"^\$[0-9]{1,3}(,[0-9]{3}){0,2}(\.[0-9]{1,2})?$"
+STRICT_PRICE_PATTERN = "^[$][0-9]{1,3}(,[0-9]{3}){0,2}([.][0-9]{1,2})?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -66,11 +66,41 @@ def to_date(c: Column | str) -> Column:
     return _col(c).try_cast("date")
 
 
+# The parsers above as Spark SQL text over a named column. A wide projection
+# built from these strings is one call to Spark instead of several per column.
+
+
+def parse_price_sql(col: str) -> str:
+    return f"CASE WHEN `{col}` RLIKE '{STRICT_PRICE_PATTERN}' THEN CAST(regexp_replace(`{col}`, '[$,]', '') AS DOUBLE) END"
+
+
+def parse_percent_sql(col: str) -> str:
+    return f"try_cast(replace(`{col}`, '%', '') AS DOUBLE)"
+
+
+def lenient_sql(col: str, sql_type: str) -> str:
+    return f"try_cast(`{col}` AS {sql_type})"
+
+
+def usd_rate_sql(city_sql: str, rates: dict[str, float] | None = None) -> str:
+    table = USD_PER_LOCAL if rates is None else rates
+    pairs = ", ".join(f"{_sql_literal(c)}, {_sql_literal(float(r))}" for c, r in table.items())
+    return f"try_element_at(map({pairs}), {city_sql})"
+
+
+def _sql_literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    return f"{float(v)!r}D"
+
+
 def _literal_map(mapping: dict) -> Column:
-    pairs = []
-    for key, value in mapping.items():
-        pairs += [F.lit(key), F.lit(value)]
-    return F.create_map(*pairs)
+    """A literal map column, built as one SQL expression."""
+    return F.expr("map(" + ", ".join(f"{_sql_literal(k)}, {_sql_literal(v)}" for k, v in mapping.items()) + ")")
 
 
 def usd_rate(city: Column | str, rates: dict[str, float] | None = None) -> Column:

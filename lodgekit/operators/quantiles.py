@@ -58,11 +58,15 @@ def group_quantiles(
     with no non-NULL value are absent. Returns `keys`, `n` (the non-NULL
     count) and one DOUBLE column per quantile.
 
-    Plan: one aggregate sketches every group; the sketch table (one row per
-    group) is joined back; one aggregate collapses the values of each
-    bracket to (value, count) pairs, with all values below the bracket
-    folded into a single leading pair; a running sum over each bracket's
-    pairs gives exact ranks; one last aggregate picks the values.
+    A first, cheap aggregate finds the largest group. When no group holds
+    more than `2 * accuracy` values, each group's values are known to fit in
+    one task and Spark's exact `percentile` / `percentile_disc` run in a
+    single aggregate. Otherwise the bracket plan runs: one aggregate
+    sketches every group; the sketch table (one row per group) is joined
+    back; one aggregate collapses the values of each bracket to (value,
+    count) pairs, with all values below the bracket folded into a single
+    leading pair; a running sum over each bracket's pairs gives exact ranks;
+    one last aggregate picks the values.
     """
     keys = list(keys)
     names = list(quantiles)
@@ -71,6 +75,10 @@ def group_quantiles(
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
+    largest = vals.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= 2 * accuracy:
+        return _bounded_quantiles(vals, keys, names, qs, disc)
+
     # Sketch ranks three sketch errors below and above each wanted rank; the
     # exact value then lies inside [lo, hi].
     margin = 3.0 / accuracy
@@ -143,6 +151,17 @@ def group_quantiles(
     return picked.select(*keys, "n", *out)
 
 
+def _bounded_quantiles(vals: DataFrame, keys: list[str], names: list[str], qs: list[float], disc: list[bool]) -> DataFrame:
+    """One aggregate with Spark's exact percentiles; only for groups proven small."""
+    aggs = []
+    for name, q, d in zip(names, qs, disc):
+        if d:
+            aggs.append(F.expr(f"percentile_disc({q!r}) WITHIN GROUP (ORDER BY _v)").alias(name))
+        else:
+            aggs.append(F.percentile("_v", F.lit(q)).alias(name))
+    return vals.groupBy(*keys).agg(F.count("_v").alias("n"), *aggs).select(*keys, "n", *names)
+
+
 def group_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, str | Column]) -> DataFrame:
     """Exact (interpolated) medians of several columns per group, in one pass.
 

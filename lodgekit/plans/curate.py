@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgekit.functions import parsing as P
-from lodgekit.functions.naming import calendar_city, listing_city
+from lodgekit.functions.naming import calendar_city, city_from_file_name_sql, listing_city
 from lodgekit.functions.text import amenity_count
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.materialize import materialize
@@ -38,26 +38,31 @@ REVIEW_SCORES = [
 REVIEW_COUNTS = ["number_of_reviews", "number_of_reviews_ltm", "number_of_reviews_l30d", "number_of_reviews_ly"]
 
 
-def typed_listing_columns() -> list[Column]:
-    """The 23 typed columns of a curated listing, in output order."""
+def typed_listing_sql() -> list[str]:
+    """The 23 typed columns of a curated listing, in output order, as Spark SQL expressions."""
     return [
-        F.col("id").cast("bigint").alias("id"),
-        P.to_date("last_scraped").alias("last_scraped"),
-        P.parse_price("price").alias("price"),
-        P.to_double("accommodates").alias("accommodates"),
-        P.to_double("bedrooms").alias("bedrooms"),
-        P.to_double("bathrooms").alias("bathrooms"),
-        P.to_double("estimated_occupancy_l365d").alias("occupancy"),
-        F.col("host_id").cast("bigint").alias("host_id"),
-        P.parse_percent("host_acceptance_rate").alias("host_acceptance_rate"),
-        P.parse_percent("host_response_rate").alias("host_response_rate"),
-        F.col("host_response_time").cast("string").alias("host_response_time"),
-        *[P.to_double(c).alias(c) for c in REVIEW_SCORES],
-        *[P.to_long(c).alias(c) for c in REVIEW_COUNTS],
-        F.col("amenities").cast("string").alias("amenities"),
+        "CAST(`id` AS BIGINT) AS `id`",
+        f"{P.lenient_sql('last_scraped', 'DATE')} AS `last_scraped`",
+        f"{P.parse_price_sql('price')} AS `price`",
+        f"{P.lenient_sql('accommodates', 'DOUBLE')} AS `accommodates`",
+        f"{P.lenient_sql('bedrooms', 'DOUBLE')} AS `bedrooms`",
+        f"{P.lenient_sql('bathrooms', 'DOUBLE')} AS `bathrooms`",
+        f"{P.lenient_sql('estimated_occupancy_l365d', 'DOUBLE')} AS `occupancy`",
+        "CAST(`host_id` AS BIGINT) AS `host_id`",
+        f"{P.parse_percent_sql('host_acceptance_rate')} AS `host_acceptance_rate`",
+        f"{P.parse_percent_sql('host_response_rate')} AS `host_response_rate`",
+        "CAST(`host_response_time` AS STRING) AS `host_response_time`",
+        *[f"{P.lenient_sql(c, 'DOUBLE')} AS `{c}`" for c in REVIEW_SCORES],
+        *[f"{P.lenient_sql(c, 'BIGINT')} AS `{c}`" for c in REVIEW_COUNTS],
+        "CAST(`amenities` AS STRING) AS `amenities`",
     ]
 
 
+def typed_listing_columns() -> list[Column]:
+    """The 23 typed columns of a curated listing, in output order."""
+    return [F.expr(e) for e in typed_listing_sql()]
+
+
 TYPED_NAMES = [
     "id", "last_scraped", "price", "accommodates", "bedrooms", "bathrooms", "occupancy", "host_id",
     "host_acceptance_rate", "host_response_rate", "host_response_time", *REVIEW_SCORES, *REVIEW_COUNTS, "amenities",
@@ -67,7 +72,7 @@ CURATED_COLUMNS = [*TYPED_NAMES, "city", "amenities_count"]
 
 def typed_listings(raw: DataFrame) -> DataFrame:
     """Typed columns plus `city` (from the file name) and `file_name` for tie-breaks."""
-    return raw.select(*typed_listing_columns(), listing_city("file_name").alias("city"), F.col("file_name"))
+    return raw.selectExpr(*typed_listing_sql(), f"{city_from_file_name_sql('file_name', 'listings')} AS `city`", "`file_name`")
 
 
 def is_complete(df: DataFrame, required: list[str] | None = None) -> Column:
@@ -76,14 +81,14 @@ def is_complete(df: DataFrame, required: list[str] | None = None) -> Column:
     Written as one conjunction of single-column tests (not `na.drop`), which
     keeps Catalyst's constraint inference linear in the number of columns.
     """
-    cond = F.lit(True)
     types = dict(df.dtypes)
+    tests = []
     for c in required or TYPED_NAMES:
-        test = F.col(c).isNotNull()
+        test = f"`{c}` IS NOT NULL"
         if types[c] in ("double", "float"):
-            test = test & ~F.isnan(F.col(c))
-        cond = cond & test
-    return cond
+            test += f" AND NOT isnan(`{c}`)"
+        tests.append(test)
+    return F.expr(" AND ".join(tests))
 
 
 def complete_rows(df: DataFrame, required: list[str] | None = None) -> DataFrame:
@@ -100,12 +105,12 @@ def curation_candidates(raw: DataFrame, rates: dict[str, float] | None = None) -
     The USD price is a per-row projection, so it is computed before the
     choice of the latest row and serves as the price tie-break directly.
     """
-    return complete_rows(typed_listings(raw)).select(
-        *[c for c in TYPED_NAMES if c != "price"],
-        P.to_usd("price", "city", rates).alias("price"),
-        "city",
-        "file_name",
-        amenity_count("amenities").alias("amenities_count"),
+    return complete_rows(typed_listings(raw)).selectExpr(
+        *[f"`{c}`" for c in TYPED_NAMES if c != "price"],
+        f"`price` * {P.usd_rate_sql('`city`', rates)} AS `price`",
+        "`city`",
+        "`file_name`",
+        "CASE WHEN `amenities` IS NOT NULL THEN size(split(`amenities`, ',')) END AS `amenities_count`",
     )
 
 
