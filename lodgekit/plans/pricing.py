@@ -16,7 +16,6 @@ from lodgekit.functions.constants import GUEST_PRICE_QUANTILES, SKETCH_ACCURACY,
 from lodgekit.functions.naming import date_from_file_name, listing_city
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.joins import join_on
-from lodgekit.operators.materialize import materialize
 from lodgekit.operators.ordering import positioned
 from lodgekit.operators.quantiles import approx_quantiles, group_medians, group_quantiles
 from lodgekit.operators.ranking import percent_rank_within
@@ -158,7 +157,8 @@ def guest_price_percentiles(raw: DataFrame, quantiles=GUEST_PRICE_QUANTILES) ->
 
 def guest_price_rank(raw: DataFrame) -> DataFrame:
     """Percent rank of each row's price per guest within its city (ties share a rank)."""
-    rows = materialize(guest_prices(raw).select("city", "id", "file_name", "price_per_guest"))
+    # The rows are a projection of one scan, cheaper to read again than to keep.
+    rows = guest_prices(raw).select("city", "id", "file_name", "price_per_guest")
     return percent_rank_within(rows, ["city"], "price_per_guest").select(
         "city", "id", "file_name", "price_per_guest", "percent_rank"
     )

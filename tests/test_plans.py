@@ -29,6 +29,7 @@ def test_calendar_curation_has_no_shuffle_and_prunes(spark, sf001):
 
 
 def test_listing_curation_shuffles_once_and_limits_early(spark, sf001):
+    spark.catalog.clearCache()  # plan from the raw scan, not from a cached copy
     df = curate.curated_listings(tables.listing_snapshots(spark, sf001))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     executed = _plan(df)
