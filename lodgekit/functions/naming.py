@@ -21,21 +21,25 @@ def file_name_pattern(kind: str, date_required: bool = True) -> str:
 def city_from_file_name_sql(col: str, kind: str, date_required: bool = True) -> str:
     """The same as `city_from_file_name`, as a Spark SQL expression over column `col`."""
     pattern = file_name_pattern(kind, date_required)
-    return f"CASE WHEN `{col}` RLIKE '{pattern}' THEN regexp_extract(`{col}`, '{pattern}', 2) END"
+    return f"nullif(regexp_extract(`{col}`, '{pattern}', 2), '')"
 
 
 def city_from_file_name(c: Column | str, kind: str, date_required: bool = True) -> Column:
-    """City token of a snapshot file name; NULL when the name does not fit."""
+    """City token of a snapshot file name; NULL when the name does not fit.
+
+    One regex evaluation per row: a name that does not fit extracts the
+    empty string, and a fitting name never has an empty city.
+    """
     c = F.col(c) if isinstance(c, str) else c
     pattern = file_name_pattern(kind, date_required)
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 2))
+    return F.nullif(F.regexp_extract(c, pattern, 2), F.lit(""))
 
 
 def date_from_file_name(c: Column | str, kind: str) -> Column:
     """Snapshot date of a `DATE_CITY_KIND.csv.gz` name as DATE; NULL otherwise."""
     c = F.col(c) if isinstance(c, str) else c
     pattern = file_name_pattern(kind)
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1).try_cast("date"))
+    return F.nullif(F.regexp_extract(c, pattern, 1), F.lit("")).try_cast("date")
 
 
 def listing_city(c: Column | str = "file_name") -> Column:

@@ -91,7 +91,8 @@ def upsert_files(spark: SparkSession, raw: DataFrame, state_dir: str, batches: i
     plan = file_batches(raw, batches)
     current = sightings = None
     for k in range(1, batches + 1):
-        batch = raw.join(F.broadcast(plan.where(F.col("batch") == k).select("file_name")), "file_name", "left_semi")
+        # The file list has one row per file; Spark broadcasts it when its measured size allows.
+        batch = raw.join(plan.where(F.col("batch") == k).select("file_name"), "file_name", "left_semi")
         new_current, new_seen = merge_batch(current, sightings, batch)
         version = os.path.join(state_dir, f"v{k:05d}")
         write_parquet(new_current, os.path.join(version, "current"))
