@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from lodgekit.functions import parsing as P
 from lodgekit.functions.naming import calendar_city, city_from_file_name_sql, listing_city
-from lodgekit.functions.text import amenity_count
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.materialize import materialize
 from lodgekit.session import output_path

@@ -6,7 +6,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.joins import join_on
