@@ -67,6 +67,16 @@ TYPED_NAMES = [
     "host_acceptance_rate", "host_response_rate", "host_response_time", *REVIEW_SCORES, *REVIEW_COUNTS, "amenities",
 ]
 CURATED_COLUMNS = [*TYPED_NAMES, "city", "amenities_count"]
+CURATED_SCHEMA = (
+    "id bigint, last_scraped date, price double, accommodates double, bedrooms double, bathrooms double, "
+    "occupancy double, host_id bigint, host_acceptance_rate double, host_response_rate double, "
+    "host_response_time string, review_scores_rating double, review_scores_accuracy double, "
+    "review_scores_cleanliness double, review_scores_checkin double, review_scores_communication double, "
+    "review_scores_location double, review_scores_value double, number_of_reviews bigint, "
+    "number_of_reviews_ltm bigint, number_of_reviews_l30d bigint, number_of_reviews_ly bigint, amenities string, "
+    "amenities_count int, city string"
+)
+CALENDAR_SCHEMA = "listing_id bigint, date date, available string, city string"
 
 
 def typed_listings(raw: DataFrame) -> DataFrame:
@@ -152,23 +162,29 @@ def latest_local_price(raw: DataFrame) -> DataFrame:
     )
 
 
+CALENDAR_COLUMNS = ["listing_id", "date", "available", "city"]
+
+
 def write_curated_listings(raw: DataFrame, path: str, rates: dict[str, float] | None = None) -> dict[str, int]:
-    """Curate listings into Parquet at `path` (overwrite); return raw and curated row counts."""
+    """Curate listings into Parquet at `path` (overwrite), one folder per city; return row counts.
+
+    Partitioning by city lets per-city questions read only their folders.
+    """
     obs_in = Observation("listings_in")
     obs_out = Observation("listings_out")
     out = curated_listings(raw.observe(obs_in, F.count(F.lit(1)).alias("rows")), rates)
-    write_parquet(out.observe(obs_out, F.count(F.lit(1)).alias("rows")), path)
+    write_parquet(out.observe(obs_out, F.count(F.lit(1)).alias("rows")), path, partition_by="city")
     counts = {"rows_in": obs_in.get["rows"], "rows_out": obs_out.get["rows"]}
     log.info("curated listings: %s", counts)
     return counts
 
 
 def write_curated_calendar(raw: DataFrame, path: str) -> dict[str, int]:
-    """Curate the calendar into Parquet at `path` (overwrite); return row counts."""
+    """Curate the calendar into Parquet at `path` (overwrite), one folder per city; return row counts."""
     obs_in = Observation("calendar_in")
     obs_out = Observation("calendar_out")
     out = curated_calendar(raw.observe(obs_in, F.count(F.lit(1)).alias("rows")))
-    write_parquet(out.observe(obs_out, F.count(F.lit(1)).alias("rows")), path)
+    write_parquet(out.observe(obs_out, F.count(F.lit(1)).alias("rows")), path, partition_by="city")
     counts = {"rows_in": obs_in.get["rows"], "rows_out": obs_out.get["rows"]}
     log.info("curated calendar: %s", counts)
     return counts
@@ -220,18 +236,27 @@ def curated_calendar_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return curated_calendar(tables.calendar_days(spark, base_dir))
 
 
+def read_curated_listings(spark: SparkSession, path: str) -> DataFrame:
+    """The curated listing table as written, with its column order restored (city is a folder)."""
+    return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
+
+
+def read_curated_calendar(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CALENDAR_SCHEMA).parquet(path).select(*CALENDAR_COLUMNS)
+
+
 def run_curate_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the curated listing table and return it as read back."""
     path = output_path(spark, "curated/listings")
     write_curated_listings(tables.listing_snapshots(spark, base_dir), path)
-    return spark.read.parquet(path)
+    return read_curated_listings(spark, path)
 
 
 def run_curate_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the curated calendar table and return it as read back."""
     path = output_path(spark, "curated/calendar")
     write_curated_calendar(tables.calendar_days(spark, base_dir), path)
-    return spark.read.parquet(path)
+    return read_curated_calendar(spark, path)
 
 
 def run_latest_local_price(spark: SparkSession, base_dir: str) -> DataFrame:

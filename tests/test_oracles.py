@@ -11,8 +11,8 @@ from lodgekit.sources import catalog
 from tests.conftest import assert_same_rows, data_root, duck_for
 
 CASES = {
-    "curate_listings": (curate.curated_listings_from, curate.CURATED_LISTINGS_SQL),
-    "curate_calendar": (curate.curated_calendar_from, curate.CURATED_CALENDAR_SQL),
+    "curate_listings": (curate.run_curate_listings, curate.CURATED_LISTINGS_SQL),
+    "curate_calendar": (curate.run_curate_calendar, curate.CURATED_CALENDAR_SQL),
     "latest_local_price": (curate.run_latest_local_price, curate.LATEST_LOCAL_PRICE_SQL),
     "market_size": (markets.run_market_size, markets.MARKET_SIZE_SQL),
     "listing_month_nights": (markets.run_listing_month_nights, markets.LISTING_MONTH_NIGHTS_SQL),
