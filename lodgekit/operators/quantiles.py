@@ -204,3 +204,30 @@ def approx_quantiles(
         .agg(F.percentile_approx("_v", [quantiles[n] for n in names], accuracy).alias("_q"))
     )
     return agg.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def group_summary(
+    df: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    medians: Mapping[str, str | Column],
+    accuracy: int = SKETCH_ACCURACY,
+) -> DataFrame:
+    """Per group: the given aggregates and exact medians of several columns.
+
+    When a cheap first aggregate shows that no group holds more than
+    `2 * accuracy` rows, everything is one aggregate (Spark's exact
+    `percentile` next to the other aggregates). Otherwise the aggregates run
+    as one grouped pass and the medians through `group_medians`, joined on
+    the keys; no group is then gathered in one task.
+    """
+    keys = list(keys)
+    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= 2 * accuracy:
+        meds = [
+            F.percentile((F.col(c) if isinstance(c, str) else c).cast("double"), F.lit(0.5)).alias(name)
+            for name, c in medians.items()
+        ]
+        return df.groupBy(*keys).agg(*aggregates, *meds)
+    agg = df.groupBy(*keys).agg(*aggregates)
+    return join_on(agg, group_medians(df, keys, medians), keys, "left")

@@ -17,7 +17,7 @@ from lodgekit.functions.naming import date_from_file_name, listing_city
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.joins import join_on
 from lodgekit.operators.materialize import materialize
-from lodgekit.operators.quantiles import group_medians
+from lodgekit.operators.quantiles import group_summary
 from lodgekit.plans.curate import CURATED_LISTINGS_SQL, LISTING_CITY_SQL, curated_listings, strict_price_sql, usd_rate_sql
 from lodgekit.plans.markets import listing_revenue
 from lodgekit.sources import tables
@@ -51,14 +51,18 @@ def availability_profile(raw: DataFrame) -> DataFrame:
     cur = newest_rows(raw, keep=["availability_30", "availability_365"]).select(
         "city", P.to_int("availability_30").alias("a30"), P.to_int("availability_365").alias("a365")
     )
-    agg = cur.groupBy("city").agg(
-        F.count("*").alias("listings"),
-        F.avg("a30").alias("mean_availability_30"),
-        F.avg("a365").alias("mean_availability_365"),
-        F.count_if(F.col("a30") == 0).alias("fully_booked_30"),
+    agg = group_summary(
+        cur,
+        ["city"],
+        [
+            F.count("*").alias("listings"),
+            F.avg("a30").alias("mean_availability_30"),
+            F.avg("a365").alias("mean_availability_365"),
+            F.count_if(F.col("a30") == 0).alias("fully_booked_30"),
+        ],
+        {"median_availability_365": "a365"},
     )
-    med = group_medians(cur, ["city"], {"median_availability_365": "a365"})
-    return join_on(agg, med, ["city"], "left").select(
+    return agg.select(
         "city", "listings", "mean_availability_30", "mean_availability_365", "median_availability_365", "fully_booked_30"
     )
 
@@ -69,11 +73,13 @@ def minimum_stay_profile(raw: DataFrame, long_stay: int = 30) -> DataFrame:
         .select("city", P.to_int("minimum_nights").alias("mn"))
         .where(F.col("mn").isNotNull())
     )
-    agg = cur.groupBy("city").agg(
-        F.count("*").alias("listings"), F.count_if(F.col("mn") >= long_stay).alias("long_stay_listings")
+    agg = group_summary(
+        cur,
+        ["city"],
+        [F.count("*").alias("listings"), F.count_if(F.col("mn") >= long_stay).alias("long_stay_listings")],
+        {"median_minimum_nights": "mn"},
     )
-    med = group_medians(cur, ["city"], {"median_minimum_nights": "mn"})
-    return join_on(agg, med, ["city"], "left").select(
+    return agg.select(
         "city",
         "listings",
         "long_stay_listings",
@@ -158,9 +164,12 @@ def host_tenure_profile(raw: DataFrame) -> DataFrame:
         .where(F.col("since").isNotNull())
         .withColumn("tenure_years", F.datediff("ls", "since") / F.lit(365.25))
     )
-    agg = hosts.groupBy("city").agg(F.count("*").alias("hosts"), F.avg("tenure_years").alias("mean_tenure_years"))
-    med = group_medians(hosts, ["city"], {"median_tenure_years": "tenure_years"})
-    return join_on(agg, med, ["city"], "left")
+    return group_summary(
+        hosts,
+        ["city"],
+        [F.count("*").alias("hosts"), F.avg("tenure_years").alias("mean_tenure_years")],
+        {"median_tenure_years": "tenure_years"},
+    )
 
 
 # Text ---------------------------------------------------------------------------------------------------
@@ -372,13 +381,16 @@ def revenue_by_room_type(raw: DataFrame) -> DataFrame:
     cur = curated_listings(raw)
     rooms = newest_rows(raw, ["room_type"], keep_null_city=True).select("id", "room_type")
     rev = materialize(listing_revenue(cur.join(rooms, "id", "left")))
-    agg = rev.groupBy("city", "room_type").agg(
-        F.count("*").alias("listings"),
-        F.sum("actual_revenue").alias("total_actual_revenue"),
-        F.sum("potential_revenue").alias("total_potential_revenue"),
+    out = group_summary(
+        rev,
+        ["city", "room_type"],
+        [
+            F.count("*").alias("listings"),
+            F.sum("actual_revenue").alias("total_actual_revenue"),
+            F.sum("potential_revenue").alias("total_potential_revenue"),
+        ],
+        {"median_actual_revenue": "actual_revenue"},
     )
-    med = group_medians(rev, ["city", "room_type"], {"median_actual_revenue": "actual_revenue"})
-    out = join_on(agg, med, ["city", "room_type"], "left")
     util = F.when(
         F.col("total_potential_revenue").isNotNull() & (F.col("total_potential_revenue") != 0),
         F.col("total_actual_revenue") / F.col("total_potential_revenue"),
@@ -393,11 +405,12 @@ def neighbourhood_summary(raw: DataFrame, rates: dict[str, float] | None = None)
     cur = newest_rows(raw, ["price"], keep=["neighbourhood_cleansed"]).select(
         "city", "neighbourhood_cleansed", P.to_usd(P.parse_price("price"), "city", rates).alias("price_usd")
     )
-    agg = cur.groupBy("city", "neighbourhood_cleansed").agg(
-        F.count("*").alias("listings"), F.count("price_usd").alias("priced_listings")
+    return group_summary(
+        cur,
+        ["city", "neighbourhood_cleansed"],
+        [F.count("*").alias("listings"), F.count("price_usd").alias("priced_listings")],
+        {"median_price_usd": "price_usd"},
     )
-    med = group_medians(cur, ["city", "neighbourhood_cleansed"], {"median_price_usd": "price_usd"})
-    return join_on(agg, med, ["city", "neighbourhood_cleansed"], "left")
 
 
 # Jobs ---------------------------------------------------------------------------------------------------

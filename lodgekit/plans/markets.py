@@ -14,7 +14,7 @@ from lodgekit.functions.constants import NIGHTS_PER_YEAR
 from lodgekit.functions.parsing import response_hours
 from lodgekit.operators.joins import join_on
 from lodgekit.operators.ordering import positioned
-from lodgekit.operators.quantiles import approx_quantiles, group_medians
+from lodgekit.operators.quantiles import approx_quantiles, group_medians, group_summary
 from lodgekit.plans.curate import (
     CURATED_CALENDAR_SQL,
     CURATED_LISTINGS_SQL,
@@ -104,15 +104,15 @@ def listing_revenue(listings: DataFrame, nights: int = NIGHTS_PER_YEAR) -> DataF
 def revenue_summary(listings: DataFrame) -> DataFrame:
     """Per city: mean and exact median price and occupancy, median and total revenue."""
     rev = listing_revenue(listings)
-    means = rev.groupBy("city").agg(
-        F.avg("price").alias("mean_price"),
-        F.avg("occupancy").alias("mean_occupancy"),
-        F.sum("potential_revenue").alias("total_potential_revenue"),
-        F.sum("actual_revenue").alias("total_actual_revenue"),
-    )
-    medians = group_medians(
+    summary = group_summary(
         rev,
         ["city"],
+        [
+            F.avg("price").alias("mean_price"),
+            F.avg("occupancy").alias("mean_occupancy"),
+            F.sum("potential_revenue").alias("total_potential_revenue"),
+            F.sum("actual_revenue").alias("total_actual_revenue"),
+        ],
         {
             "median_price": "price",
             "median_occupancy": "occupancy",
@@ -120,7 +120,7 @@ def revenue_summary(listings: DataFrame) -> DataFrame:
             "median_actual_revenue": "actual_revenue",
         },
     )
-    return join_on(means, medians, ["city"], "left").select(
+    return summary.select(
         "city",
         "mean_price",
         "median_price",

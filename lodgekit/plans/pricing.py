@@ -17,7 +17,7 @@ from lodgekit.functions.naming import date_from_file_name, listing_city
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.joins import join_on
 from lodgekit.operators.ordering import positioned
-from lodgekit.operators.quantiles import approx_quantiles, group_medians, group_quantiles
+from lodgekit.operators.quantiles import approx_quantiles, group_quantiles, group_summary
 from lodgekit.operators.ranking import percent_rank_within
 from lodgekit.plans.curate import (
     CURATED_COLUMNS,
@@ -39,15 +39,15 @@ def with_band(listings: DataFrame) -> DataFrame:
 def band_profile(listings: DataFrame) -> DataFrame:
     """Per price band and city: mean and exact median capacity, bathrooms, bedrooms, amenities."""
     banded = with_band(listings)
-    means = banded.groupBy("bin", "city").agg(
-        F.avg("accommodates").alias("mean_accommodates"),
-        F.avg("bathrooms").alias("mean_bathrooms"),
-        F.avg("bedrooms").alias("mean_bedrooms"),
-        F.avg("amenities_count").alias("mean_amenities"),
-    )
-    medians = group_medians(
+    summary = group_summary(
         banded,
         ["bin", "city"],
+        [
+            F.avg("accommodates").alias("mean_accommodates"),
+            F.avg("bathrooms").alias("mean_bathrooms"),
+            F.avg("bedrooms").alias("mean_bedrooms"),
+            F.avg("amenities_count").alias("mean_amenities"),
+        ],
         {
             "median_accommodates": "accommodates",
             "median_bathrooms": "bathrooms",
@@ -55,7 +55,7 @@ def band_profile(listings: DataFrame) -> DataFrame:
             "median_amenities": "amenities_count",
         },
     )
-    return join_on(means, medians, ["bin", "city"], "left").select(
+    return summary.select(
         "bin",
         "city",
         "mean_accommodates",
@@ -201,9 +201,9 @@ def city_price_index(raw: DataFrame, rates: dict[str, float] | None = None) -> D
     ).where(F.col("city").isNotNull() & F.col("price").isNotNull() & F.col("snapshot_month").isNotNull())
     latest = latest_per_key(rows, ["id", "snapshot_month"], ["last_scraped", "file_name", "price"])
     usd = latest.withColumn("price_usd", P.to_usd("price", "city", rates)).where(F.col("price_usd").isNotNull())
-    counts = usd.groupBy("city", "snapshot_month").agg(F.count("*").alias("listings"))
-    med = group_medians(usd, ["city", "snapshot_month"], {"median_price_usd": "price_usd"})
-    return join_on(counts, med, ["city", "snapshot_month"], "left")
+    return group_summary(
+        usd, ["city", "snapshot_month"], [F.count("*").alias("listings")], {"median_price_usd": "price_usd"}
+    )
 
 
 # Jobs -------------------------------------------------------------------------------

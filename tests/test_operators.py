@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.joins import join_on
@@ -127,3 +128,27 @@ def test_neighbour_medians_match_brute_force(spark):
             assert med == pytest.approx(expected)
         else:
             assert med is None
+
+
+@pytest.mark.parametrize("accuracy", [5, 10000])
+def test_group_summary_both_paths_agree(spark, accuracy):
+    from lodgekit.operators.quantiles import group_summary
+
+    rows = [(g, v, None if v is None else v * 2) for g, v in _rows(11)]
+    df = spark.createDataFrame(rows, "g string, a double, b double")
+    got = {
+        r["g"]: r
+        for r in group_summary(
+            df, ["g"], [F.count("*").alias("n"), F.avg("a").alias("mean_a")], {"ma": "a", "mb": "b"}, accuracy
+        ).collect()
+    }
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for gg, v, _ in rows if gg == g and v is not None)
+        r = got[g]
+        assert r["n"] == sum(1 for x in rows if x[0] == g)
+        if vals:
+            assert r["ma"] == pytest.approx(_cont(vals, 0.5), rel=1e-12)
+            assert r["mb"] == pytest.approx(2 * _cont(vals, 0.5), rel=1e-12)
+            assert r["mean_a"] == pytest.approx(sum(vals) / len(vals))
+        else:
+            assert r["ma"] is None and r["mb"] is None
