@@ -152,3 +152,13 @@ def test_group_summary_both_paths_agree(spark, accuracy):
             assert r["mean_a"] == pytest.approx(sum(vals) / len(vals))
         else:
             assert r["ma"] is None and r["mb"] is None
+
+
+def test_percent_rank_bucketed_path_matches_window_path(spark):
+    rows = [(g, i, v) for i, (g, v) in enumerate(_rows(2))]
+    df = spark.createDataFrame(rows, "g string, i int, v double")
+    small = {r["i"]: r["percent_rank"] for r in percent_rank_within(df, ["g"], "v").collect()}
+    big = {r["i"]: r["percent_rank"] for r in percent_rank_within(df, ["g"], "v", small_group_rows=1).collect()}
+    assert small.keys() == big.keys()
+    for k in small:
+        assert (small[k] is None and big[k] is None) or small[k] == pytest.approx(big[k], abs=1e-12)
