@@ -23,11 +23,13 @@ def price_band(price: Column | str) -> Column:
 
 
 def band_lower(band: Column | str) -> Column:
+    """Lower bound of a band: 0 for band 0, else 10^(band-1)."""
     b = F.col(band) if isinstance(band, str) else band
     return F.when(b == 0, F.lit(0)).otherwise(F.pow(F.lit(10), b - 1)).cast("bigint")
 
 
 def band_upper(band: Column | str) -> Column:
+    """Upper bound (exclusive) of a band: 10^band."""
     b = F.col(band) if isinstance(band, str) else band
     return F.pow(F.lit(10), b).cast("bigint")
 

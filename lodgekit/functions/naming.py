@@ -43,14 +43,17 @@ def date_from_file_name(c: Column | str, kind: str) -> Column:
 
 
 def listing_city(c: Column | str = "file_name") -> Column:
+    """City of a `DATE_CITY_listings.csv.gz` file name."""
     return city_from_file_name(c, "listings")
 
 
 def calendar_city(c: Column | str = "file_name") -> Column:
+    """City of a `DATE_CITY_calendar.csv.gz` file name."""
     return city_from_file_name(c, "calendar")
 
 
 def review_city(c: Column | str = "file_name") -> Column:
+    """City of a `[DATE_]CITY_reviews.csv.gz` file name."""
     return city_from_file_name(c, "reviews", date_required=False)
 
 

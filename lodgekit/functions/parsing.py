@@ -58,6 +58,7 @@ def to_long(c: Column | str) -> Column:
 
 
 def to_int(c: Column | str) -> Column:
+    """Lenient 32-bit integer reading: text that is not an integer becomes NULL."""
     return _col(c).try_cast("int")
 
 
@@ -71,18 +72,22 @@ def to_date(c: Column | str) -> Column:
 
 
 def parse_price_sql(col: str) -> str:
+    """`parse_price` as Spark SQL text over column `col`."""
     return f"CASE WHEN `{col}` RLIKE '{STRICT_PRICE_PATTERN}' THEN CAST(regexp_replace(`{col}`, '[$,]', '') AS DOUBLE) END"
 
 
 def parse_percent_sql(col: str) -> str:
+    """`parse_percent` as Spark SQL text over column `col`."""
     return f"try_cast(replace(`{col}`, '%', '') AS DOUBLE)"
 
 
 def lenient_sql(col: str, sql_type: str) -> str:
+    """A lenient cast of column `col` as Spark SQL text."""
     return f"try_cast(`{col}` AS {sql_type})"
 
 
 def usd_rate_sql(city_sql: str, rates: dict[str, float] | None = None) -> str:
+    """`usd_rate` as Spark SQL text over a city expression."""
     table = USD_PER_LOCAL if rates is None else rates
     pairs = ", ".join(f"{_sql_literal(c)}, {_sql_literal(float(r))}" for c, r in table.items())
     return f"try_element_at(map({pairs}), {city_sql})"

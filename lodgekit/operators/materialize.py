@@ -20,9 +20,11 @@ from lodgekit.session import shared_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
+    """Persist `df` (memory, then disk) so every branch of a plan reads one copy."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of `df` in the shared folder, cutting the lineage there."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -26,6 +26,7 @@ EARTH_RADIUS_M = 6_371_008.8
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_M) -> Column:
+    """Great-circle distance in metres between two points given in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)

@@ -27,6 +27,7 @@ def booked_nights(raw: DataFrame) -> DataFrame:
 
 
 def calendar_forward_revenue(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+    """Booked nights, priced nights and their USD revenue per city and month of the forward calendars."""
     nights = booked_nights(raw).withColumn("usd", P.to_usd("price", "city", rates))
     return nights.groupBy("city", F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("booked_nights"),
@@ -57,6 +58,7 @@ def calendar_occupancy_vs_estimate(raw_listings: DataFrame, raw_calendar: DataFr
 
 
 def lead_time_availability(raw: DataFrame, bucket_days: int = 30) -> DataFrame:
+    """Share of calendar nights still open per city and 30-day lead-time bucket after the file date."""
     rows = raw.select(
         calendar_city("file_name").alias("city"),
         F.datediff("date", date_from_file_name("file_name", "calendar")).alias("days_ahead"),

@@ -233,6 +233,7 @@ def curated_listings_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curated_calendar_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated calendar of a raw folder (lazy; it is read once per plan)."""
     return curated_calendar(tables.calendar_days(spark, base_dir))
 
 
@@ -242,6 +243,7 @@ def read_curated_listings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_curated_calendar(spark: SparkSession, path: str) -> DataFrame:
+    """The curated calendar table as written, in its column order."""
     return spark.read.schema(CALENDAR_SCHEMA).parquet(path).select(*CALENDAR_COLUMNS)
 
 

@@ -48,6 +48,7 @@ def _share(count_col: str, total_col: str) -> Column:
 
 
 def availability_profile(raw: DataFrame) -> DataFrame:
+    """Per city: current listings, mean open nights in the next 30 and 365 days, median of the latter, fully booked month ahead."""
     cur = newest_rows(raw, keep=["availability_30", "availability_365"]).select(
         "city", P.to_int("availability_30").alias("a30"), P.to_int("availability_365").alias("a365")
     )
@@ -68,6 +69,7 @@ def availability_profile(raw: DataFrame) -> DataFrame:
 
 
 def minimum_stay_profile(raw: DataFrame, long_stay: int = 30) -> DataFrame:
+    """Per city: current listings with a numeric minimum stay, how many ask for `long_stay` nights or more, and the median."""
     cur = (
         newest_rows(raw, ["minimum_nights"])
         .select("city", P.to_int("minimum_nights").alias("mn"))
@@ -89,6 +91,7 @@ def minimum_stay_profile(raw: DataFrame, long_stay: int = 30) -> DataFrame:
 
 
 def room_type_mix(raw: DataFrame) -> DataFrame:
+    """Current listings per city and room type, with each type's share of the city."""
     cur = newest_rows(raw, ["room_type"]).select("city", "room_type")
     counts = cur.groupBy("city", "room_type").agg(F.count("*").alias("listings"))
     totals = cur.groupBy("city").agg(F.count("*").alias("_total"))
@@ -98,6 +101,7 @@ def room_type_mix(raw: DataFrame) -> DataFrame:
 
 
 def superhost_share(raw: DataFrame) -> DataFrame:
+    """Per city: current listings, those of superhosts, those with no flag, and the superhost share of flagged ones."""
     cur = newest_rows(raw, ["host_is_superhost"]).select("city", "host_is_superhost")
     agg = cur.groupBy("city").agg(
         F.count("*").alias("listings"),
@@ -120,6 +124,7 @@ def license_status(c: Column | str) -> Column:
 
 
 def license_coverage(raw: DataFrame) -> DataFrame:
+    """Current listings per city and licence status (registered, exempt, pending, missing), with shares."""
     cur = newest_rows(raw, ["license"]).select("city", license_status("license").alias("status"))
     counts = cur.groupBy("city", "status").agg(F.count("*").alias("listings"))
     totals = cur.groupBy("city").agg(F.count("*").alias("_total"))
@@ -129,6 +134,7 @@ def license_coverage(raw: DataFrame) -> DataFrame:
 
 
 def geo_grid_density(raw: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
+    """Current listings per city and map cell of `cell_degrees` on a side, for density maps."""
     per = int(round(1 / cell_degrees))
     cur = newest_rows(raw, ["latitude", "longitude"]).select(
         "city", P.to_double("latitude").alias("lat"), P.to_double("longitude").alias("lon")
@@ -145,6 +151,7 @@ def geo_grid_density(raw: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
 
 
 def host_listings_count_check(raw: DataFrame) -> DataFrame:
+    """Per host: listings stated on the profile against current listings found."""
     cur = newest_rows(raw, ["host_listings_count"], keep=["host_id"], keep_null_city=True)
     return cur.groupBy("host_id").agg(
         F.max(P.to_long("host_listings_count")).alias("stated_listings"),
@@ -155,6 +162,7 @@ def host_listings_count_check(raw: DataFrame) -> DataFrame:
 
 
 def host_tenure_profile(raw: DataFrame) -> DataFrame:
+    """Per city: hosts, and the mean and median years since they started hosting, as of their newest snapshot."""
     cur = newest_rows(raw, ["host_since"], keep=["host_id"]).select(
         "city", "host_id", "last_scraped", P.to_date("host_since").alias("since")
     )
@@ -217,6 +225,7 @@ NEWER_LAYOUT_COLUMNS = ["bathrooms", "number_of_reviews_ly", "estimated_occupanc
 
 
 def layout_drift_profile(raw: DataFrame) -> DataFrame:
+    """Per listing file: rows, the newer-layout columns it never fills, and whether it is the older narrow layout."""
     agg = raw.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count(c).alias(f"_n_{c}") for c in NEWER_LAYOUT_COLUMNS],
@@ -318,6 +327,7 @@ def split_quarantine(raw: DataFrame, quarantine_path: str, rates: dict[str, floa
 
 
 def listing_price_history(raw: DataFrame) -> DataFrame:
+    """Each listing's strictly parsed local price per snapshot date next to its previous one."""
     rows = raw.select(
         "id", "file_name", P.to_date("last_scraped").alias("last_scraped"), P.parse_price("price").alias("price")
     ).where(F.col("price").isNotNull() & F.col("last_scraped").isNotNull())
@@ -378,6 +388,7 @@ def snapshot_churn(raw: DataFrame) -> DataFrame:
 
 
 def revenue_by_room_type(raw: DataFrame) -> DataFrame:
+    """Actual and potential yearly USD revenue per city and room type, with totals, median and utilisation."""
     cur = curated_listings(raw)
     rooms = newest_rows(raw, ["room_type"], keep_null_city=True).select("id", "room_type")
     rev = materialize(listing_revenue(cur.join(rooms, "id", "left")))
@@ -402,6 +413,7 @@ def revenue_by_room_type(raw: DataFrame) -> DataFrame:
 
 
 def neighbourhood_summary(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+    """Current listings and exact median USD price per city and neighbourhood."""
     cur = newest_rows(raw, ["price"], keep=["neighbourhood_cleansed"]).select(
         "city", "neighbourhood_cleansed", P.to_usd(P.parse_price("price"), "city", rates).alias("price_usd")
     )

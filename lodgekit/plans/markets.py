@@ -50,6 +50,7 @@ def approx_market_size(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def booking_month(date_col: str = "date"):
+    """First day of the month of a date column."""
     return F.trunc(F.col(date_col), "month")
 
 

@@ -44,6 +44,7 @@ PRICE_FEATURES = ["accommodates", "bedrooms", "bathrooms", "amenities_count", *R
 
 
 def price_model_input(raw: DataFrame) -> DataFrame:
+    """Priced curated listings with room type, features, log price and the held-out flag."""
     df = with_raw_attributes(raw, ["room_type"]).where(F.col("price").isNotNull() & (F.col("price") > 0))
     return df.select(
         "id",
@@ -109,6 +110,7 @@ SUPERHOST_FEATURES = ["response_hours", "host_response_rate", "host_acceptance_r
 
 
 def superhost_input(raw: DataFrame) -> DataFrame:
+    """Curated listings with a t/f superhost flag, their features, label and held-out flag."""
     df = with_raw_attributes(raw, ["host_is_superhost"]).where(F.col("host_is_superhost").isin("t", "f"))
     return df.select(
         "id",

@@ -33,6 +33,7 @@ from lodgekit.sources import tables
 
 
 def with_band(listings: DataFrame) -> DataFrame:
+    """Listings with a price, with their price band `bin`."""
     return listings.where(F.col("price").isNotNull()).withColumn("bin", price_band("price"))
 
 
@@ -147,10 +148,12 @@ def guest_prices(raw: DataFrame) -> DataFrame:
 
 
 def guest_price_mean(raw: DataFrame) -> DataFrame:
+    """Mean local price per guest per city, over every snapshot row."""
     return guest_prices(raw).groupBy("city").agg(F.avg("price_per_guest").alias("mean_price_per_guest"))
 
 
 def guest_price_percentiles(raw: DataFrame, quantiles=GUEST_PRICE_QUANTILES) -> DataFrame:
+    """Sketched 25th and 90th percentile of local price per guest per city."""
     lo, hi = quantiles
     return approx_quantiles(guest_prices(raw), ["city"], "price_per_guest", {"p25": lo, "p90": hi})
 

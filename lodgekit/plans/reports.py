@@ -48,6 +48,7 @@ def to_long(
 
 
 def market_report(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Chart table of hosts and listings per city and mean booked nights per listing by month."""
     size = markets.market_size(listings)
     hosts = to_long(size, {"host_count": ["number_of_hosts_per_city"]})
     count = to_long(size, {"listing_count": ["number_of_listings_per_city"]})
@@ -61,6 +62,7 @@ def market_report(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def host_report(listings: DataFrame) -> DataFrame:
+    """Chart table of host rates, response hours and review-score means per city."""
     card = markets.host_scorecard(listings)
     return to_long(
         card,
@@ -73,6 +75,7 @@ def host_report(listings: DataFrame) -> DataFrame:
 
 
 def revenue_report(listings: DataFrame) -> DataFrame:
+    """Chart table of total and median actual against potential revenue per city, with cross-city maxima."""
     summary = markets.revenue_summary(listings)
     return to_long(
         summary,
@@ -85,6 +88,7 @@ def revenue_report(listings: DataFrame) -> DataFrame:
 
 
 def same_price_report(listings: DataFrame) -> DataFrame:
+    """Chart table of capacity, rooms and amenities per price band and city, with the band's maxima."""
     profile = pricing.band_profile(listings)
     return to_long(
         profile,
@@ -100,6 +104,7 @@ def same_price_report(listings: DataFrame) -> DataFrame:
 
 
 def tier_report(listings: DataFrame) -> DataFrame:
+    """Chart table of price, amenities, bedrooms and bathrooms per city and budget / mid / luxury tier."""
     summary = pricing.tier_summary(listings)
     return to_long(
         summary,

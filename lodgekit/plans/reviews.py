@@ -44,6 +44,7 @@ def land_reviews(raw: DataFrame, path: str) -> None:
 
 
 def read_landed_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The landed review table; `city` comes from the folder names."""
     return spark.read.schema(f"{REVIEW_SCHEMA}, city string").parquet(path)
 
 

@@ -23,6 +23,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One raw table of a folder."""
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -26,6 +26,7 @@ KEYS = ["city", "booking_month", "listing_id"]
 
 
 def monthly_means(counts: DataFrame) -> DataFrame:
+    """Mean booked nights per listing per city and month from per-listing counts."""
     return counts.groupBy("city", "booking_month").agg(F.avg("booking_count").alias("avg_booking_per_listing"))
 
 

@@ -74,6 +74,7 @@ def curate_stream(
 
 
 def curated_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest committed version of the curated table, in curated column order."""
     return read_version(spark, table, STATE_SCHEMA).select(*CURATED_COLUMNS)
 
 

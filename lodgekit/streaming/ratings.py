@@ -60,6 +60,7 @@ def alerts_of(history: dict[int, tuple[str, float | None]]) -> dict[int, tuple[i
 
 
 def track_listing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one listing's new rows into its history and emit the alert changes as events."""
     (listing_id,) = key
     if state.exists:
         days, files, ratings, a_days, a_prev_days, a_prev, a_now, seq = state.get
