@@ -113,3 +113,27 @@ def test_monthly_mean_ignores_listings_without_bookings(spark):
     assert [(r["city"], str(r["booking_month"]), r["avg_booking_per_listing"], r["position"]) for r in got] == [
         ("paris", "2025-01-01", 2.0, 1)
     ]
+
+
+def test_strict_price_agrees_with_a_plain_python_reading(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pattern = re.compile(r"\$[0-9]{1,3}(,[0-9]{3}){0,2}(\.[0-9]{1,2})?")
+
+    def expected(text):
+        if text is None or not pattern.fullmatch(text):
+            return None
+        return float(text.replace("$", "").replace(",", ""))
+
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet="$,.0123456789 -|", max_size=14)), min_size=50, max_size=200)
+
+    @settings(max_examples=4, deadline=None)
+    @given(texts)
+    def check(values):
+        got = _one_col(spark, values, P.parse_price)
+        assert got == [expected(v) for v in values]
+
+    check()
