@@ -224,6 +224,23 @@ def priced_listings(raw: DataFrame) -> DataFrame:
     ).where(F.col("price").isNotNull())
 
 
+def extract_csv(
+    spark: SparkSession,
+    listings_csv: str,
+    calendar_csv: str,
+    listings_out: str,
+    calendar_out: str,
+) -> DataFrame:
+    """`extract` from folders of raw snapshot CSV files (plain or gzip).
+
+    Each folder is read with `snapshot_scan`, so files of different layouts
+    bind their columns by header name and every row keeps its file name.
+    """
+    from lodgekit.sources.csv import snapshot_scan
+
+    return extract(spark, snapshot_scan(spark, listings_csv), snapshot_scan(spark, calendar_csv), listings_out, calendar_out)
+
+
 # Jobs over a folder of raw tables -------------------------------------------------
 
 
