@@ -37,17 +37,24 @@ REVIEW_SCORES = [
 REVIEW_COUNTS = ["number_of_reviews", "number_of_reviews_ltm", "number_of_reviews_l30d", "number_of_reviews_ly"]
 
 
-def typed_listing_sql() -> list[str]:
-    """The 23 typed columns of a curated listing, in output order, as Spark SQL expressions."""
+def typed_listing_sql(strict: bool = False) -> list[str]:
+    """The 23 typed columns of a curated listing, in output order, as Spark SQL expressions.
+
+    Keys and snapshot dates are read leniently by default (bad text becomes
+    NULL and the row is dropped as incomplete); with `strict`, a bad id,
+    host id or date fails the job instead, under Spark's ANSI casts.
+    """
+    key_date = "CAST(`last_scraped` AS DATE)" if strict else P.lenient_sql("last_scraped", "DATE")
+    key_id = "CAST(`{c}` AS BIGINT)" if strict else "try_cast(`{c}` AS BIGINT)"
     return [
-        "CAST(`id` AS BIGINT) AS `id`",
-        f"{P.lenient_sql('last_scraped', 'DATE')} AS `last_scraped`",
+        f"{key_id.format(c='id')} AS `id`",
+        f"{key_date} AS `last_scraped`",
         f"{P.parse_price_sql('price')} AS `price`",
         f"{P.lenient_sql('accommodates', 'DOUBLE')} AS `accommodates`",
         f"{P.lenient_sql('bedrooms', 'DOUBLE')} AS `bedrooms`",
         f"{P.lenient_sql('bathrooms', 'DOUBLE')} AS `bathrooms`",
         f"{P.lenient_sql('estimated_occupancy_l365d', 'DOUBLE')} AS `occupancy`",
-        "CAST(`host_id` AS BIGINT) AS `host_id`",
+        f"{key_id.format(c='host_id')} AS `host_id`",
         f"{P.parse_percent_sql('host_acceptance_rate')} AS `host_acceptance_rate`",
         f"{P.parse_percent_sql('host_response_rate')} AS `host_response_rate`",
         "CAST(`host_response_time` AS STRING) AS `host_response_time`",
@@ -57,9 +64,9 @@ def typed_listing_sql() -> list[str]:
     ]
 
 
-def typed_listing_columns() -> list[Column]:
+def typed_listing_columns(strict: bool = False) -> list[Column]:
     """The 23 typed columns of a curated listing, in output order."""
-    return [F.expr(e) for e in typed_listing_sql()]
+    return [F.expr(e) for e in typed_listing_sql(strict)]
 
 
 TYPED_NAMES = [
@@ -79,9 +86,11 @@ CURATED_SCHEMA = (
 CALENDAR_SCHEMA = "listing_id bigint, date date, available string, city string"
 
 
-def typed_listings(raw: DataFrame) -> DataFrame:
+def typed_listings(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Typed columns plus `city` (from the file name) and `file_name` for tie-breaks."""
-    return raw.selectExpr(*typed_listing_sql(), f"{city_from_file_name_sql('file_name', 'listings')} AS `city`", "`file_name`")
+    return raw.selectExpr(
+        *typed_listing_sql(strict), f"{city_from_file_name_sql('file_name', 'listings')} AS `city`", "`file_name`"
+    )
 
 
 def is_complete(df: DataFrame, required: list[str] | None = None) -> Column:

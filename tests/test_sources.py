@@ -109,3 +109,30 @@ def test_parquet_sink_modes_and_partitions(spark):
     assert back.count() == 4
     write_parquet(df, out, partition_by="city")
     assert sorted(spark.read.parquet(out).select("id", "city").collect()) == sorted(df.collect())
+
+
+def test_snapshot_scan_under_a_declared_schema(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    folder = tempfile.mkdtemp(prefix="lodgekit-declared-")
+    _write_gz(os.path.join(folder, "2025-03-01_paris_listings.csv.gz"), "id,price,extra\n1,$10.00,x\n")
+    _write_gz(os.path.join(folder, "2025-06-01_paris_listings.csv.gz"), "id,bathrooms,price\n2,1.5,$11.00\n")
+    schema = StructType([StructField(c, StringType()) for c in ("id", "price", "bathrooms", "license")])
+    df = snapshot_scan(spark, folder, schema)
+    assert df.columns == ["id", "price", "bathrooms", "license", "file_name"]
+    assert sorted(tuple(r)[:4] for r in df.collect()) == [("1", "$10.00", None, None), ("2", "$11.00", "1.5", None)]
+
+
+def test_strict_typing_fails_on_a_bad_date(spark):
+    import pytest
+
+    from lodgekit.plans import curate
+
+    # A made-up snapshot row whose date text is broken.
+    raw = spark.createDataFrame([(1, "2025-13-45", "x_listings.csv.gz")], "id bigint, last_scraped string, file_name string")
+    lenient = raw.selectExpr("try_cast(last_scraped AS DATE) AS d").collect()
+    assert lenient == [(None,)]
+    strict = raw.select(curate.typed_listing_columns(strict=True)[1])
+    with pytest.raises(Exception) as err:
+        strict.collect()
+    assert "CAST" in str(err.value).upper()
