@@ -87,3 +87,36 @@ def test_segments_cover_every_priced_listing(spark, sf001):
     assert seg.count() == priced.count() == seg.select("id").distinct().count()
     sizes = [r["n"] for r in seg.groupBy("segment").agg(F.count("*").alias("n")).collect()]
     assert len(sizes) == 6 and min(sizes) > 0 and not math.isnan(sum(sizes))
+
+
+def test_approx_market_size_within_five_percent(spark, sf001):
+    from lodgekit.plans import markets
+
+    cur = curated_listings(tables.listing_snapshots(spark, sf001))
+    exact = {r["city"]: r for r in markets.market_size(cur).collect()}
+    approx = {r["city"]: r for r in markets.approx_market_size(cur).collect()}
+    assert exact.keys() == approx.keys()
+    for city, e in exact.items():
+        for ex, ap in (("number_of_listings_per_city", "approx_listings"), ("number_of_hosts_per_city", "approx_hosts")):
+            assert abs(approx[city][ap] - e[ex]) <= 0.05 * e[ex]
+            if e[ex] == 1:
+                assert approx[city][ap] == 1
+
+
+def test_approx_revenue_quantiles_are_observed_values_near_their_ranks(spark, sf001):
+    from lodgekit.plans import markets
+
+    cur = curated_listings(tables.listing_snapshots(spark, sf001))
+    got = {r["city"]: r for r in markets.approx_revenue_quantiles(cur).collect()}
+    values = {}
+    for r in markets.listing_revenue(cur).where(F.col("actual_revenue").isNotNull()).collect():
+        values.setdefault(r["city"], []).append(r["actual_revenue"])
+    assert got.keys() == values.keys()
+    for city, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        for col, q in (("p50_actual_revenue", 0.5), ("p90_actual_revenue", 0.9)):
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, v in enumerate(vs) if v == got[city][col]]
+            assert positions and min(abs(p - target) for p in positions) <= max(1, n / 100)
+        assert got[city]["p50_actual_revenue"] <= got[city]["p90_actual_revenue"]
