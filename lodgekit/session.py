@@ -60,8 +60,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for pandas-function operators).
 
-    Zips the installed package once per application into the shared folder
-    and adds it with `addPyFile`, as one would with `--py-files`.
+    Zips the package's own source once per application and adds it with
+    `addPyFile`, as `--py-files` would: the archive is code, built next to
+    the driver process, and Spark copies it to every executor itself.
     """
     import shutil
 
@@ -69,8 +70,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), "lodgekit-package", app)
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    archive = shutil.make_archive(local_target, "zip", os.path.dirname(package_dir), os.path.basename(package_dir))
+    target = os.path.join(tempfile.mkdtemp(prefix="lodgekit-code-"), "lodgekit")
+    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
