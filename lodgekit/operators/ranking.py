@@ -68,18 +68,3 @@ def percent_rank_within(
     pr = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_below") / (F.col("_n") - 1))
     joined = join_on(df, below.select(*keys, value, pr.alias(out)), [*keys, value], "left")
     return joined
-
-
-def positions(df: DataFrame, keys: Sequence[str], value: str, out: str = "_pos") -> DataFrame:
-    """(keys, out, value): the 1-based position of every row in its group's ascending order.
-
-    Equal values take consecutive positions. Built from `rows_below`, so no
-    group is sorted in one task; the output has one row per input row.
-    """
-    keys = list(keys)
-    below = rows_below(df, keys, value).where(F.col(value).isNotNull())
-    return below.select(
-        *keys,
-        F.explode(F.sequence(F.col("_below") + 1, F.col("_below") + F.col("_c"))).alias(out),
-        value,
-    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgekit.functions.text import amenity_names
 from lodgekit.operators.materialize import materialize
 from lodgekit.operators.quantiles import group_medians
-from lodgekit.operators.ranking import positions
+from lodgekit.operators.ranking import rows_below
 from lodgekit.plans.curate import CURATED_LISTINGS_SQL, curated_listings_from
 
 
@@ -51,31 +51,54 @@ SELECT city, amenity, listings, CAST(rank AS INTEGER) AS rank FROM (
 # Price premium -------------------------------------------------------------------------------
 
 
-def amenity_price_premium(listings: DataFrame) -> DataFrame:
+POSITION_BLOCK = 100_000
+
+
+def amenity_price_premium(listings: DataFrame, block: int = POSITION_BLOCK) -> DataFrame:
     """Per amenity: listings offering it, exact median USD price with and without it, and their ratio.
 
     The "without" median of amenity a is an order statistic of all prices
     with a's prices taken out. With all N prices in order p_1 <= ... <= p_N
     and a's m prices w_1 <= ... <= w_m, the k-th smallest price without a is
-    p_(k+j) for the one j in 0..m with w_j <= p_(k+j) < w_(j+1) (w_0 = -inf,
-    w_(m+1) = +inf), and the smallest such candidate when ties allow several.
-    Every candidate is an equi-join on a position, so the work is linear in
-    the (listing, amenity) pairs and no amenity is gathered in one task,
-    however common it is.
+    p_(k+j) for the j in 0..m with w_j <= p_(k+j) < w_(j+1) (w_0 = -inf,
+    w_(m+1) = +inf), the smallest such value when ties allow several. Only
+    j = 0 and the last position of each run of equal prices can qualify, so
+    the candidates are one per distinct price of the amenity.
+
+    Positions are never spelled out one by one: every distinct price keeps
+    the interval of positions it occupies, and looking up p_r is an
+    equi-join on the block r // `block` followed by an interval test. A price
+    shared by millions of listings or an amenity most listings offer costs
+    rows in proportion to distinct prices, never one huge row or group.
     """
     priced = materialize(listings.where(F.col("price").isNotNull()).select("id", "price", "city", "amenities"))
     offered = materialize(listing_amenities(priced).select("amenity", "id", "price"))
-    priced = priced.select("id", "price")
 
     counts = offered.groupBy("amenity").agg(F.count("*").alias("listings_with"))
     total = priced.agg(F.count("*").alias("_N")).withColumn("_k", F.lit(1))
     with_med = group_medians(offered, ["amenity"], {"median_with": "price"})
 
-    # All prices by position, and each amenity's prices by position.
-    all_pos = positions(priced.withColumn("_g", F.lit(1)), ["_g"], "price", "_r").select(
-        "_r", F.col("price").alias("_p")
+    # Every distinct price with its positions (_below + 1 .. _below + _c) among all prices,
+    # listed once for each block of positions it touches.
+    everyone = rows_below(priced.select(F.lit(1).alias("_g"), "price"), ["_g"], "price")
+    by_block = everyone.select(
+        F.col("price").alias("_p"),
+        (F.col("_below") + 1).alias("_lo"),
+        (F.col("_below") + F.col("_c")).alias("_hi"),
+        F.explode(
+            F.sequence(F.floor(F.col("_below") / block), F.floor((F.col("_below") + F.col("_c") - 1) / block))
+        ).alias("_block"),
+    )
+
+    # Runs of equal prices of each amenity: the run ending at position j, and the next price.
+    runs = rows_below(offered, ["amenity"], "price").select(
+        "amenity", F.col("price").alias("_w"), "_below", (F.col("_below") + F.col("_c")).alias("_j")
+    )
+    nexts = runs.select("amenity", F.col("_below").alias("_j"), F.col("_w").alias("_wnext"))
+    run_ends = runs.join(nexts, ["amenity", "_j"], "left").select("amenity", "_j", "_w", "_wnext")
+    firsts = runs.where(F.col("_below") == 0).select(
+        "amenity", F.lit(0).cast("bigint").alias("_j"), F.lit(None).cast("double").alias("_w"), F.col("_w").alias("_wnext")
     )
-    w_pos = positions(offered, ["amenity"], "price", "_j")
 
     per_amenity = (
         counts.withColumn("_k", F.lit(1))
@@ -84,28 +107,23 @@ def amenity_price_premium(listings: DataFrame) -> DataFrame:
         .withColumn("_k1", F.floor((F.col("_m2") - 1) / 2).cast("bigint") + 1)
         .withColumn("_k2", F.ceil((F.col("_m2") - 1) / 2).cast("bigint") + 1)
         .where(F.col("_m2") > 0)
+        .select("amenity", "_k1", "_k2")
     )
-    cand = per_amenity.select(
-        "amenity",
-        "listings_with",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("listings_with"))).alias("_j"),
-        F.explode(F.array(F.col("_k1"), F.col("_k2"))).alias("_k"),
-    )
-    lo = w_pos.select("amenity", "_j", F.col("price").alias("_wlo"))
-    hi = w_pos.select("amenity", (F.col("_j") - 1).alias("_j"), F.col("price").alias("_whi"))
-    checked = (
-        cand.join(lo, ["amenity", "_j"], "left")
-        .join(hi, ["amenity", "_j"], "left")
+    cand = (
+        run_ends.unionByName(firsts)
+        .join(per_amenity, "amenity")
+        .select("amenity", "_j", "_w", "_wnext", "_k1", "_k2", F.explode(F.array("_k1", "_k2")).alias("_k"))
         .withColumn("_r", F.col("_k") + F.col("_j"))
-        .join(all_pos, "_r")
-        .where(
-            ((F.col("_j") == 0) | (F.col("_wlo") <= F.col("_p")))
-            & ((F.col("_j") == F.col("listings_with")) | (F.col("_p") < F.col("_whi")))
-        )
+        .withColumn("_block", F.floor((F.col("_r") - 1) / block))
+    )
+    checked = cand.join(by_block, "_block").where(
+        F.col("_r").between(F.col("_lo"), F.col("_hi"))
+        & (F.col("_w").isNull() | (F.col("_w") <= F.col("_p")))
+        & (F.col("_wnext").isNull() | (F.col("_p") < F.col("_wnext")))
     )
-    picked = checked.groupBy("amenity", "_k").agg(F.min("_p").alias("_v"))
     without = (
-        picked.join(per_amenity.select("amenity", "_k1", "_k2"), "amenity")
+        checked.groupBy("amenity", "_k1", "_k2", "_k")
+        .agg(F.min("_p").alias("_v"))
         .groupBy("amenity")
         .agg(
             F.max(F.when(F.col("_k") == F.col("_k1"), F.col("_v"))).alias("_a"),

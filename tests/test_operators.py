@@ -162,3 +162,34 @@ def test_percent_rank_bucketed_path_matches_window_path(spark):
     assert small.keys() == big.keys()
     for k in small:
         assert (small[k] is None and big[k] is None) or small[k] == pytest.approx(big[k], abs=1e-12)
+
+
+@pytest.mark.parametrize("block", [2, 100_000])
+def test_amenity_premium_matches_brute_force_with_heavy_ties(spark, block):
+    import json
+    import statistics
+
+    from lodgekit.plans.amenities import amenity_price_premium
+
+    rng = random.Random(4)
+    names = ["Wifi", "Kitchen", "Pool", "Soap, shampoo", 'Sound system with "aux"']
+    rows = []
+    for i in range(400):
+        # Made-up listings: few distinct prices (heavy ties), Wifi almost everywhere.
+        offered = [n for n in names if rng.random() < (0.95 if n == "Wifi" else 0.3)]
+        text = json.dumps(offered) if i % 37 else "not a list"
+        price = None if i % 53 == 0 else float(rng.choice([50, 80, 80, 120, 120, 120, rng.randint(1, 300)]))
+        rows.append((i, price, "paris", text))
+    df = spark.createDataFrame(rows, "id bigint, price double, city string, amenities string")
+    got = {r["amenity"]: r for r in amenity_price_premium(df, block=block).collect()}
+    priced = [(p, set(json.loads(t)) if t.startswith("[") else set()) for _, p, _, t in rows if p is not None]
+    for name in {n for _, s in priced for n in s}:
+        with_ = [p for p, s in priced if name in s]
+        without = [p for p, s in priced if name not in s]
+        r = got[name]
+        assert r["listings_with"] == len(with_)
+        assert r["median_with"] == pytest.approx(statistics.median(with_))
+        if without:
+            assert r["median_without"] == pytest.approx(statistics.median(without))
+        else:
+            assert r["median_without"] is None
