@@ -100,7 +100,10 @@ def test_matches_reference_sql(name, spark, sf001, duck001):
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(data_root(), "odd")
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
