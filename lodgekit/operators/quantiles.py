@@ -14,7 +14,10 @@ without gathering a group's values in one place. Per group it
 
 Only a bracket, about 8·n/accuracy distinct values per group and quantile,
 meets in one task, so a city holding a third of all rows needs no more
-memory than a small one, and equal values collapse into one pair.
+memory than a small one, and equal values collapse into one pair. When a
+first count shows that no group exceeds `2 * accuracy` values, Spark's own
+exact percentiles run in one aggregate instead (`group_summary` folds other
+per-group aggregates into that same pass).
 
 Two definitions are offered:
 

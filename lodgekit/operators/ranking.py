@@ -1,9 +1,10 @@
 """Ranks within large groups without sending a group to one task.
 
-A window partitioned by city would sort a whole city in one task. Instead
-`percent_rank_within` splits each group into value buckets at sketched
-quantiles, counts rows per bucket (a tiny table), and ranks inside the
-buckets in parallel. Equal values are collapsed to (value, count) pairs
+A window partitioned by city would sort a whole city in one task. That
+plain window runs only when a first count shows every group is small;
+otherwise `percent_rank_within` splits each group into value buckets at
+sketched quantiles, counts rows per bucket (a tiny table), and ranks inside
+the buckets in parallel. Equal values are collapsed to (value, count) pairs
 before any sort, so a value repeated a billion times costs one row.
 """
 
