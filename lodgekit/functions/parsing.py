@@ -86,11 +86,12 @@ def lenient_sql(col: str, sql_type: str) -> str:
     return f"try_cast(`{col}` AS {sql_type})"
 
 
-def usd_rate_sql(city_sql: str, rates: dict[str, float] | None = None) -> str:
+def usd_rate_sql(city_sql: str, rates: dict[str, float] | None = None, default_rate: float | None = None) -> str:
     """`usd_rate` as Spark SQL text over a city expression."""
     table = USD_PER_LOCAL if rates is None else rates
     pairs = ", ".join(f"{_sql_literal(c)}, {_sql_literal(float(r))}" for c, r in table.items())
-    return f"try_element_at(map({pairs}), {city_sql})"
+    lookup = f"try_element_at(map({pairs}), {city_sql})"
+    return lookup if default_rate is None else f"coalesce({lookup}, {_sql_literal(float(default_rate))})"
 
 
 def _sql_literal(v) -> str:
@@ -108,14 +109,17 @@ def _literal_map(mapping: dict) -> Column:
     return F.expr("map(" + ", ".join(f"{_sql_literal(k)}, {_sql_literal(v)}" for k, v in mapping.items()) + ")")
 
 
-def usd_rate(city: Column | str, rates: dict[str, float] | None = None) -> Column:
-    """USD per local unit for a city; NULL for a city without a known rate."""
-    return F.try_element_at(_literal_map(USD_PER_LOCAL if rates is None else rates), _col(city))
+def usd_rate(city: Column | str, rates: dict[str, float] | None = None, default_rate: float | None = None) -> Column:
+    """USD per local unit for a city; NULL (or `default_rate`) for a city without a known rate."""
+    rate = F.try_element_at(_literal_map(USD_PER_LOCAL if rates is None else rates), _col(city))
+    return rate if default_rate is None else F.coalesce(rate, F.lit(float(default_rate)))
 
 
-def to_usd(price: Column | str, city: Column | str, rates: dict[str, float] | None = None) -> Column:
-    """Local price times the city's USD rate, unrounded; NULL for an unknown city."""
-    return _col(price) * usd_rate(city, rates)
+def to_usd(
+    price: Column | str, city: Column | str, rates: dict[str, float] | None = None, default_rate: float | None = None
+) -> Column:
+    """Local price times the city's USD rate, unrounded; NULL for an unknown city unless `default_rate`."""
+    return _col(price) * usd_rate(city, rates, default_rate)
 
 
 def response_hours(c: Column | str, scale: dict[str, int] | None = None) -> Column:

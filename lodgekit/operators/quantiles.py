@@ -215,6 +215,7 @@ def group_summary(
     aggregates: Sequence[Column],
     medians: Mapping[str, str | Column],
     accuracy: int = SKETCH_ACCURACY,
+    approximate: bool = False,
 ) -> DataFrame:
     """Per group: the given aggregates and exact medians of several columns.
 
@@ -222,9 +223,17 @@ def group_summary(
     `2 * accuracy` rows, everything is one aggregate (Spark's exact
     `percentile` next to the other aggregates). Otherwise the aggregates run
     as one grouped pass and the medians through `group_medians`, joined on
-    the keys; no group is then gathered in one task.
+    the keys; no group is then gathered in one task. With `approximate`, the
+    medians are sketched observed values (rank error n/accuracy) in the
+    same single aggregate, whatever the group sizes.
     """
     keys = list(keys)
+    if approximate:
+        sketches = [
+            F.percentile_approx((F.col(c) if isinstance(c, str) else c).cast("double"), 0.5, accuracy).alias(name)
+            for name, c in medians.items()
+        ]
+        return df.groupBy(*keys).agg(*aggregates, *sketches)
     largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
     if largest is None or largest <= 2 * accuracy:
         meds = [

@@ -117,18 +117,32 @@ def complete_rows(df: DataFrame, required: list[str] | None = None) -> DataFrame
 CANDIDATE_ORDER = ["last_scraped", "file_name", *[c for c in CURATED_COLUMNS if c not in ("id", "last_scraped")]]
 
 
-def curation_candidates(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+def curation_candidates(
+    raw: DataFrame,
+    rates: dict[str, float] | None = None,
+    default_rate: float | None = None,
+    json_amenities: bool = False,
+    strict: bool = False,
+) -> DataFrame:
     """Complete, typed rows with USD price and amenity count, keeping `file_name` for the choice.
 
     The USD price is a per-row projection, so it is computed before the
     choice of the latest row and serves as the price tie-break directly.
+    `default_rate` prices cities without a known rate (they stay NULL by
+    default); `json_amenities` counts amenities as JSON array elements
+    (`[]` is 0) instead of comma-separated pieces (`[]` is 1).
     """
-    return complete_rows(typed_listings(raw)).selectExpr(
+    count = (
+        "json_array_length(`amenities`)"
+        if json_amenities
+        else "CASE WHEN `amenities` IS NOT NULL THEN size(split(`amenities`, ',')) END"
+    )
+    return complete_rows(typed_listings(raw, strict)).selectExpr(
         *[f"`{c}`" for c in TYPED_NAMES if c != "price"],
-        f"`price` * {P.usd_rate_sql('`city`', rates)} AS `price`",
+        f"`price` * {P.usd_rate_sql('`city`', rates, default_rate)} AS `price`",
         "`city`",
         "`file_name`",
-        "CASE WHEN `amenities` IS NOT NULL THEN size(split(`amenities`, ',')) END AS `amenities_count`",
+        f"{count} AS `amenities_count`",
     )
 
 
@@ -137,14 +151,22 @@ def latest_candidates(candidates: DataFrame) -> DataFrame:
     return latest_per_key(candidates, ["id"], CANDIDATE_ORDER)
 
 
-def curated_listings(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+def curated_listings(
+    raw: DataFrame,
+    rates: dict[str, float] | None = None,
+    default_rate: float | None = None,
+    json_amenities: bool = False,
+    strict: bool = False,
+) -> DataFrame:
     """One USD-priced row per listing: its latest complete snapshot.
 
     Incomplete rows go first, so a listing whose newest snapshot is incomplete
     keeps its latest complete one. Ties on `last_scraped` go to the greater
     file name, then to the greater values of the output columns in order.
+    Options as in `curation_candidates`; `strict` fails on bad keys or dates.
     """
-    return latest_candidates(curation_candidates(raw, rates)).select(*CURATED_COLUMNS)
+    candidates = curation_candidates(raw, rates, default_rate, json_amenities, strict)
+    return latest_candidates(candidates).select(*CURATED_COLUMNS)
 
 
 def curated_calendar(raw: DataFrame) -> DataFrame:

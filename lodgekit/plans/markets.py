@@ -102,8 +102,11 @@ def listing_revenue(listings: DataFrame, nights: int = NIGHTS_PER_YEAR) -> DataF
     )
 
 
-def revenue_summary(listings: DataFrame) -> DataFrame:
-    """Per city: mean and exact median price and occupancy, median and total revenue."""
+def revenue_summary(listings: DataFrame, approximate_medians: bool = False) -> DataFrame:
+    """Per city: mean and exact median price and occupancy, median and total revenue.
+
+    `approximate_medians` trades exact medians for sketched ones in one pass.
+    """
     rev = listing_revenue(listings)
     summary = group_summary(
         rev,
@@ -120,6 +123,7 @@ def revenue_summary(listings: DataFrame) -> DataFrame:
             "median_potential_revenue": "potential_revenue",
             "median_actual_revenue": "actual_revenue",
         },
+        approximate=approximate_medians,
     )
     return summary.select(
         "city",

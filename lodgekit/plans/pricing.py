@@ -84,9 +84,17 @@ def distinct_bands(listings: DataFrame) -> DataFrame:
 # Tiers ------------------------------------------------------------------------------
 
 
-def price_quartiles(listings: DataFrame, quantiles=TIER_QUANTILES, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Observed prices near the 25th and 75th percentile per city, from one sketch."""
+def price_quartiles(
+    listings: DataFrame, quantiles=TIER_QUANTILES, accuracy: int = SKETCH_ACCURACY, exact: bool = False
+) -> DataFrame:
+    """Observed prices near the 25th and 75th percentile per city, from one sketch.
+
+    With `exact`, the prices at positions ceil(q·n) exactly (percentile_disc).
+    """
     lo, hi = quantiles
+    if exact:
+        spec = {"price_25": (lo, "disc"), "price_75": (hi, "disc")}
+        return group_quantiles(listings, ["city"], "price", spec, accuracy).drop("n")
     return approx_quantiles(listings, ["city"], "price", {"price_25": lo, "price_75": hi}, accuracy)
 
 

@@ -137,3 +137,39 @@ def test_strict_price_agrees_with_a_plain_python_reading(spark):
         assert got == [expected(v) for v in values]
 
     check()
+
+
+def test_curation_options(spark):
+    from lodgekit.plans import curate
+
+    # Made-up raw rows: one complete listing in a city without a known rate.
+    cols = {
+        "id": "bigint", "last_scraped": "string", "price": "string", "accommodates": "string", "bedrooms": "string",
+        "bathrooms": "string", "estimated_occupancy_l365d": "string", "host_id": "bigint",
+        "host_acceptance_rate": "string", "host_response_rate": "string", "host_response_time": "string",
+        **{c: "string" for c in curate.REVIEW_SCORES}, **{c: "string" for c in curate.REVIEW_COUNTS},
+        "amenities": "string", "file_name": "string",
+    }
+    values = [1, "2025-06-01", "$100.00", "2", "1", "1", "100", 7, "90%", "95%", "within an hour",
+              *["4.5"] * 7, *["3"] * 4, "[]", "2025-06-01_lisbon_listings.csv.gz"]
+    raw = spark.createDataFrame([tuple(values)], ", ".join(f"{k} {v}" for k, v in cols.items()))
+    plain = curate.curated_listings(raw).first()
+    assert plain["price"] is None and plain["amenities_count"] == 1
+    priced = curate.curated_listings(raw, default_rate=1.0, json_amenities=True).first()
+    assert priced["price"] == 100.0 and priced["amenities_count"] == 0
+
+
+def test_exact_tier_thresholds_and_approximate_medians(spark, sf001):
+    from lodgekit.plans import curate, markets, pricing
+    from lodgekit.sources import tables
+
+    cur = curate.curated_listings(tables.listing_snapshots(spark, sf001))
+    exact = {r["city"]: (r["price_25"], r["price_75"]) for r in pricing.price_quartiles(cur, exact=True).collect()}
+    sketch = {r["city"]: (r["price_25"], r["price_75"]) for r in pricing.price_quartiles(cur).collect()}
+    assert exact == sketch  # small cities: the sketch is exact
+    approx = {r["city"]: r["median_price"] for r in markets.revenue_summary(cur, approximate_medians=True).collect()}
+    prices = {}
+    for r in cur.where("price IS NOT NULL").collect():
+        prices.setdefault(r["city"], []).append(r["price"])
+    for city, vs in prices.items():
+        assert approx[city] in vs
