@@ -384,6 +384,38 @@ def snapshot_churn(raw: DataFrame) -> DataFrame:
     )
 
 
+def host_response_trend(raw: DataFrame) -> DataFrame:
+    """Per host and snapshot month: listings seen, mean response and acceptance rates, and the
+    change since the host's previous snapshot month, to spot hosts going quiet.
+
+    Rows come from files named `DATE_CITY_listings.csv.gz`; a listing seen
+    twice in one month counts each time. Rates are read as in curation
+    (`95%` -> 95.0, `N/A` -> NULL) and averaged over non-NULL values.
+    """
+    rows = raw.select(
+        "host_id",
+        F.trunc(date_from_file_name("file_name", "listings"), "month").alias("snapshot_month"),
+        P.parse_percent("host_response_rate").alias("rr"),
+        P.parse_percent("host_acceptance_rate").alias("ar"),
+    ).where(F.col("snapshot_month").isNotNull())
+    monthly = rows.groupBy("host_id", "snapshot_month").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("rr").alias("mean_response_rate"),
+        F.avg("ar").alias("mean_acceptance_rate"),
+    )
+    w = Window.partitionBy("host_id").orderBy("snapshot_month")
+    return monthly.select(
+        "host_id",
+        "snapshot_month",
+        "listings",
+        "mean_response_rate",
+        "mean_acceptance_rate",
+        F.lag("snapshot_month").over(w).alias("prev_month"),
+        (F.col("mean_response_rate") - F.lag("mean_response_rate").over(w)).alias("response_rate_change"),
+        (F.col("mean_acceptance_rate") - F.lag("mean_acceptance_rate").over(w)).alias("acceptance_rate_change"),
+    )
+
+
 # Curated listings with raw attributes -------------------------------------------------------------
 
 
@@ -503,6 +535,10 @@ def run_snapshot_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_churn(_raw(spark, base_dir))
 
 
+def run_host_response_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return host_response_trend(_raw(spark, base_dir))
+
+
 def run_revenue_by_room_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_by_room_type(_raw(spark, base_dir))
 
@@ -702,3 +738,20 @@ SELECT city, neighbourhood_cleansed, count(*) AS listings, count(price_usd) AS p
 FROM (SELECT city, neighbourhood_cleansed, {strict_price_sql("price")} * {usd_rate_sql("city")} AS price_usd
       FROM ({newest_rows_sql(["price"])}) n) x GROUP BY city, neighbourhood_cleansed
 """
+
+HOST_RESPONSE_TREND_SQL = f"""
+SELECT host_id, snapshot_month, listings, mean_response_rate, mean_acceptance_rate,
+       lag(snapshot_month) OVER w AS prev_month,
+       mean_response_rate - lag(mean_response_rate) OVER w AS response_rate_change,
+       mean_acceptance_rate - lag(mean_acceptance_rate) OVER w AS acceptance_rate_change
+FROM (
+  SELECT host_id, snapshot_month, count(*) AS listings,
+         avg(TRY_CAST(replace(host_response_rate, '%', '') AS DOUBLE)) AS mean_response_rate,
+         avg(TRY_CAST(replace(host_acceptance_rate, '%', '') AS DOUBLE)) AS mean_acceptance_rate
+  FROM (SELECT *, CAST(date_trunc('month', TRY_CAST(substr(file_name, 1, 10) AS DATE)) AS DATE) AS snapshot_month
+        FROM listing_snapshots
+        WHERE regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}_[^_/]+_listings[.]csv[.]gz')) r
+  GROUP BY host_id, snapshot_month
+) m
+WINDOW w AS (PARTITION BY host_id ORDER BY snapshot_month)
+"""

@@ -54,6 +54,7 @@ CASES = {
     "geo_grid_density": (listings.run_geo_grid_density, listings.GEO_GRID_DENSITY_SQL),
     "host_listings_count_check": (listings.run_host_listings_count_check, listings.HOST_LISTINGS_COUNT_CHECK_SQL),
     "host_tenure_profile": (listings.run_host_tenure_profile, listings.HOST_TENURE_PROFILE_SQL),
+    "host_response_trend": (listings.run_host_response_trend, listings.HOST_RESPONSE_TREND_SQL),
     "duplicate_descriptions": (listings.run_duplicate_descriptions, listings.DUPLICATE_DESCRIPTIONS_SQL),
     "bathrooms_from_text": (listings.run_bathrooms_from_text, listings.BATHROOMS_FROM_TEXT_SQL),
     "layout_drift_profile": (listings.run_layout_drift_profile, listings.LAYOUT_DRIFT_PROFILE_SQL),
