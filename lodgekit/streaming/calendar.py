@@ -7,6 +7,10 @@ the old rows of a versioned per-listing table, and the monthly means are
 recomputed from that table and written out. A count is a sum, so the final
 table does not depend on arrival order or batch boundaries; a replayed
 batch carries the same totals and rewrites the same version.
+
+There is no watermark on purpose: a calendar file that lands late must
+still count in full. The state is bounded by (city, month, listing) keys,
+not by time, so it does not need one to stay finite.
 """
 
 from __future__ import annotations

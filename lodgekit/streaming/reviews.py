@@ -7,7 +7,9 @@ copies of an id are the same review, so which copy survives does not matter
 and the table does not depend on arrival order or batching.
 
 The set of seen ids grows with the data; on a cluster use the RocksDB state
-store provider so it lives on local disk rather than executor heap.
+store provider so it lives on local disk rather than executor heap. A
+watermark (`dropDuplicatesWithinWatermark`) would bound it but would let a
+copy that lands late through again, so none is used.
 """
 
 from __future__ import annotations
