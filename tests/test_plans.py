@@ -78,3 +78,17 @@ def test_prices_lie_within_their_band(spark, sf001):
     banded = pricing.with_band(cur).join(pricing.distinct_bands(cur), "bin")
     outside = banded.where((F.col("price") < F.col("lower_bound")) | (F.col("price") >= F.col("upper_bound")))
     assert outside.count() == 0
+
+
+def test_report_plans_stay_in_the_jvm(spark, sf001):
+    from lodgekit.plans import amenities, calendar, geo, markets, reports, reviews
+
+    jobs = [
+        markets.run_revenue_summary, markets.run_host_scorecard, markets.run_monthly_bookings,
+        reports.run_same_price_report, reports.run_tier_report, listings.run_availability_profile,
+        listings.run_snapshot_churn, calendar.run_calendar_forward_revenue, reviews.run_review_text_stats,
+        reviews.run_review_count_reconciliation, amenities.run_amenity_price_premium, geo.run_nearby_price_comparison,
+    ]
+    for job in jobs:
+        plan = _plan(job(spark, sf001))
+        assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
