@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lodgekit.functions.naming import calendar_city
@@ -34,7 +35,7 @@ def monthly_means(counts: DataFrame) -> DataFrame:
     return counts.groupBy("city", "booking_month").agg(F.avg("booking_count").alias("avg_booking_per_listing"))
 
 
-def bookings_stream(
+def start_bookings_stream(
     spark: SparkSession,
     landing: str,
     raw_schema: StructType | str,
@@ -42,8 +43,13 @@ def bookings_stream(
     monthly_out: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> DataFrame:
-    """Process every calendar file now in `landing`; returns the monthly table."""
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start keeping the monthly table as calendar files land; returns the running query.
+
+    `trigger` as in `DataStreamWriter.trigger`; by default every file present
+    is processed and the query stops.
+    """
 
     def apply(updates: DataFrame, batch_id: int) -> None:
         old = read_version(spark, table, COUNTS_SCHEMA, batch_id)
@@ -63,16 +69,28 @@ def bookings_stream(
             F.col("listing_id").cast("bigint").alias("listing_id"),
         )
     )
-    query = (
+    return (
         booked.groupBy(*KEYS)
         .agg(F.count(F.lit(1)).alias("booking_count"))
         .writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+
+
+def bookings_stream(
+    spark: SparkSession,
+    landing: str,
+    raw_schema: StructType | str,
+    table: str,
+    monthly_out: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Process every calendar file now in `landing`; returns the monthly table."""
+    start_bookings_stream(spark, landing, raw_schema, table, monthly_out, checkpoint, files_per_batch).awaitTermination()
     return monthly_means(read_version(spark, table, COUNTS_SCHEMA))
 
 

@@ -16,6 +16,7 @@ its own version and changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lodgekit.plans.curate import CANDIDATE_ORDER, CURATED_COLUMNS, CURATED_LISTINGS_SQL, curation_candidates
@@ -40,7 +41,7 @@ def merge_candidates(state: DataFrame, batch_raw: DataFrame, rates: dict[str, fl
     return latest_per_key(both, ["id"], CANDIDATE_ORDER)
 
 
-def curate_stream(
+def start_curation_stream(
     spark: SparkSession,
     landing: str,
     raw_schema: StructType | str,
@@ -48,28 +49,46 @@ def curate_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     rates: dict[str, float] | None = None,
-) -> DataFrame:
-    """Process every file now in `landing` into the curated table; returns the table.
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start curating files as they land in `landing`; returns the running query.
 
-    Runs with an available-now trigger: all files present are processed in
-    batches of `files_per_batch`, then the stream stops. Calling it again
-    later (same `checkpoint`) picks up only files that landed since.
+    `trigger` takes the keyword of `DataStreamWriter.trigger`, e.g.
+    `{"processingTime": "10 minutes"}` for a long-running job; by default
+    every file present is processed and the query stops.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         state = read_version(spark, table, STATE_SCHEMA, batch_id)
         commit_version(spark, table, merge_candidates(state, batch, rates), batch_id)
 
-    query = (
+    return (
         spark.readStream.schema(raw_schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+
+
+def curate_stream(
+    spark: SparkSession,
+    landing: str,
+    raw_schema: StructType | str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    rates: dict[str, float] | None = None,
+) -> DataFrame:
+    """Process every file now in `landing` into the curated table; returns the table.
+
+    All files present are processed in batches of `files_per_batch`, then
+    the stream stops. Calling it again later (same `checkpoint`) picks up
+    only files that landed since.
+    """
+    start_curation_stream(spark, landing, raw_schema, table, checkpoint, files_per_batch, rates).awaitTermination()
     return curated_table(spark, table)
 
 

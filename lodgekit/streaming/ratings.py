@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
@@ -112,29 +113,41 @@ def rating_rows(raw: DataFrame) -> DataFrame:
     ).where(F.col("day").isNotNull())
 
 
-def alert_stream(
+def start_alert_stream(
     spark: SparkSession,
     landing: str,
     raw_schema: StructType | str,
     events_table: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> DataFrame:
-    """Process every listing file now in `landing`; returns the standing alerts."""
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start appending alert events as listing files land; returns the running query."""
     ship_package(spark)
     rows = rating_rows(spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing))
     events = rows.groupBy("id").applyInPandasWithState(
         track_listing, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    query = (
+    return (
         events.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", events_table)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+
+
+def alert_stream(
+    spark: SparkSession,
+    landing: str,
+    raw_schema: StructType | str,
+    events_table: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Process every listing file now in `landing`; returns the standing alerts."""
+    start_alert_stream(spark, landing, raw_schema, events_table, checkpoint, files_per_batch).awaitTermination()
     return standing_alerts(spark.read.schema(EVENT_SCHEMA).parquet(events_table))
 
 

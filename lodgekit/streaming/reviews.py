@@ -15,6 +15,7 @@ copy that lands late through again, so none is used.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lodgekit.functions.naming import review_city
@@ -23,15 +24,16 @@ from lodgekit.plans.reviews import DISTINCT_REVIEWS_SQL
 COLUMNS = ["id", "listing_id", "date", "reviewer_id", "reviewer_name", "comments", "city"]
 
 
-def review_stream(
+def start_review_stream(
     spark: SparkSession,
     landing: str,
     raw_schema: StructType | str,
     table: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> DataFrame:
-    """Append every new review in `landing` to `table` once; returns the table."""
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start appending new reviews to `table` as files land; returns the running query."""
     stream = (
         spark.readStream.schema(raw_schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -39,15 +41,26 @@ def review_stream(
         .select("id", "listing_id", "date", "reviewer_id", "reviewer_name", "comments", review_city("file_name").alias("city"))
         .dropDuplicates(["id"])
     )
-    query = (
+    return (
         stream.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", table)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+
+
+def review_stream(
+    spark: SparkSession,
+    landing: str,
+    raw_schema: StructType | str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Append every new review in `landing` to `table` once; returns the table."""
+    start_review_stream(spark, landing, raw_schema, table, checkpoint, files_per_batch).awaitTermination()
     return spark.read.parquet(table).select(*COLUMNS)
 
 
