@@ -1,0 +1 @@
+"""Column expressions: parsing, currency, file-name fields, bands and tiers, text."""

@@ -1,0 +1 @@
+"""Reusable plans built from DataFrame operations, written to hold up under skew."""

@@ -1,0 +1 @@
+"""The jobs: curation, market and price reports, profiles, calendar, reviews, models."""

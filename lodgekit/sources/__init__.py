@@ -1,0 +1 @@
+"""Raw tables, CSV snapshot folders, Parquet and CSV sinks, the snapshot catalog."""
