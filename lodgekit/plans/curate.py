@@ -179,6 +179,13 @@ def curated_calendar(raw: DataFrame) -> DataFrame:
     )
 
 
+def unavailable_nights(raw: DataFrame) -> DataFrame:
+    """Calendar rows whose `available` is exactly `f` (booked), without the city; repeats kept."""
+    return raw.where(F.col("available") == "f").select(
+        F.col("listing_id").cast("bigint").alias("listing_id"), P.to_date("date").alias("date"), "available"
+    )
+
+
 def latest_local_price(raw: DataFrame) -> DataFrame:
     """Latest strictly parsed local price per listing, with no completeness filter."""
     priced = raw.select(
@@ -313,6 +320,10 @@ def run_latest_local_price(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_local_price(tables.listing_snapshots(spark, base_dir))
 
 
+def run_unavailable_nights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return unavailable_nights(tables.calendar_days(spark, base_dir))
+
+
 def run_typed_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_listings(tables.listing_snapshots(spark, base_dir))
 
@@ -475,3 +486,8 @@ SELECT * FROM (SELECT CAST(id AS BIGINT) AS id, {strict_price_sql('price')} AS p
                       TRY_CAST(last_scraped AS DATE) AS last_scraped, {LISTING_CITY_SQL} AS city
                FROM listing_snapshots) p WHERE price IS NOT NULL
 """
+
+UNAVAILABLE_NIGHTS_SQL = """
+SELECT CAST(listing_id AS BIGINT) AS listing_id, CAST(date AS DATE) AS date, available FROM calendar_days
+WHERE available = 'f'
+"""

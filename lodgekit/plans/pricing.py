@@ -37,6 +37,14 @@ def with_band(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("price").isNotNull()).withColumn("bin", price_band("price"))
 
 
+def listings_in_band(listings: DataFrame, band: int | None = None) -> DataFrame:
+    """Priced curated listings with their band and what the band profile compares; one band, or all."""
+    banded = with_band(listings).select(
+        "bin", "id", "city", "price", "accommodates", "bedrooms", "bathrooms", "amenities_count"
+    )
+    return banded if band is None else banded.where(F.col("bin") == band)
+
+
 def band_profile(listings: DataFrame) -> DataFrame:
     """Per price band and city: mean and exact median capacity, bathrooms, bedrooms, amenities."""
     banded = with_band(listings)
@@ -224,6 +232,10 @@ def run_band_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return band_profile(curated_listings_from(spark, base_dir))
 
 
+def run_listings_in_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listings_in_band(curated_listings_from(spark, base_dir))
+
+
 def run_distinct_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_bands(curated_listings_from(spark, base_dir))
 
@@ -397,3 +409,8 @@ ATTACH_QUARTILES_SQL = f"""
 SELECT {", ".join("c." + col for col in CURATED_COLUMNS)}, q.price_25, q.price_75, c.listing_tier
 FROM ({TIERED_SQL}) c LEFT JOIN ({PRICE_QUARTILES_SQL}) q ON c.city IS NOT DISTINCT FROM q.city
 """
+
+LISTINGS_IN_BAND_SQL = f"""
+SELECT {BAND_SQL} AS bin, id, city, price, accommodates, bedrooms, bathrooms, amenities_count
+FROM ({CURATED_LISTINGS_SQL}) c WHERE price IS NOT NULL
+"""

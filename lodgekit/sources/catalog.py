@@ -40,6 +40,34 @@ def pending_snapshots(catalog: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def file_name_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every file name of the raw tables with the fields its name carries.
+
+    One row per (table_name, file_name): the city, snapshot date and kind
+    read from `DATE_CITY_KIND.csv.gz` (reviews: `[DATE_]CITY_reviews.csv.gz`),
+    NULL where the name does not fit.
+    """
+    from lodgekit.functions.naming import city_from_file_name, date_from_file_name
+
+    parts = []
+    for table, kind, dated in (
+        (tables.LISTINGS, "listings", True),
+        (tables.CALENDAR, "calendar", True),
+        (tables.REVIEWS, "reviews", False),
+    ):
+        names = tables.read_table(spark, base_dir, table).select("file_name").distinct()
+        parts.append(
+            names.select(
+                F.lit(table).alias("table_name"),
+                "file_name",
+                city_from_file_name("file_name", kind, dated).alias("city"),
+                date_from_file_name("file_name", kind).alias("snapshot_date"),
+                F.when(city_from_file_name("file_name", kind, dated).isNotNull(), F.lit(kind)).alias("kind"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def landed_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Files present in a landing folder (path, file_name, modification_time, length), without reading content."""
     return (
@@ -54,6 +82,10 @@ def landed_listing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_file_name_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    return file_name_fields(spark, base_dir)
+
+
 def run_snapshot_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_catalog(tables.snapshot_links(spark, base_dir))
 
@@ -77,3 +109,25 @@ FROM (SELECT DISTINCT trim(url) AS url FROM snapshot_links WHERE trim(url) <> ''
 PENDING_SNAPSHOTS_SQL = f"""
 SELECT * FROM ({SNAPSHOT_CATALOG_SQL}) c WHERE c.file_name NOT IN (SELECT file_name FROM landed_files)
 """
+
+def _name_fields_sql(table: str, kind: str, dated: bool) -> str:
+    date = "[0-9]{4}-[0-9]{2}-[0-9]{2}_"
+    pattern = f"{date}[^_/]+_{kind}[.]csv[.]gz" if dated else f"({date})?[^_/]+_{kind}[.]csv[.]gz"
+    city = f"CASE WHEN regexp_full_match(file_name, '{pattern}') THEN regexp_extract(file_name, '([^_/]+)_{kind}[.]csv[.]gz$', 1) END"
+    snap = (
+        f"CASE WHEN regexp_full_match(file_name, '{date}[^_/]+_{kind}[.]csv[.]gz') "
+        "THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END"
+    )
+    return (
+        f"SELECT '{table}' AS table_name, file_name, {city} AS city, {snap} AS snapshot_date, "
+        f"CASE WHEN {city} IS NOT NULL THEN '{kind}' END AS kind FROM (SELECT DISTINCT file_name FROM {table}) f"
+    )
+
+
+FILE_NAME_FIELDS_SQL = "\nUNION ALL\n".join(
+    [
+        _name_fields_sql("listing_snapshots", "listings", True),
+        _name_fields_sql("calendar_days", "calendar", True),
+        _name_fields_sql("review_records", "reviews", False),
+    ]
+)

@@ -23,6 +23,9 @@ CASES = {
     "revenue_summary": (markets.run_revenue_summary, markets.REVENUE_SUMMARY_SQL),
     "column_maxima": (markets.run_column_maxima, markets.COLUMN_MAXIMA_SQL),
     "extract_run": (curate.run_extract, curate.EXTRACT_RUN_SQL),
+    "unavailable_nights": (curate.run_unavailable_nights, curate.UNAVAILABLE_NIGHTS_SQL),
+    "city_from_file": (catalog.run_file_name_fields, catalog.FILE_NAME_FIELDS_SQL),
+    "listings_in_band": (pricing.run_listings_in_band, pricing.LISTINGS_IN_BAND_SQL),
     "typed_listings": (curate.run_typed_listings, curate.TYPED_LISTINGS_SQL),
     "complete_rows": (curate.run_complete_rows, curate.COMPLETE_ROWS_SQL),
     "priced_listings": (curate.run_priced_listings, curate.PRICED_LISTINGS_SQL),
