@@ -20,17 +20,24 @@ from lodgekit.operators.joins import join_on
 
 def rows_below(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 256) -> DataFrame:
     """Per (keys, value): `_below` rows of the group with a smaller value, `_c` rows with this
-    value, and the group size `_n`."""
+    value, and the group size `_n`. With no keys the whole frame is one group; its split
+    points (at most `buckets` values) and size then enter the plan as literals."""
     keys = list(keys)
     vals = df.select(*keys, F.col(value).alias("_v"))
     qs = [i / buckets for i in range(1, buckets)]
-    splits = vals.where(F.col("_v").isNotNull()).groupBy(*keys).agg(
-        F.percentile_approx("_v", qs, 10000).alias("_splits"), F.count("*").alias("_n")
-    )
     counted = vals.where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
-    tagged = join_on(counted, splits, keys, "inner").withColumn(
-        "_bucket", F.size(F.filter(F.col("_splits"), lambda s: s < F.col("_v")))
-    )
+    if keys:
+        splits = vals.where(F.col("_v").isNotNull()).groupBy(*keys).agg(
+            F.percentile_approx("_v", qs, 10000).alias("_splits"), F.count("*").alias("_n")
+        )
+        tagged = join_on(counted, splits, keys, "inner")
+    else:
+        row = vals.where(F.col("_v").isNotNull()).agg(
+            F.percentile_approx("_v", qs, 10000).alias("_splits"), F.count("*").alias("_n")
+        ).first()
+        literal = "array(" + ", ".join(f"{float(x)!r}D" for x in (row["_splits"] or [])) + ")"
+        tagged = counted.withColumns({"_splits": F.expr(f"CAST({literal} AS ARRAY<DOUBLE>)"), "_n": F.lit(row["_n"])})
+    tagged = tagged.withColumn("_bucket", F.size(F.filter(F.col("_splits"), lambda s: s < F.col("_v"))))
     per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_bc"))
     w_bucket = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_bc").over(w_bucket), F.lit(0)))

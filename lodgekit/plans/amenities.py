@@ -75,12 +75,13 @@ def amenity_price_premium(listings: DataFrame, block: int = POSITION_BLOCK) -> D
     offered = materialize(listing_amenities(priced).select("amenity", "id", "price"))
 
     counts = offered.groupBy("amenity").agg(F.count("*").alias("listings_with"))
-    total = priced.agg(F.count("*").alias("_N")).withColumn("_k", F.lit(1))
+    # The number of priced listings, one scalar, enters the plan as a literal.
+    total = priced.count()
     with_med = group_medians(offered, ["amenity"], {"median_with": "price"})
 
     # Every distinct price with its positions (_below + 1 .. _below + _c) among all prices,
     # listed once for each block of positions it touches.
-    everyone = rows_below(priced.select(F.lit(1).alias("_g"), "price"), ["_g"], "price")
+    everyone = rows_below(priced.select("price"), [], "price")
     by_block = everyone.select(
         F.col("price").alias("_p"),
         (F.col("_below") + 1).alias("_lo"),
@@ -101,9 +102,7 @@ def amenity_price_premium(listings: DataFrame, block: int = POSITION_BLOCK) -> D
     )
 
     per_amenity = (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .withColumn("_m2", F.col("_N") - F.col("listings_with"))
+        counts.withColumn("_m2", F.lit(total) - F.col("listings_with"))
         .withColumn("_k1", F.floor((F.col("_m2") - 1) / 2).cast("bigint") + 1)
         .withColumn("_k2", F.ceil((F.col("_m2") - 1) / 2).cast("bigint") + 1)
         .where(F.col("_m2") > 0)

@@ -91,12 +91,11 @@ def price_model(raw: DataFrame, learner: str = "gbt") -> DataFrame:
     data = price_model_input(raw)
     train = data.where(~F.col("is_test"))
     city_median = group_medians(train, ["city_key"], {"city_median": F.exp("log_price")})
-    overall = group_medians(train.withColumn("_k", F.lit(1)), ["_k"], {"overall_median": F.exp("log_price")})
+    # Fallback for cities without training rows: one sketched scalar.
+    overall = train.agg(F.percentile_approx(F.exp("log_price"), 0.5, 10000)).first()[0]
     base = (
         join_on(data, city_median, ["city_key"], "left")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(overall), "_k")
-        .withColumn("base_log", F.log(F.coalesce("city_median", "overall_median")))
+        .withColumn("base_log", F.log(F.coalesce(F.col("city_median"), F.lit(overall))))
         .withColumn("residual", F.col("log_price") - F.col("base_log"))
     )
     model = price_pipeline(learner).fit(base.where(~F.col("is_test")))

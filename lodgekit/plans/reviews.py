@@ -87,14 +87,13 @@ def frequent_reviewers(raw: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Reviewers holding at least `min_share` of all distinct reviews, with their counts.
 
     Counts are exact: a map-side-combined count per reviewer after deduping
-    ids. The total arrives through a one-row table joined on a constant key,
-    which Spark broadcasts.
+    ids. The number of distinct reviews is one scalar (an aggregate of
+    counts), which enters the filter as a literal.
     """
     reviews = tagged_reviews(raw).select("id", "reviewer_id").dropDuplicates(["id"])
     per_reviewer = reviews.groupBy("reviewer_id").agg(F.count("*").alias("est_reviews"))
-    total = reviews.agg(F.count("*").alias("_n")).withColumn("_k", F.lit(1))
-    joined = per_reviewer.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    return joined.where(F.col("est_reviews") >= F.lit(min_share) * F.col("_n")).select("reviewer_id", "est_reviews")
+    total = per_reviewer.agg(F.sum("est_reviews")).first()[0] or 0
+    return per_reviewer.where(F.col("est_reviews") >= F.lit(min_share * total))
 
 
 def review_text_stats(raw: DataFrame) -> DataFrame:

@@ -92,3 +92,17 @@ def test_report_plans_stay_in_the_jvm(spark, sf001):
     for job in jobs:
         plan = _plan(job(spark, sf001))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+
+
+def test_no_cross_or_nested_loop_joins(spark, sf001):
+    from lodgekit.plans import amenities, calendar, current, geo, markets, reports, reviews
+
+    jobs = [
+        geo.run_nearby_price_comparison, amenities.run_amenity_price_premium, reviews.run_review_count_reconciliation,
+        reviews.run_review_recency_activity, reviews.run_frequent_reviewers, markets.run_city_scorecard,
+        listings.run_late_file_report, listings.run_snapshot_churn, calendar.run_calendar_orphans,
+        current.run_top_hosts_per_city, reports.run_tier_report, pricing.run_price_outliers,
+    ]
+    for job in jobs:
+        plan = _plan(job(spark, sf001))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
