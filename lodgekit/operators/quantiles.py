@@ -107,8 +107,19 @@ def group_quantiles(
     )
 
     # Each value goes to every bracket it falls in, or to the bracket's
-    # "below" pair (value NULL) when it lies under it.
-    tagged = join_on(vals, brackets, keys, "inner")
+    # "below" pair (value NULL) when it lies under it. Without keys the one
+    # group's bracket is a handful of numbers and enters the plan as literals.
+    if keys:
+        tagged = join_on(vals, brackets, keys, "inner")
+    else:
+        row = brackets.first()
+        if row is None:
+            return brackets.select("n", *[F.lit(None).cast("double").alias(n) for n in names]).limit(0)
+
+        def literal(values):
+            return F.expr("CAST(array(" + ", ".join(f"{float(x)!r}D" for x in values) + ") AS ARRAY<DOUBLE>)")
+
+        tagged = vals.withColumns({"n": F.lit(row["n"]), "_lo": literal(row["_lo"]), "_hi": literal(row["_hi"])})
     idx = F.array(*[F.lit(i) for i in range(len(qs))])
     slots = F.filter(
         F.transform(

@@ -193,3 +193,13 @@ def test_amenity_premium_matches_brute_force_with_heavy_ties(spark, block):
             assert r["median_without"] == pytest.approx(statistics.median(without))
         else:
             assert r["median_without"] is None
+
+
+def test_group_quantiles_without_keys(spark):
+    rows = [(v,) for _, v in _rows(6) if v is not None]
+    df = spark.createDataFrame(rows, "v double")
+    vs = sorted(r[0] for r in rows)
+    for accuracy in (5, 10000):
+        (r,) = group_quantiles(df, [], "v", {"med": (0.5, "cont"), "p90": (0.9, "disc")}, accuracy=accuracy).collect()
+        assert r["n"] == len(vs)
+        assert r["med"] == pytest.approx(_cont(vs, 0.5)) and r["p90"] == _disc(vs, 0.9)
