@@ -1,30 +1,26 @@
 """Compute an intermediate once and let every branch of a plan read it.
 
 Used where a plan reads one intermediate from several branches (a report's
-means and medians both read the curated listings): without it each branch
-recomputes the intermediate from the raw scan, a full shuffle of all
-snapshot rows each time. The intermediate is persisted (memory, spilling
-to disk) on first use; if an executor holding part of it is lost, Spark
-recomputes just those partitions from the lineage, so nothing is lost.
-
-`checkpointed` instead writes a reliable checkpoint to the cluster's shared
-checkpoint folder and cuts the lineage there; iterative jobs use it.
+means and medians both read the curated listings) and by iterative jobs. The
+intermediate is written as Parquet to a folder of its own in the cluster's
+shared folder. Its lineage ends there, so a lost executor costs nothing but
+the running tasks, a later call over changed input never meets an old copy,
+and Spark knows the table's size when it chooses join strategies.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 
 from lodgekit.session import shared_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Persist `df` (memory, then disk) so every branch of a plan reads one copy."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of `df` in the shared folder, cutting the lineage there."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write `df` to a new folder in the shared folder and return the table read back."""
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "lodgekit", "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

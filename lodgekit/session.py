@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,8 +51,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    """Default location of a job's output table inside the shared folder."""
-    return os.path.join(shared_dir(spark), "lodgekit", name)
+    """Default location of one run's output table: a new folder inside the shared folder.
+
+    Every call names another folder, so a later run never replaces what an
+    earlier one returned.
+    """
+    return os.path.join(shared_dir(spark), "lodgekit", uuid.uuid4().hex, name)
 
 
 _SHIPPED: set[str] = set()

@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from lodgekit.operators.graph import bipartite_components
+from lodgekit.operators.graph import bipartite_components, connected_components
 from lodgekit.plans import models, reviews
 from lodgekit.plans.curate import curated_listings
 from lodgekit.sources import tables
@@ -120,3 +120,9 @@ def test_approx_revenue_quantiles_are_observed_values_near_their_ranks(spark, sf
             positions = [i + 1 for i, v in enumerate(vs) if v == got[city][col]]
             assert positions and min(abs(p - target) for p in positions) <= max(1, n / 100)
         assert got[city]["p50_actual_revenue"] <= got[city]["p90_actual_revenue"]
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = [(i, i + 1) for i in range(300)] + [(1000, 1005), (1005, 1002), (7, 7), (None, 4)]
+    got = dict(connected_components(spark.createDataFrame(chain, "a long, b long"), "a", "b").collect())
+    assert got == {**{i: 0 for i in range(301)}, 1000: 1000, 1002: 1000, 1005: 1000}
