@@ -29,6 +29,7 @@ SHINGLE = 5
 BANDS, ROWS_PER_BAND = 40, 6
 REGISTERS = BANDS * ROWS_PER_BAND
 MANTISSA_BITS = 10
+PARTS = 32
 EMPTY = np.uint16(0xFFFF)
 #: For every bucket, all buckets in an order of its own; an empty one borrows from the first that is filled.
 _LENDERS = np.argsort(mix(np.arange(REGISTERS**2, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
@@ -144,14 +145,11 @@ def _confirm(percent: int):
     return linked
 
 
-def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (id1, id2) whose full sets are similar enough."""
-    sketches = classes.select("id", "n", "sketch")
-    both = pairs.join(sketches.toDF("id1", "n1", "sketch1"), "id1").join(sketches.toDF("id2", "n2", "sketch2"), "id2")
+def _links(both: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (id1, id2) whose full sets are similar enough, from pairs with both sizes and sketches."""
     sized = both.where(F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent)
-    near = materialize(sized.mapInArrow(_plausible(percent), "id1 long, id2 long"))
-    # A text with many partners is compared in parts of about a hundred, each with its own copy of that text.
-    parts = near.join(near.groupBy("id1").agg(F.ceil(F.count("*") / 100).alias("parts")), "id1").withColumn("part", F.pmod(F.xxhash64("id2"), "parts"))
+    # A text with many partners is compared in parts, each with its own copy of that text.
+    parts = materialize(sized.mapInArrow(_plausible(percent), "id1 long, id2 long").withColumn("part", F.pmod(F.xxhash64("id2"), F.lit(PARTS))))
     wanted = parts.select(F.col("id2").alias("id"), "id1", "part", "id2").union(
         parts.select(F.col("id1").alias("id"), "id1", "part", F.lit(None).cast("long")).distinct()
     )
@@ -182,14 +180,16 @@ def _pairs_apart(shared: DataFrame, groups: DataFrame, classes: DataFrame, texts
     ids = still_open.groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))  # forty at most
     single = texts.join(ids.select("id"), "id").mapInArrow(_sets, "id long, shingle long").groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("k")).where("k = 1")
     bounds = materialize(
-        ids.join(single.groupBy("id").agg(F.count("*").alias("u")), "id", "left").join(classes.select("id", "n"), "id").select("id", "bands", F.col("n").alias("n"), F.coalesce("u", F.lit(0)).alias("u"))
+        ids.join(single.groupBy("id").agg(F.count("*").alias("u")), "id", "left").join(classes.select("id", "n", "sketch"), "id").select("id", "bands", "n", "sketch", F.coalesce("u", F.lit(0)).alias("u"))
     )
     side = still_open.join(bounds, "id")
     possible = F.expr(
         f"x.id < y.id AND x.c <> y.c AND 100 * (x.n - x.u) >= {percent} * (y.n + x.u) AND 100 * (y.n - y.u) >= {percent} * (x.n + y.u)"
         " AND array_min(array_intersect(x.bands, y.bands)) = x.band"  # once for each pair
     )
-    return side.alias("x").join(side.alias("y"), (F.col("x.band") == F.col("y.band")) & possible).select(F.col("x.id").alias("id1"), F.col("y.id").alias("id2"))
+    return side.alias("x").join(side.alias("y"), (F.col("x.band") == F.col("y.band")) & possible).selectExpr(
+        "x.id AS id1", "x.n AS n1", "x.sketch AS sketch1", "y.id AS id2", "y.n AS n2", "y.sketch AS sketch2"
+    )
 
 
 def near_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -210,10 +210,11 @@ def near_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     texts = materialize(texts.join(shared.select("id").distinct(), "id"))
 
     stars = shared.where("id <> first").select(F.col("first").alias("id1"), F.col("id").alias("id2")).distinct()
-    links = materialize(_links(stars, classes, texts, percent))
+    sketches = classes.select("id", "n", "sketch")
+    stars = stars.join(sketches.toDF("id1", "n1", "sketch1"), "id1").join(sketches.toDF("id2", "n2", "sketch2"), "id2")
+    links = materialize(_links(stars, texts, percent))
     groups = connected_components(links, "id1", "id2")
-    apart = materialize(_pairs_apart(shared, groups, classes, texts, percent))
-    groups = connected_components(links.union(_links(apart, classes, texts, percent)), "id1", "id2")
+    groups = connected_components(links.union(_links(_pairs_apart(shared, groups, classes, texts, percent), texts, percent)), "id1", "id2")
 
     named = classes.join(groups, F.col("id") == F.col("node"), "left").select("a", "b", "n", F.coalesce("component_id", "id").alias("component_id"))
     found = sketched.select("id", "a", "b", "n").join(named, ["a", "b", "n"], "left")

@@ -50,8 +50,12 @@ class SpanHasher:
         self._sums = np.zeros(n + 1, np.uint64)
         np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers, out=self._sums[1:])
 
+    def sums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Values that two neighbouring spans combine to: sum(a + b) = sum(a) + BASE**len(a) * sum(b)."""
+        return (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
+
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
+        return mix(self.sums(starts, ends) + (ends - starts).astype(np.uint64))
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
