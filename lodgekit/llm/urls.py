@@ -22,7 +22,7 @@ RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 
 #: Words that mark unwanted and ordinary sites in the starter table.
 UNWANTED = "adult betting casino cheap-pills crack escort free-money gambling jackpot lottery payday-loan pharma-deals pills poker porn replica-watches sex-chat slots spam-farm torrent viagra warez xxx click-farm".split()
-ORDINARY = "archive art bakery blog books city council cooking docs forum garden health history library local mail maps museum music news photos school science shop sports travel university weather wiki work".split()
+ORDINARY = "archive art bakery blog books city council cooking docs forum garden health history library local mail maps museum music news photos school science shop sports travel university weather wiki work another brother easter father gathering hearth island mother nation northern other river station stone theatre thing thread hatter western winter".split()
 
 
 def starter_labels() -> list[tuple[str, int]]:
