@@ -2,7 +2,8 @@
 
 The fixed patterns find e-mail and IP addresses, payment cards and phone
 numbers. These are the seeds. The two words before a seed are a lexical
-pattern ("card number", "reach me at"). Over the whole corpus, every token
+pattern ("card number", "reach at"), if seeds are a tenth or more of what
+follows them in texts with seeds. Over the whole corpus, every token
 that looks like an identifier is linked to the pattern before it, and each
 pattern also counts how often any other word follows. Confidence then flows
 back and forth: a pattern is trusted by the share of what follows it that is
@@ -38,6 +39,7 @@ IDENTIFIER = r"([0-9][^0-9]*+){4}|.@.|^\+[0-9]"
 ROUNDS = 3
 LEAST_SUPPORT = 3
 LEAST_CONFIDENCE = 0.5
+LEAST_SEED_SHARE = 0.1
 
 
 def _let(value: Column, body) -> Column:
@@ -186,6 +188,13 @@ def learned_spans(docs: DataFrame, found: DataFrame) -> DataFrame | None:
     """
     seeds = materialize(found.select(F.explode("spans").alias("s")).select("s.context", _clean(F.substring_index("s.value", " ", 1)).alias("token")).distinct())
     patterns = materialize(seeds.where("context <> ''").groupBy("context").agg(F.count("*").alias("support")).where(F.col("support") >= LEAST_SUPPORT).select("context"))
+    if patterns.isEmpty():
+        return None
+    # Everyday words ("of the") also precede seeds. Texts with seeds tell them apart before all texts are read.
+    seeded = docs.join(found.where(F.size("spans") > 0).select("key").distinct(), "key")
+    followed = _after_patterns(seeded, patterns).groupBy("context").agg(F.sum("n").alias("total"))
+    times = found.select(F.explode("spans").alias("s")).groupBy("s.context").agg(F.count("*").alias("times"))
+    patterns = materialize(followed.join(times, "context").where(F.col("times") >= LEAST_SEED_SHARE * F.col("total")).select("context"))
     if patterns.isEmpty():
         return None
     after = materialize(_after_patterns(docs, patterns).withColumn("token", _clean(F.col("token"))))
