@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from lodgekit.functions.constants import RESPONSE_HOURS, USD_PER_LOCAL
 
 # A strictly formatted price: `$`, 1-3 digits, up to two `,ddd` groups and an
-# optional one- or two-digit fraction, e.g. `$1,234.50`.
-STRICT_PRICE_PATTERN = "^[$][0-9]{1,3}(,[0-9]{3}){0,2}([.][0-9]{1,2})?$"
+# optional one- or two-digit fraction, e.g. `$1,234.50`. Nothing may follow,
+# not even a line break.
+STRICT_PRICE_PATTERN = "^[$][0-9]{1,3}(,[0-9]{3}){0,2}([.][0-9]{1,2})?(?![^0]|0)"
+
+
+# Number texts that a cast would accept although they are program literals
+# (`100d`, `1.5f`, `0x1p3`), and the only form of a date.
+LITERAL_PATTERN = "[0-9.][dDfF][ ]*$|[xX]"
+DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}(?![^0]|0)"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +35,7 @@ def parse_price(c: Column | str) -> Column:
 
 def parse_price_loose(c: Column | str) -> Column:
     """Loose price reading: drop `$`, `,` and `|`, trim, read as a number, else NULL."""
-    return F.trim(F.regexp_replace(_col(c), r"[$,|]", "")).try_cast("double")
+    return to_double(F.trim(F.regexp_replace(_col(c), r"[$,|]", "")))
 
 
 def price_form(c: Column | str) -> Column:
@@ -44,12 +51,13 @@ def price_form(c: Column | str) -> Column:
 
 def parse_percent(c: Column | str) -> Column:
     """`95%` -> 95.0 on a 0-100 scale; `N/A` and other text -> NULL."""
-    return F.replace(_col(c), F.lit("%"), F.lit("")).try_cast("double")
+    return to_double(F.replace(_col(c), F.lit("%"), F.lit("")))
 
 
 def to_double(c: Column | str) -> Column:
     """Lenient numeric reading: non-numeric text becomes NULL."""
-    return _col(c).try_cast("double")
+    c = _col(c)
+    return F.when(~c.cast("string").rlike(LITERAL_PATTERN), c.try_cast("double"))
 
 
 def to_long(c: Column | str) -> Column:
@@ -64,7 +72,8 @@ def to_int(c: Column | str) -> Column:
 
 def to_date(c: Column | str) -> Column:
     """`YYYY-MM-DD` text (or a date) as DATE; anything else NULL."""
-    return _col(c).try_cast("date")
+    c = _col(c)
+    return F.when(c.cast("string").rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 # The parsers above as Spark SQL text over a named column. A wide projection
@@ -78,12 +87,17 @@ def parse_price_sql(col: str) -> str:
 
 def parse_percent_sql(col: str) -> str:
     """`parse_percent` as Spark SQL text over column `col`."""
-    return f"try_cast(replace(`{col}`, '%', '') AS DOUBLE)"
+    return f"CASE WHEN NOT `{col}` RLIKE '[0-9.][dDfF][ %]*$|[xX]' THEN try_cast(replace(`{col}`, '%', '') AS DOUBLE) END"
 
 
 def lenient_sql(col: str, sql_type: str) -> str:
     """A lenient cast of column `col` as Spark SQL text."""
-    return f"try_cast(`{col}` AS {sql_type})"
+    cast = f"try_cast(`{col}` AS {sql_type})"
+    if sql_type.upper() == "DOUBLE":
+        return f"CASE WHEN NOT CAST(`{col}` AS STRING) RLIKE '{LITERAL_PATTERN}' THEN {cast} END"
+    if sql_type.upper() == "DATE":
+        return f"CASE WHEN CAST(`{col}` AS STRING) RLIKE '{DATE_PATTERN}' THEN {cast} END"
+    return cast
 
 
 def usd_rate_sql(city_sql: str, rates: dict[str, float] | None = None, default_rate: float | None = None) -> str:

@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A JSON array of strings and nothing else.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+STRING_ARRAY = rf"^\s*+\[\s*+(?:{_STRING}\s*+(?:,\s*+{_STRING}\s*+)*+)?\]\s*+$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -23,7 +28,8 @@ def amenity_count_json(c: Column | str) -> Column:
 
 def amenity_names(c: Column | str) -> Column:
     """The amenity text as an array of distinct names; NULL unless it is a JSON string array."""
-    return F.array_distinct(F.from_json(_col(c), "array<string>"))
+    c = _col(c)
+    return F.when(c.rlike(STRING_ARRAY), F.array_distinct(F.from_json(c, "array<string>")))
 
 
 def squash_whitespace(c: Column | str) -> Column:

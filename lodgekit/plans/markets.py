@@ -36,16 +36,16 @@ def market_size(listings: DataFrame) -> DataFrame:
     )
 
 
-def approx_market_size(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct listings and hosts per city (relative SD `rsd`).
+def approx_market_size(listings: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimates of distinct listings and hosts per city from theta sketches of 2**`log_size` entries.
 
     Fixed-size sketches merge map-side, so the cost does not grow with the
-    number of distinct values; with rsd = 0.01 estimates fall within 5% of
-    the exact count with overwhelming probability.
+    number of distinct values. Up to 16,384 distinct values the count is
+    exact; beyond, the relative standard deviation is 0.8%.
     """
     return listings.groupBy("city").agg(
-        F.approx_count_distinct("id", rsd).cast("bigint").alias("approx_listings"),
-        F.approx_count_distinct("host_id", rsd).cast("bigint").alias("approx_hosts"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("id", log_size)).cast("bigint").alias("approx_listings"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("host_id", log_size)).cast("bigint").alias("approx_hosts"),
     )
 
 

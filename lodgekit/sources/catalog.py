@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgekit.functions.parsing import to_date
 from lodgekit.sources import tables
 
 
 def snapshot_catalog(links: DataFrame) -> DataFrame:
     """One row per distinct non-empty URL: url, city, snapshot_date, kind, file_name."""
-    urls = links.select(F.trim(F.col("url")).alias("url")).where(F.col("url").isNotNull() & (F.col("url") != "")).distinct()
+    urls = links.select(F.regexp_replace("url", r"^\s+|\s+$", "").alias("url")).where(F.col("url") != "").distinct()
     parts = F.split(F.col("url"), "/")
     city = F.get(parts, 5)
     date_text = F.get(parts, 6)
@@ -27,7 +28,7 @@ def snapshot_catalog(links: DataFrame) -> DataFrame:
     return urls.select(
         "url",
         city.alias("city"),
-        date_text.try_cast("date").alias("snapshot_date"),
+        to_date(date_text).alias("snapshot_date"),
         kind.alias("kind"),
         file_name.alias("file_name"),
     )

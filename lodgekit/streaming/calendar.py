@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lodgekit.streaming import ANY_AGE
 from lodgekit.functions.naming import calendar_city
 from lodgekit.plans.markets import LISTING_MONTH_NIGHTS_SQL
 from lodgekit.operators.joins import join_on
@@ -60,7 +61,7 @@ def start_bookings_stream(
 
     booked = (
         spark.readStream.schema(raw_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE)
         .parquet(landing)
         .where(F.col("available") == "f")
         .select(

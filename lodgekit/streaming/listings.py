@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lodgekit.streaming import ANY_AGE
 from lodgekit.plans.curate import CANDIDATE_ORDER, CURATED_COLUMNS, CURATED_LISTINGS_SQL, curation_candidates
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.streaming.versioned import commit_version, read_version
@@ -64,7 +65,7 @@ def start_curation_stream(
 
     return (
         spark.readStream.schema(raw_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE)
         .parquet(landing)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from lodgekit.streaming import ANY_AGE
 from lodgekit.functions import parsing as P
 from lodgekit.session import ship_package
 
@@ -124,7 +125,7 @@ def start_alert_stream(
 ) -> StreamingQuery:
     """Start appending alert events as listing files land; returns the running query."""
     ship_package(spark)
-    rows = rating_rows(spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    rows = rating_rows(spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE).parquet(landing))
     events = rows.groupBy("id").applyInPandasWithState(
         track_listing, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lodgekit.streaming import ANY_AGE
 from lodgekit.functions.naming import review_city
 from lodgekit.plans.reviews import DISTINCT_REVIEWS_SQL
 
@@ -36,7 +37,7 @@ def start_review_stream(
     """Start appending new reviews to `table` as files land; returns the running query."""
     stream = (
         spark.readStream.schema(raw_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE)
         .parquet(landing)
         .select("id", "listing_id", "date", "reviewer_id", "reviewer_name", "comments", review_city("file_name").alias("city"))
         .dropDuplicates(["id"])

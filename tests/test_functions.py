@@ -8,7 +8,7 @@ from pyspark.testing import assertDataFrameEqual
 
 from lodgekit.functions import parsing as P
 from lodgekit.functions.bands import band_label, listing_tier, price_band
-from lodgekit.functions.text import amenity_count, amenity_count_json, squash_whitespace
+from lodgekit.functions.text import amenity_count, amenity_count_json, amenity_names, squash_whitespace
 from lodgekit.plans import markets
 
 
@@ -173,3 +173,16 @@ def test_exact_tier_thresholds_and_approximate_medians(spark, sf001):
         prices.setdefault(r["city"], []).append(r["price"])
     for city, vs in prices.items():
         assert approx[city] in vs
+
+
+def test_texts_that_only_look_like_values_are_null(spark):
+    rows = [("$10.00\n", "100d", "2015"), ("$10.00", "100", "2015-03-01"), (" $10.00", "0x1p3", "2015-03"), ("$1,0", "1.5f", "2015-02-30")]
+    df = spark.createDataFrame(rows, "p string, n string, d string")
+    got = df.select(P.parse_price("p"), P.to_double("n"), P.to_date("d").cast("string"), F.expr(P.parse_price_sql("p")), F.expr(P.lenient_sql("n", "DOUBLE")), F.expr(P.lenient_sql("d", "DATE")).cast("string"))
+    assert [tuple(r) for r in got.collect()] == [(None,) * 6, (10.0, 100.0, "2015-03-01") * 2, (None,) * 6, (None,) * 6]
+
+
+def test_amenities_are_json_arrays_of_strings_only(spark):
+    texts = ['["Wifi", "Iron, \\"big\\""]', "[]", "['Wifi']", "[1, 2]", '["a", 3]', '["a"] junk', None]
+    df = spark.createDataFrame([(t,) for t in texts], "a string")
+    assert [r[0] for r in df.select(amenity_names("a")).collect()] == [["Wifi", 'Iron, "big"'], [], None, None, None, None, None]

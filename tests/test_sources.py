@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import gzip
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from lodgekit.functions.naming import calendar_city, listing_city, review_city
-from lodgekit.plans import reviews
-from lodgekit.sources import tables
+from lodgekit.plans import curate, markets, reviews
+from lodgekit.sources import catalog, tables
 from lodgekit.sources.csv import csv_scan, snapshot_scan
 from lodgekit.sources.sinks import write_csv, write_parquet
 from tests.conftest import assert_same_rows
@@ -136,3 +137,29 @@ def test_strict_typing_fails_on_a_bad_date(spark):
     with pytest.raises(Exception) as err:
         strict.collect()
     assert "CAST" in str(err.value).upper()
+
+
+def test_manifest_lines_lose_all_outer_white_space(spark):
+    base = "https://data.example.com/a/b/paris/"
+    links = spark.createDataFrame([(f"{base}2025-03-01/data/listings.csv.gz\r",), (f" {base}2025-03/data/listings.csv.gz\t",), ("\t",), (None,)], "url string")
+    got = {(r["kind"], str(r["snapshot_date"])) for r in catalog.snapshot_catalog(links).collect()}
+    assert got == {("listings", "2025-03-01"), ("listings", "None")}
+
+
+def test_any_header_is_read(spark, tmp_path):
+    for name, header in (("a", "id,price"), ("b", "id,Price 2"), ("c", "Id No,price")):
+        (tmp_path / f"{name}.csv").write_text(f"{header}\n1,2\n")
+    assert snapshot_scan(spark, str(tmp_path)).count() == 3
+
+
+def test_a_later_run_sees_new_data_and_leaves_earlier_results(spark, sf0001, sf001):
+    folder = tempfile.mkdtemp(prefix="run-")
+    path = os.path.join(folder, "listing_snapshots.parquet")
+    shutil.copy(os.path.join(sf0001, "listing_snapshots.parquet"), path)
+    first, stored = markets.run_market_size(spark, folder), curate.run_curate_listings(spark, folder)
+    small, rows = first.agg(F.sum("number_of_listings_per_city")).first()[0], stored.count()
+    shutil.copy(os.path.join(sf001, "listing_snapshots.parquet"), path)
+    spark.catalog.refreshByPath(folder)
+    assert markets.run_market_size(spark, folder).agg(F.sum("number_of_listings_per_city")).first()[0] > small
+    curate.run_curate_listings(spark, folder)
+    assert stored.count() == rows
