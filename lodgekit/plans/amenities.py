@@ -66,10 +66,10 @@ def amenity_price_premium(listings: DataFrame, block: int = POSITION_BLOCK) -> D
     the candidates are one per distinct price of the amenity.
 
     Positions are never spelled out one by one: every distinct price keeps
-    the interval of positions it occupies, and looking up p_r is an
-    equi-join on the block r // `block` followed by an interval test. A price
-    shared by millions of listings or an amenity most listings offer costs
-    rows in proportion to distinct prices, never one huge row or group.
+    the first position it occupies. Prices and candidates are sorted
+    together by position, in blocks of `block` positions, and the last price
+    seen is carried forward to each candidate. Work grows with the sum of
+    candidates and distinct prices.
     """
     priced = materialize(listings.where(F.col("price").isNotNull()).select("id", "price", "city", "amenities"))
     offered = materialize(listing_amenities(priced).select("amenity", "id", "price"))
@@ -79,17 +79,15 @@ def amenity_price_premium(listings: DataFrame, block: int = POSITION_BLOCK) -> D
     total = priced.count()
     with_med = group_medians(offered, ["amenity"], {"median_with": "price"})
 
-    # Every distinct price with its positions (_below + 1 .. _below + _c) among all prices,
-    # listed once for each block of positions it touches.
+    # Every distinct price with the first position it has among all prices, in each block it touches.
     everyone = rows_below(priced.select("price"), [], "price")
     by_block = everyone.select(
         F.col("price").alias("_p"),
-        (F.col("_below") + 1).alias("_lo"),
-        (F.col("_below") + F.col("_c")).alias("_hi"),
+        "_below",
         F.explode(
             F.sequence(F.floor(F.col("_below") / block), F.floor((F.col("_below") + F.col("_c") - 1) / block))
         ).alias("_block"),
-    )
+    ).select("_p", "_block", (F.greatest(F.col("_below"), F.col("_block") * block) + 1).alias("_r"))
 
     # Runs of equal prices of each amenity: the run ending at position j, and the next price.
     runs = rows_below(offered, ["amenity"], "price").select(
@@ -115,10 +113,12 @@ def amenity_price_premium(listings: DataFrame, block: int = POSITION_BLOCK) -> D
         .withColumn("_r", F.col("_k") + F.col("_j"))
         .withColumn("_block", F.floor((F.col("_r") - 1) / block))
     )
-    checked = cand.join(by_block, "_block").where(
-        F.col("_r").between(F.col("_lo"), F.col("_hi"))
-        & (F.col("_w").isNull() | (F.col("_w") <= F.col("_p")))
-        & (F.col("_wnext").isNull() | (F.col("_p") < F.col("_wnext")))
+    carried = F.last("_p", ignorenulls=True).over(
+        Window.partitionBy("_block").orderBy("_r", F.col("_k").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    looked_up = by_block.unionByName(cand, allowMissingColumns=True).withColumn("_p", carried).where("_k IS NOT NULL")
+    checked = looked_up.where(
+        (F.col("_w").isNull() | (F.col("_w") <= F.col("_p"))) & (F.col("_wnext").isNull() | (F.col("_p") < F.col("_wnext")))
     )
     without = (
         checked.groupBy("amenity", "_k1", "_k2", "_k")

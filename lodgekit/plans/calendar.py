@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgekit.functions import parsing as P
 from lodgekit.functions.naming import calendar_city, date_from_file_name
-from lodgekit.plans.curate import CALENDAR_CITY_SQL, CURATED_LISTINGS_SQL, curated_listings, strict_price_sql, usd_rate_sql
+from lodgekit.plans.curate import CALENDAR_CITY_SQL, CURATED_CALENDAR_SQL, CURATED_LISTINGS_SQL, curated_calendar_from, curated_listings, strict_price_sql, usd_rate_sql
 from lodgekit.sources import tables
 
 
@@ -83,6 +83,42 @@ def calendar_orphans(raw_calendar: DataFrame, raw_listings: DataFrame) -> DataFr
     return per_listing.join(known, "listing_id", "left_anti")
 
 
+def booked_stretches(calendar: DataFrame) -> DataFrame:
+    """Runs of consecutive booked nights per city and listing, from the curated calendar.
+
+    Within a run, the date less the night's number is constant. A listing's
+    distinct nights are one small group, however often its rows repeat.
+    """
+    nights = calendar.select("city", "listing_id", "date").where("date IS NOT NULL").distinct()
+    run = F.expr("date_sub(date, row_number() OVER (PARTITION BY city, listing_id ORDER BY date))")
+    return nights.withColumn("run", run).groupBy("city", "listing_id", "run").agg(
+        F.min("date").alias("first_night"), F.max("date").alias("last_night"), F.count("*").alias("nights")
+    ).drop("run")
+
+
+def seasonal_price_profile(raw: DataFrame) -> DataFrame:
+    """Nightly prices by city, month and weekday (1 is Monday), relative to each listing's own mean price."""
+    priced = raw.select(
+        calendar_city("file_name").alias("city"), "listing_id", "date", P.parse_price("price").alias("price")
+    ).where("price > 0")
+    nights = priced.groupBy("city", "listing_id", "date").agg(F.max("price").alias("price"))
+    relative = nights.withColumn("relative_price", F.expr("price / avg(price) OVER (PARTITION BY city, listing_id)"))
+    weekday = (F.weekday("date") + 1).cast("int").alias("weekday")
+    return relative.groupBy("city", F.trunc("date", "month").alias("month"), weekday).agg(
+        F.count("*").alias("nights"),
+        F.count_distinct("listing_id").alias("listings"),
+        F.avg("relative_price").alias("mean_relative_price"),
+    )
+
+
+def run_booked_stretches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return booked_stretches(curated_calendar_from(spark, base_dir))
+
+
+def run_seasonal_price_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal_price_profile(tables.calendar_days(spark, base_dir))
+
+
 def run_calendar_forward_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar_forward_revenue(tables.calendar_days(spark, base_dir))
 
@@ -101,6 +137,22 @@ def run_calendar_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) --------------------------------------------------------------------
 
+BOOKED_STRETCHES_SQL = f"""
+SELECT city, listing_id, min(date) AS first_night, max(date) AS last_night, count(*) AS nights
+FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY city, listing_id ORDER BY date) AS INTEGER) AS run
+      FROM (SELECT DISTINCT city, listing_id, date FROM ({CURATED_CALENDAR_SQL}) c WHERE date IS NOT NULL) d) n
+GROUP BY city, listing_id, run
+"""
+
+SEASONAL_PRICE_PROFILE_SQL = f"""
+SELECT city, CAST(date_trunc('month', date) AS DATE) AS month, CAST(isodow(date) AS INTEGER) AS weekday, count(*) AS nights,
+       count(DISTINCT listing_id) AS listings, avg(relative_price) AS mean_relative_price
+FROM (SELECT city, listing_id, date, price / avg(price) OVER (PARTITION BY city, listing_id) AS relative_price
+      FROM (SELECT {CALENDAR_CITY_SQL} AS city, listing_id, date, max({strict_price_sql("price")}) AS price
+            FROM calendar_days WHERE {strict_price_sql("price")} > 0 GROUP BY ALL) n) r
+GROUP BY ALL
+"""
+
 CALENDAR_FORWARD_REVENUE_SQL = f"""
 SELECT city, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS booked_nights, count(price) AS priced_nights,
        sum(price * {usd_rate_sql("city")}) AS booked_revenue_usd

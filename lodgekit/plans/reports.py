@@ -9,6 +9,8 @@ draws that reference line, else NULL. Wide aggregates are turned long with
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from lodgekit.functions.bands import band_label
 from lodgekit.plans import markets, pricing
 from lodgekit.plans.markets import HOST_SCORECARD_SQL, MARKET_SIZE_SQL, MONTHLY_BOOKINGS_SQL, REVENUE_SUMMARY_SQL
 from lodgekit.plans.pricing import BAND_PROFILE_SQL, GUEST_PRICE_MEAN_SQL, TIERED_SQL
-from lodgekit.plans.curate import curated_calendar_from, curated_listings_from
+from lodgekit.plans.curate import curated_calendar_from, curated_listings_from, extract, read_curated_calendar, read_curated_listings
 from lodgekit.session import output_path
+from lodgekit.sources import tables
 from lodgekit.sources.sinks import write_parquet
 
 CHART_COLUMNS = ["chart", "city", "dimension", "metric", "value", "metric_max"]
@@ -118,6 +121,35 @@ def tier_report(listings: DataFrame) -> DataFrame:
     )
 
 
+def all_reports(spark: SparkSession, raw_listings: DataFrame, raw_calendar: DataFrame, location: str) -> DataFrame:
+    """Curate both tables into `location`, build every report from what was stored, and return all their rows.
+
+    `location` then holds `curated/listings`, `curated/calendar` and one table
+    per report under `reports`; earlier output there is replaced.
+    """
+    curated = f"{location}/curated"
+    extract(spark, raw_listings, raw_calendar, f"{curated}/listings", f"{curated}/calendar")
+    listings, calendar = read_curated_listings(spark, f"{curated}/listings"), read_curated_calendar(spark, f"{curated}/calendar")
+    reports = {
+        "market_report": market_report(listings, calendar),
+        "host_report": host_report(listings),
+        "revenue_report": revenue_report(listings),
+        "same_price_report": same_price_report(listings),
+        "tier_report": tier_report(listings),
+    }
+    rows = []
+    for name, report in reports.items():
+        write_parquet(report, f"{location}/reports/{name}")
+        stored = spark.read.parquet(f"{location}/reports/{name}")
+        rows.append(stored.select(F.lit(name).alias("report"), *CHART_COLUMNS))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def run_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = tables.listing_snapshots(spark, base_dir), tables.calendar_days(spark, base_dir)
+    return all_reports(spark, *raw, output_path(spark, "report_run"))
+
+
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a chart table (replacing earlier output) and return it as read back."""
     path = output_path(spark, f"reports/{name}")
@@ -219,6 +251,16 @@ TIER_REPORT_SQL = long_form_sql(
     "listing_tier",
 )
 
+ALL_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, * FROM ({sql}) r"
+    for name, sql in {
+        "market_report": MARKET_REPORT_SQL,
+        "host_report": HOST_REPORT_SQL,
+        "revenue_report": REVENUE_REPORT_SQL,
+        "same_price_report": SAME_PRICE_REPORT_SQL,
+        "tier_report": TIER_REPORT_SQL,
+    }.items()
+)
 
 CITY_SCORECARD_SQL = f"""
 WITH s AS ({MARKET_SIZE_SQL}), r AS ({REVENUE_SUMMARY_SQL}), h AS ({HOST_SCORECARD_SQL}), g AS ({GUEST_PRICE_MEAN_SQL}),

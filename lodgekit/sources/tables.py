@@ -1,7 +1,7 @@
 """Raw tables as a CSV reader delivers them, stored as Parquet in one folder.
 
-`<base>/<name>.parquet` for listing_snapshots, calendar_days, review_records,
-snapshot_links and landed_files. Every column is kept as delivered; typing
+`<base>/<name>.parquet` for listing_snapshots, calendar_days, calendar_history,
+review_records, snapshot_links and landed_files. Every column is kept as delivered; typing
 happens in the curation jobs so that a bad value never fails a scan.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LISTINGS = "listing_snapshots"
 CALENDAR = "calendar_days"
+CALENDAR_HISTORY = "calendar_history"
 REVIEWS = "review_records"
 LINKS = "snapshot_links"
 LANDED = "landed_files"
@@ -35,6 +36,10 @@ def calendar_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CALENDAR)
 
 
+def calendar_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, CALENDAR_HISTORY)
+
+
 def review_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, REVIEWS)
 

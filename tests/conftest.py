@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["listing_snapshots", "calendar_days", "review_records", "snapshot_links", "landed_files"]
+RAW_TABLES = ["listing_snapshots", "calendar_days", "calendar_history", "review_records", "snapshot_links", "landed_files"]
 
 
 def data_root() -> str:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lodgekit.plans import amenities, calendar, current, curate, geo, listings, markets, pricing, reports, reviews
+from lodgekit.plans import amenities, calendar, calendar_history, current, curate, geo, listing_history, listings, markets, pricing, reports, reviews
 from lodgekit.sources import catalog
 from tests.conftest import assert_same_rows, data_root, duck_for
 
@@ -89,6 +89,14 @@ CASES = {
     "top_hosts_per_city": (current.run_top_hosts_per_city, current.TOP_HOSTS_PER_CITY_SQL),
     "amenity_frequency": (amenities.run_amenity_frequency, amenities.AMENITY_FREQUENCY_SQL),
     "amenity_price_premium": (amenities.run_amenity_price_premium, amenities.AMENITY_PRICE_PREMIUM_SQL),
+    "booked_stretches": (calendar.run_booked_stretches, calendar.BOOKED_STRETCHES_SQL),
+    "seasonal_price_profile": (calendar.run_seasonal_price_profile, calendar.SEASONAL_PRICE_PROFILE_SQL),
+    "booking_pace": (calendar_history.run_booking_pace, calendar_history.BOOKING_PACE_SQL),
+    "calendar_price_changes": (calendar_history.run_calendar_price_changes, calendar_history.CALENDAR_PRICE_CHANGES_SQL),
+    "listing_versions": (listing_history.run_listing_versions, listing_history.LISTING_VERSIONS_SQL),
+    "revenue_estimate_check": (listing_history.run_revenue_estimate_check, listing_history.REVENUE_ESTIMATE_CHECK_SQL),
+    "curation_coverage": (listing_history.run_curation_coverage, listing_history.CURATION_COVERAGE_SQL),
+    "all_reports": (reports.run_all_reports, reports.ALL_REPORTS_SQL),
     "nearby_price_comparison": (geo.run_nearby_price_comparison, geo.NEARBY_PRICE_COMPARISON_SQL),
 }
 
