@@ -191,7 +191,8 @@ def learned_spans(docs: DataFrame, found: DataFrame) -> DataFrame | None:
     if patterns.isEmpty():
         return None
     # Everyday words ("of the") also precede seeds. Texts with seeds tell them apart before all texts are read.
-    seeded = docs.join(found.where(F.size("spans") > 0).select("key").distinct(), "key")
+    # Finding the seeds again costs less than sending all texts over the network to join them.
+    seeded = docs.where(F.size(base_spans("text")) > 0)
     followed = _after_patterns(seeded, patterns).groupBy("context").agg(F.sum("n").alias("total"))
     times = found.select(F.explode("spans").alias("s")).groupBy("s.context").agg(F.count("*").alias("times"))
     patterns = materialize(followed.join(times, "context").where(F.col("times") >= LEAST_SEED_SHARE * F.col("total")).select("context"))
