@@ -26,6 +26,7 @@ RUN = 5
 ROUNDS = 50
 LEAST_ACCURACY, MOST_ACCURACY = 0.55, 0.99
 
+#: The number of different words grows about as the square root of a text's length.
 #: name: (votes good if, votes bad if), over the measures of `text_measures`; a rule abstains if neither holds.
 RULES = {
     "word_length": ("word_chars BETWEEN 3 * n_words AND 9 * n_words", "word_chars < 2 * n_words OR word_chars > 12 * n_words"),
@@ -33,7 +34,7 @@ RULES = {
     "repeated_words": ("n_repeat_words * 20 <= n_words", "n_repeat_words * 5 > n_words"),
     "repeated_lines": ("n_dup_lines * 10 <= n_lines", "n_dup_lines * 3 > n_lines"),
     "letters": ("n_letters * 10 >= word_chars * 9", "n_letters * 4 < word_chars * 3"),
-    "variety": ("n_distinct * 4 >= least(n_words, 400)", "n_distinct * 10 < least(n_words, 400)"),
+    "variety": ("n_distinct * n_distinct >= 4 * n_words", "n_distinct * n_distinct < n_words"),
 }
 
 
@@ -81,7 +82,7 @@ def text_measures(text: str) -> Column:
             long(_repeated(words), "n_repeat_words"),
             long(F.size(lines), "n_lines"),
             long(F.length(F.regexp_replace(body, r"[^\p{L}]+", "")), "n_letters"),
-            long(F.size(F.array_distinct(F.slice(words, 1, 400))), "n_distinct"),
+            long(F.size(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))), "n_distinct"),
         )
 
     return _let(F.regexp_extract_all(body, F.lit(WORD), F.lit(0)), measures)
