@@ -14,10 +14,8 @@ without gathering a group's values in one place. Per group it
 
 Only a bracket, about 8·n/accuracy distinct values per group and quantile,
 meets in one task, so a city holding a third of all rows needs no more
-memory than a small one, and equal values collapse into one pair. When a
-first count shows that no group exceeds `2 * accuracy` values, Spark's own
-exact percentiles run in one aggregate instead (`group_summary` folds other
-per-group aggregates into that same pass).
+memory than a small one, and equal values collapse into one pair. The plan is
+the same for every group size.
 
 Two definitions are offered:
 
@@ -61,15 +59,11 @@ def group_quantiles(
     with no non-NULL value are absent. Returns `keys`, `n` (the non-NULL
     count) and one DOUBLE column per quantile.
 
-    A first, cheap aggregate finds the largest group. When no group holds
-    more than `2 * accuracy` values, each group's values are known to fit in
-    one task and Spark's exact `percentile` / `percentile_disc` run in a
-    single aggregate. Otherwise the bracket plan runs: one aggregate
-    sketches every group; the sketch table (one row per group) is joined
-    back; one aggregate collapses the values of each bracket to (value,
-    count) pairs, with all values below the bracket folded into a single
-    leading pair; a running sum over each bracket's pairs gives exact ranks;
-    one last aggregate picks the values.
+    One aggregate sketches every group; the sketch table (one row per group)
+    is joined back; one aggregate collapses the values of each bracket to
+    (value, count) pairs, with all values below the bracket folded into a
+    single leading pair; a running sum over each bracket's pairs gives exact
+    ranks; one last aggregate picks the values.
     """
     keys = list(keys)
     names = list(quantiles)
@@ -78,10 +72,6 @@ def group_quantiles(
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
-    largest = vals.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= 2 * accuracy:
-        return _bounded_quantiles(vals, keys, names, qs, disc)
-
     # Sketch ranks three sketch errors below and above each wanted rank; the
     # exact value then lies inside [lo, hi].
     margin = 3.0 / accuracy
@@ -165,17 +155,6 @@ def group_quantiles(
     return picked.select(*keys, "n", *out)
 
 
-def _bounded_quantiles(vals: DataFrame, keys: list[str], names: list[str], qs: list[float], disc: list[bool]) -> DataFrame:
-    """One aggregate with Spark's exact percentiles; only for groups proven small."""
-    aggs = []
-    for name, q, d in zip(names, qs, disc):
-        if d:
-            aggs.append(F.expr(f"percentile_disc({q!r}) WITHIN GROUP (ORDER BY _v)").alias(name))
-        else:
-            aggs.append(F.percentile("_v", F.lit(q)).alias(name))
-    return vals.groupBy(*keys).agg(F.count("_v").alias("n"), *aggs).select(*keys, "n", *names)
-
-
 def group_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, str | Column]) -> DataFrame:
     """Exact (interpolated) medians of several columns per group, in one pass.
 
@@ -230,13 +209,10 @@ def group_summary(
 ) -> DataFrame:
     """Per group: the given aggregates and exact medians of several columns.
 
-    When a cheap first aggregate shows that no group holds more than
-    `2 * accuracy` rows, everything is one aggregate (Spark's exact
-    `percentile` next to the other aggregates). Otherwise the aggregates run
-    as one grouped pass and the medians through `group_medians`, joined on
-    the keys; no group is then gathered in one task. With `approximate`, the
-    medians are sketched observed values (rank error n/accuracy) in the
-    same single aggregate, whatever the group sizes.
+    The aggregates run as one grouped pass and the medians through
+    `group_medians`, joined on the keys; no group is gathered in one task.
+    With `approximate`, the medians are sketched observed values (rank error
+    n/accuracy) in the same single aggregate.
     """
     keys = list(keys)
     if approximate:
@@ -245,12 +221,5 @@ def group_summary(
             for name, c in medians.items()
         ]
         return df.groupBy(*keys).agg(*aggregates, *sketches)
-    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= 2 * accuracy:
-        meds = [
-            F.percentile((F.col(c) if isinstance(c, str) else c).cast("double"), F.lit(0.5)).alias(name)
-            for name, c in medians.items()
-        ]
-        return df.groupBy(*keys).agg(*aggregates, *meds)
     agg = df.groupBy(*keys).agg(*aggregates)
     return join_on(agg, group_medians(df, keys, medians), keys, "left")

@@ -1,8 +1,7 @@
 """Ranks within large groups without sending a group to one task.
 
-A window partitioned by city would sort a whole city in one task. That
-plain window runs only when a first count shows every group is small;
-otherwise `percent_rank_within` splits each group into value buckets at
+A window partitioned by city would sort a whole city in one task.
+`percent_rank_within` instead splits each group into value buckets at
 sketched quantiles, counts rows per bucket (a tiny table), and ranks inside
 the buckets in parallel. Equal values are collapsed to (value, count) pairs
 before any sort, so a value repeated a billion times costs one row.
@@ -52,27 +51,12 @@ def rows_below(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 25
     )
 
 
-SMALL_GROUP_ROWS = 200_000
-
-
-def percent_rank_within(
-    df: DataFrame, keys: Sequence[str], value: str, out: str = "percent_rank", small_group_rows: int = SMALL_GROUP_ROWS
-) -> DataFrame:
+def percent_rank_within(df: DataFrame, keys: Sequence[str], value: str, out: str = "percent_rank") -> DataFrame:
     """Adds `out` = (r - 1) / (n - 1), r = 1 + rows of the group with a smaller value; 0.0 when n = 1.
 
-    Rows with a NULL value get a NULL rank. A first aggregate measures the
-    largest group: when every group has at most `small_group_rows` rows, a
-    plain `percent_rank` window (one group per task, bounded by that check)
-    does the work; otherwise the bucketed plan of `rows_below` runs.
+    Rows with a NULL value get a NULL rank.
     """
     keys = list(keys)
-    valued = df.where(F.col(value).isNotNull())
-    largest = valued.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= small_group_rows:
-        w = Window.partitionBy(*keys).orderBy(value)
-        ranked = valued.withColumn(out, F.percent_rank().over(w))
-        return ranked.unionByName(df.where(F.col(value).isNull()).withColumn(out, F.lit(None).cast("double")))
     below = rows_below(df, keys, value)
     pr = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_below") / (F.col("_n") - 1))
-    joined = join_on(df, below.select(*keys, value, pr.alias(out)), [*keys, value], "left")
-    return joined
+    return join_on(df, below.select(*keys, value, pr.alias(out)), [*keys, value], "left")

@@ -131,7 +131,7 @@ def test_neighbour_medians_match_brute_force(spark):
 
 
 @pytest.mark.parametrize("accuracy", [5, 10000])
-def test_group_summary_both_paths_agree(spark, accuracy):
+def test_group_summary_is_exact(spark, accuracy):
     from lodgekit.operators.quantiles import group_summary
 
     rows = [(g, v, None if v is None else v * 2) for g, v in _rows(11)]
@@ -154,11 +154,12 @@ def test_group_summary_both_paths_agree(spark, accuracy):
             assert r["ma"] is None and r["mb"] is None
 
 
-def test_percent_rank_bucketed_path_matches_window_path(spark):
+def test_percent_rank_matches_a_window(spark):
     rows = [(g, i, v) for i, (g, v) in enumerate(_rows(2))]
     df = spark.createDataFrame(rows, "g string, i int, v double")
-    small = {r["i"]: r["percent_rank"] for r in percent_rank_within(df, ["g"], "v").collect()}
-    big = {r["i"]: r["percent_rank"] for r in percent_rank_within(df, ["g"], "v", small_group_rows=1).collect()}
+    window = F.when(F.col("v").isNotNull(), F.expr("percent_rank() OVER (PARTITION BY g, v IS NULL ORDER BY v)"))
+    small = {r["i"]: r["percent_rank"] for r in df.withColumn("percent_rank", window).collect()}
+    big = {r["i"]: r["percent_rank"] for r in percent_rank_within(df, ["g"], "v").collect()}
     assert small.keys() == big.keys()
     for k in small:
         assert (small[k] is None and big[k] is None) or small[k] == pytest.approx(big[k], abs=1e-12)
