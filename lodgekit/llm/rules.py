@@ -2,9 +2,10 @@
 
 Each rule looks at one property of a text and votes good, votes bad, or
 abstains. Nobody knows beforehand how far to trust a rule: expectation
-maximisation estimates each rule's accuracy from how it agrees with the
-others. A text is kept if the votes, weighted by accuracy, make it good with a
-probability of one half or more, so no single rule can reject a text.
+maximisation estimates from how the rules agree how often each one votes good,
+votes bad or abstains, for good texts and for bad ones. A rare bad vote thus
+weighs more than a good vote that nearly every text gets. A text is kept if the
+votes make it good with a probability of one half or more.
 
 Everything here is SQL expressions. The votes of all texts are counted by
 pattern, of which there are 3 to the number of rules at most; the estimation
@@ -13,8 +14,9 @@ works on these counts.
 
 from __future__ import annotations
 
-import math
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,11 @@ from lodgekit.operators.materialize import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[^#*$%&|<>]+"
 RUN = 5
-ROUNDS = 50
-LEAST_ACCURACY, MOST_ACCURACY = 0.55, 0.99
+ROUNDS = 1000
+SETTLED = 1e-7
+#: Rules are better than chance: of the texts with a bad vote, at least this share is bad.
+LEAST_ACCURACY = 0.55
+VOTES = (-1, 0, 1)
 
 #: The number of different words grows about as the square root of a text's length.
 #: name: (votes good if, votes bad if), over the measures of `text_measures`; a rule abstains if neither holds.
@@ -88,37 +93,46 @@ def text_measures(text: str) -> Column:
     return _let(F.regexp_extract_all(body, F.lit(WORD), F.lit(0)), measures)
 
 
-def _log_odds(prior: float, accuracy: dict[str, float]) -> tuple[float, dict[str, float]]:
-    return math.log(prior / (1 - prior)), {rule: math.log(a / (1 - a)) for rule, a in accuracy.items()}
+class Trust(NamedTuple):
+    """How far to trust a rule."""
 
+    accuracy: float  # share of its votes that are right
+    evidence: tuple[float, ...]  # for each of VOTES, log of how much likelier it is for a good text than for a bad one
 
-def estimate_accuracies(votes: DataFrame, rules: list[str], rounds: int = ROUNDS) -> tuple[float, dict[str, float]]:
-    """(share of good texts, accuracy of each rule) by expectation maximisation.
 
-    Starts from 0.9 and 0.8. Rules are taken to be better than chance; one that
-    never votes keeps its accuracy. Only the count of each pattern of votes
-    reaches the driver.
+def estimate_accuracies(votes: DataFrame, rules: list[str], rounds: int = ROUNDS) -> tuple[float, dict[str, Trust]]:
+    """(share of good texts, trust in each rule) by expectation maximisation, which ends when the share settles.
+
+    An abstention is no sign of a bad text: at least half of a rule's abstentions
+    count as good texts. Only the count of each pattern of votes reaches the driver.
     """
     patterns = votes.groupBy(*rules).agg(F.count("*").alias("texts")).collect()
-    texts = sum(p["texts"] for p in patterns)
-    prior, accuracy = 0.9, dict.fromkeys(rules, 0.8)
-    for _ in range(rounds if texts else 0):
-        base, weight = _log_odds(prior, accuracy)
-        good = [1 / (1 + math.exp(-base - sum(weight[r] * p[r] for r in rules))) for p in patterns]
-        prior = min(max(sum(g * p["texts"] for g, p in zip(good, patterns)) / texts, 0.5), 0.999)
-        for rule in rules:
-            cast = sum(p["texts"] for p in patterns if p[rule])
-            right = sum(p["texts"] * (g if p[rule] == 1 else 1 - g) for g, p in zip(good, patterns) if p[rule])
-            if cast:
-                accuracy[rule] = min(max(right / cast, LEAST_ACCURACY), MOST_ACCURACY)
-    return prior, accuracy
-
-
-def _good_chance(prior: float, accuracy: dict[str, float]) -> Column:
+    texts = np.array([p["texts"] for p in patterns], float)
+    given = np.array([[[p[r] == v for v in VOTES] for r in rules] for p in patterns], float).reshape(-1, len(rules), len(VOTES))
+    total = np.einsum("p,prv->rv", texts, given)
+    share, good, bad = 0.9, np.tile([0.05, 0.15, 0.8], (len(rules), 1)), np.tile([0.4, 0.2, 0.4], (len(rules), 1))
+    from_good = total * share
+    for _ in range(rounds if len(patterns) else 0):
+        score = np.log(share / (1 - share)) + np.einsum("prv,rv->p", given, np.log(good / bad))
+        likely = texts / (1 + np.exp(-score))
+        from_good = np.einsum("p,prv->rv", likely, given)
+        from_good[:, 0] = np.minimum(from_good[:, 0], (1 - LEAST_ACCURACY) * total[:, 0])
+        from_good[:, 1] = np.maximum(from_good[:, 1], total[:, 1] / 2)
+        good, bad = from_good + 1, total - from_good + 1  # one more each, so that no vote is impossible
+        good, bad = good / good.sum(axis=1, keepdims=True), bad / bad.sum(axis=1, keepdims=True)
+        before, share = share, min(max((likely.sum() + 1) / (texts.sum() + 2), 0.5), 0.999)
+        if abs(share - before) < SETTLED:
+            break
+    right = from_good[:, 2] + total[:, 0] - from_good[:, 0]
+    accuracy = right / np.maximum(total[:, 0] + total[:, 2], 1)
+    return float(share), {r: Trust(float(a), tuple(e)) for r, a, e in zip(rules, accuracy, np.log(good / bad).tolist())}
+
+
+def _good_chance(share: float, trust: dict[str, Trust]) -> Column:
     """Probability that a text is good, from its votes (1 good, -1 bad, 0 none)."""
-    score, weights = _log_odds(prior, accuracy)
-    for rule, weight in weights.items():
-        score = score + F.col(rule) * weight
+    score = F.lit(float(np.log(share / (1 - share))))
+    for rule, (_, (bad, none, good)) in trust.items():
+        score = score + F.when(F.col(rule) == 1, good).when(F.col(rule) == -1, bad).otherwise(none)
     return 1 / (1 + F.exp(-score))
 
 

@@ -148,6 +148,17 @@ def test_rules_that_agree_earn_trust(spark):
     assert share == pytest.approx(0.8, abs=0.05) and accuracy["a"] > accuracy["c"]
 
 
+def test_votes_alone_reject_junk_and_keep_clean_texts(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(3, 8))) for _ in range(500)]
+    clean = [" ".join(rng.choice(words) for _ in range(rng.randint(20, 80))) for _ in range(380)]
+    # deliberately corrupted texts, made up for the test
+    junk = [" ".join(rng.choice(words) + rng.choice(["&&&", "***", ""]) for _ in range(40)) for _ in range(10)]
+    junk += [" | ".join(rng.choice(words) for _ in range(40)) for _ in range(10)]
+    judged = rules.judge_quality(table(spark, clean + junk)).collect()
+    assert {r["doc_id"] for r in judged if r["quality"] < 0.5} == set(range(len(clean), len(clean + junk)))
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rng = random.Random(6)
     texts = ["x" * rng.randint(0, 99) for _ in range(3000)] + ["copy " * 20] * 1500 + [None]
