@@ -5,12 +5,16 @@ then gets the language under which its own trigrams are most probable. Every
 letter of a text counts, whatever its length. The matrix of log-probabilities
 has a fixed number of buckets per language and at most 1,000 languages, so it
 can be sent to every executor.
+
+The most probable of the known languages need not be the right one: a text may
+be in a language that nobody taught. Its trigrams are then unusual for every
+known language, which each language's own trigrams tell.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,12 @@ class LanguageModel:
     log_prior: np.ndarray  # one value per language
     log_likelihood: np.ndarray  # languages x BUCKETS
 
+    @cached_property
+    def lowest(self) -> np.ndarray:
+        """Per language, the mean log-likelihood per letter that a text in it reaches: halfway from chance to what is usual."""
+        usual = (np.exp(self.log_likelihood) * self.log_likelihood).sum(axis=1, dtype=np.float64)
+        return (usual - np.log(BUCKETS)) / 2
+
 
 @cache
 def _letters() -> np.ndarray:
@@ -94,10 +104,10 @@ def train(labelled: DataFrame, row_id: str = "doc_id", text: str = "text", lang:
     return LanguageModel(names, np.log(prior / max(prior.sum(), 1)), np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def score_texts(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """(index of the most probable language or -1, its posterior probability) for every text."""
+def score_texts(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(index of the most probable language or -1, its posterior probability, are the letters usual for it) for every text."""
     data, offsets = text_bytes(column)
-    best, score = np.full(len(column), -1), np.zeros(len(column))
+    best, score, usual = np.full(len(column), -1), np.zeros(len(column)), np.zeros(len(column), bool)
     for low, high in row_blocks(offsets) if model.languages else ():
         points, starts = code_points(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
         bucket, row = trigram_buckets(points, starts)
@@ -106,23 +116,27 @@ def score_texts(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.
         first = np.flatnonzero(np.diff(row, prepend=-1))
         sums = np.stack([np.add.reduceat(p[bucket], first, dtype=np.float64) for p in model.log_likelihood], axis=1) + model.log_prior
         chances = np.exp(sums - sums.max(axis=1, keepdims=True))
-        best[low + row[first]] = sums.argmax(axis=1)
+        top = sums.argmax(axis=1)
+        per_letter = (sums.max(axis=1) - model.log_prior[top]) / np.diff(first, append=len(row))
+        best[low + row[first]] = top
         score[low + row[first]] = 1 / chances.sum(axis=1)
-    return best, score
+        usual[low + row[first]] = per_letter >= model.lowest[top]
+    return best, score, usual
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: str | Column) -> Column:
-    """struct(lang, score): the text's language and its probability under the model.
+    """struct(lang, score, usual): the text's most probable language and its probability among the known ones.
 
-    A null text, or one without a letter, is `und` with score 0.
+    `usual` is false if the text is unlike that language, as one in an unknown
+    language is. A null text, or one without a letter, is `und` with score 0.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, usual boolean")
     def language(column: pa.Array) -> pa.Array:
-        best, score = score_texts(column, shared.value)
+        best, score, usual = score_texts(column, shared.value)
         names = np.array([*shared.value.languages, UNKNOWN], object)[best]
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang", "score"])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(usual)], ["lang", "score", "usual"])
 
     return language.asNondeterministic()(text)  # else a filter on the result would run it a second time
 
@@ -141,6 +155,6 @@ def run_language(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, lowest: float = 0.5) -> DataFrame:
-    """The rows whose text is in a known language with probability `lowest` or more, columns unchanged."""
+    """The rows whose text is like a known language, and in it with probability `lowest` or more, columns unchanged."""
     found = docs.select(F.struct(*docs.columns).alias("row"), language_of(docs.sparkSession, model, "text").alias("found"))
-    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= lowest)).select("row.*")
+    return found.where(F.col("found.usual") & (F.col("found.score") >= lowest)).select("row.*")

@@ -79,6 +79,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert docs.select(language.language_of(spark, nothing, "text").alias("l")).first()["l"]["lang"] == "und"
 
 
+def test_texts_in_an_untaught_language_are_dropped(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("n_chars >= 100")
+    kept = language.keep_known_languages(docs, language.train(docs.where("lang <> 'fr'")))
+    shares = {r["lang"]: r["kept"] / r["all"] for r in docs.groupBy("lang").agg(F.count("*").alias("all")).join(kept.groupBy("lang").agg(F.count("*").alias("kept")), "lang", "left").na.fill(0).collect()}
+    assert shares.pop("fr") < 0.03 and len(shares) == 3 and min(shares.values()) > 0.97
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(5)
     texts = [" ".join(["w"] * rng.randint(1, 30)) for _ in range(900)] + [None, ""]
