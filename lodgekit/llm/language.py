@@ -3,8 +3,8 @@
 Training counts, per language, how often each hashed trigram occurs; a text
 then gets the language under which its own trigrams are most probable. Every
 letter of a text counts, whatever its length. The matrix of log-probabilities
-has a fixed number of buckets per language and at most 1,000 languages, so it
-can be sent to every executor.
+has a fixed number of buckets per language, 128 KB in all, so it can be sent to
+every executor.
 
 The most probable of the known languages need not be the right one: a text may
 be in a language that nobody taught. Its trigrams are then unusual for every
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from lodgekit.llm.strings import code_points, row_blocks, text_bytes
 
 BUCKETS = 1 << 15
-TRAINING_ROWS = 20_000
-SMALLEST_SHARE = 0.001
+TRAINING_ROWS = 5_000
+FEWEST_ROWS = 2
+HASHES = 1 << 40
 UNKNOWN = "und"
 
 
@@ -85,18 +86,19 @@ def _count_trigrams(batches):
 
 
 def train(labelled: DataFrame, row_id: str = "doc_id", text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from about `rows` labelled rows, chosen by a hash of `row_id`, or from all if there are fewer.
+    """Learn each language from about `rows` of its rows, chosen by a hash of `row_id`, or from all if it has fewer.
 
     Rows without a text or a language teach nothing. A language is learned if it
-    labels at least one row in a thousand; rarer labels are taken for noise.
-    Without any labelled row the model knows no language.
+    labels two rows or more, however many rows other languages have; a label that
+    occurs once is taken for a slip. Without any labelled row the model knows no
+    language.
     """
     known = labelled.select(F.col(row_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    total = known.count()
-    shares = known.groupBy("lang").count().where(F.col("count") >= SMALLEST_SHARE * total).orderBy("lang").collect()
+    shares = known.groupBy("lang").count().where(F.col("count") >= FEWEST_ROWS).orderBy("lang").collect()
     names = [r["lang"] for r in shares]
-    part = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / max(total, 1)))
-    sample = known.where(part & F.col("lang").isin(names)).select("text", "lang")
+    thinned = [F.lit(x) for r in shares if r["count"] > rows for x in (r["lang"], HASHES * rows // r["count"])]
+    part = F.pmod(F.xxhash64("id"), F.lit(HASHES)) < F.coalesce(F.create_map(*thinned)[F.col("lang")], F.lit(HASHES)) if thinned else F.lit(True)
+    sample = known.where(F.col("lang").isin(names) & part).select("text", "lang")
     counts = sample.mapInArrow(_count_trigrams, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     table = np.full((len(names), BUCKETS), 0.5)
     table[counts["lang"].map({n: i for i, n in enumerate(names)}).to_numpy(int), counts["bucket"].to_numpy(int)] += counts["n"].to_numpy()

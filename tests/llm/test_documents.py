@@ -86,6 +86,16 @@ def test_texts_in_an_untaught_language_are_dropped(spark, sf001):
     assert shares.pop("fr") < 0.03 and len(shares) == 3 and min(shares.values()) > 0.97
 
 
+def test_rare_languages_are_learned(spark):
+    rare = ["kuu paistaa yli metsän ja järven", "järven yli paistaa kuu ja metsän"]
+    common = spark.range(30_000).selectExpr("id + 10 AS doc_id", "'the moon shines over the lake and the wood' AS text", "'en' AS lang")
+    docs = common.union(spark.createDataFrame([(i, t, "fi") for i, t in enumerate(rare)], "doc_id long, text string, lang string"))
+    model = language.train(docs)
+    assert model.languages == ["en", "fi"]
+    new = spark.createDataFrame([("metsän yli kuu paistaa",), ("the lake and the moon",)], "text string")
+    assert [r["l"]["lang"] for r in new.select(language.language_of(spark, model, "text").alias("l")).collect()] == ["fi", "en"]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(5)
     texts = [" ".join(["w"] * rng.randint(1, 30)) for _ in range(900)] + [None, ""]
