@@ -2,13 +2,13 @@
 
 The fixed patterns find e-mail and IP addresses, payment cards and phone
 numbers. These are the seeds. The two words before a seed are a lexical
-pattern ("card number", "reach at"), if seeds are a tenth or more of what
-follows them in texts with seeds. Over the whole corpus, every token
+pattern ("card number", "reach at"), if a tenth or more of what follows them in
+texts with seeds looks like an identifier. Over the whole corpus, every token
 that looks like an identifier is linked to the pattern before it, and each
 pattern also counts how often any other word follows. Confidence then flows
-back and forth: a pattern is trusted by the share of what follows it that is
-trusted, an identifier by the best pattern it follows. Patterns that reach a
-high confidence mark the identifiers after them that no fixed pattern knows.
+back and forth until it settles: a pattern is trusted by the share of what
+follows it that is trusted, an identifier by the best pattern it follows.
+Patterns that reach a high confidence mark the identifiers after them that no fixed pattern knows.
 
 Everything here is SQL expressions. Positions count code points from 0, ends
 are exclusive.
@@ -36,10 +36,10 @@ MOST_IN_IP = r"^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\.|$)){4}$"
 TOKEN = r"[^\x20\x09-\x0D=:]*[=:]|[^\x20\x09-\x0D=:]+"
 #: Tokens that may be identifiers: four digits or more, or an "@" inside.
 IDENTIFIER = r"([0-9][^0-9]*+){4}|.@.|^\+[0-9]"
-ROUNDS = 3
+SETTLED = 1e-6
 LEAST_SUPPORT = 3
 LEAST_CONFIDENCE = 0.5
-LEAST_SEED_SHARE = 0.1
+LEAST_IDENTIFIER_SHARE = 0.1
 
 
 def _let(value: Column, body) -> Column:
@@ -147,21 +147,33 @@ def trusted_patterns(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(context, confidence) of the patterns that earn trust.
 
     `edges` holds (context, token, n), with a null token for ordinary words, and
-    `seeds` the tokens known from the start. Each round, a pattern's confidence
-    is the share of what follows it that is trusted, and an identifier's trust
-    the confidence of its best pattern; seeds are always trusted.
+    `seeds` the tokens known from the start. A pattern's confidence is the share
+    of what follows it that is trusted, and an identifier's trust the confidence
+    of its best pattern; seeds are always trusted. Identifiers without a better
+    pattern are worth the pattern's own confidence c, so c = (trusted + own * c) / total
+    is solved for c at once. What is left to repeat is trust that comes
+    from better patterns; it only ever raises a confidence.
     """
-    known = edges.join(seeds.select("token", F.lit(1.0).alias("seed")), "token", "left").withColumn("trust", F.coalesce("seed", F.lit(0.0)))
-    for _ in range(ROUNDS):
-        patterns = known.groupBy("context").agg((F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("confidence"), F.countDistinct("token").alias("support"))
-        scored = known.select("context", "token", "n", "seed").join(patterns, "context")
-        best = scored.where("token IS NOT NULL").groupBy("token").agg(F.max("confidence").alias("best"))
-        known = materialize(
-            scored.join(best, "token", "left").select("context", "token", "n", "seed", F.coalesce("seed", "best", F.lit(0.0)).alias("trust"), "confidence", "support")
-        )
-        result = known.where((F.col("support") >= LEAST_SUPPORT) & (F.col("confidence") >= LEAST_CONFIDENCE)).select("context", "confidence").distinct()
-        known = known.drop("confidence", "support")
-    return result
+    linked = materialize(edges.join(seeds.select("token", F.lit(True).alias("seed")), "token", "left"))
+    unseen = linked.where("token IS NOT NULL AND seed IS NULL").select("context", "token", "n")
+    sums = linked.groupBy("context").agg(
+        F.sum("n").alias("total"),
+        F.sum(F.when(F.col("seed"), F.col("n")).otherwise(0)).alias("seeds"),
+        F.sum(F.when(F.col("token").isNotNull() & F.col("seed").isNull(), F.col("n")).otherwise(0)).alias("unseen"),
+        F.countDistinct("token").alias("support"),
+    )
+    alone = F.when(F.col("seeds") > 0, F.col("seeds") / (F.col("total") - F.col("unseen"))).otherwise(0.0)
+    patterns, change = materialize(sums.withColumn("confidence", alone)), 1.0
+    while change > SETTLED:
+        scored = unseen.join(patterns.select("context", "confidence"), "context")
+        best = scored.groupBy("token").agg(F.max("confidence").alias("best"), F.min("confidence").alias("worst")).where("best > worst")
+        better = scored.join(best, "token").where("best > confidence").groupBy("context").agg(F.sum("n").alias("lent"), F.sum(F.col("n") * F.col("best")).alias("trust"))
+        lent, trust = F.coalesce("lent", F.lit(0)), F.coalesce("trust", F.lit(0.0))
+        raised = F.when(F.col("seeds") + trust > 0, (F.col("seeds") + trust) / (F.col("total") - F.col("unseen") + lent)).otherwise(0.0)
+        patterns = materialize(patterns.withColumnRenamed("confidence", "before").join(better, "context", "left").withColumn("confidence", F.greatest("before", raised)).drop("lent", "trust"))
+        change = patterns.agg(F.max(F.abs(F.col("confidence") - F.col("before")))).first()[0] or 0.0
+        patterns = patterns.drop("before")
+    return patterns.where((F.col("support") >= LEAST_SUPPORT) & (F.col("confidence") >= LEAST_CONFIDENCE)).select("context", "confidence")
 
 
 def _placed(text: Column, places: Column) -> Column:
@@ -193,9 +205,9 @@ def learned_spans(docs: DataFrame, found: DataFrame) -> DataFrame | None:
     # Everyday words ("of the") also precede seeds. Texts with seeds tell them apart before all texts are read.
     # Finding the seeds again costs less than sending all texts over the network to join them.
     seeded = docs.where(F.size(base_spans("text")) > 0)
-    followed = _after_patterns(seeded, patterns).groupBy("context").agg(F.sum("n").alias("total"))
-    times = found.select(F.explode("spans").alias("s")).groupBy("s.context").agg(F.count("*").alias("times"))
-    patterns = materialize(followed.join(times, "context").where(F.col("times") >= LEAST_SEED_SHARE * F.col("total")).select("context"))
+    likely = F.sum(F.when(F.col("token").isNotNull(), F.col("n")).otherwise(0)).alias("likely")
+    followed = _after_patterns(seeded, patterns).groupBy("context").agg(F.sum("n").alias("total"), likely)
+    patterns = materialize(followed.where(F.col("likely") >= LEAST_IDENTIFIER_SHARE * F.col("total")).select("context"))
     if patterns.isEmpty():
         return None
     after = materialize(_after_patterns(docs, patterns).withColumn("token", _clean(F.col("token"))))

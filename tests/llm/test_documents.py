@@ -147,6 +147,31 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert masked == [f"fox {i} said my badge no: <{'EMAIL' if '@' in b else 'OTHER'}> and went home" for i, b in enumerate(badges)] + texts[-2:]
 
 
+def test_few_known_identifiers_reveal_many_unknown_ones(spark):
+    numbers = [f"77{i:04d}" for i in range(60)]  # account and badge numbers made up for the test
+    texts = [f"my account no: {n} is new" for n in numbers[:24]] + [f"my account no: {c}@b.co is new" for c in "abcd"]
+    texts += [" and ".join(f"her badge id: {n}" for n in [*numbers[24 + 12 * k : 36 + 12 * k], f"{k}@c.org"]) for k in range(3)]
+    texts += [f"the sum of {n} is due" for n in numbers[:3]] + ["the sum of all is due"] * 9 + [f"the sum of {c}@d.net is due" for c in "abc"]
+    masked = [r["text"] for r in personal.mask_personal_data(table(spark, texts)).orderBy("doc_id").collect()]
+    assert masked[:24] == ["my account no: <OTHER> is new"] * 24
+    assert masked[28:31] == [" and ".join(["her badge id: <OTHER>"] * 12 + ["her badge id: <EMAIL>"])] * 3
+    assert masked[31:34] == texts[31:34]
+
+
+def test_trust_settles_at_its_fixed_point(spark):
+    rng = random.Random(10)
+    edges = {(f"p{rng.randrange(12)}", rng.choice([None, *[f"t{i}" for i in range(40)]])): rng.randint(1, 9) for _ in range(150)}
+    seeds = {f"t{i}" for i in range(6)}
+    contexts = {c for c, _ in edges}
+    trust = dict.fromkeys(contexts, 0.0)
+    for _ in range(500):
+        best = {t: 1.0 if t in seeds else max(trust[c] for c, u in edges if u == t) if t else 0.0 for t in {t for _, t in edges}}
+        trust = {c: sum(n * best[t] for (d, t), n in edges.items() if d == c) / sum(n for (d, _), n in edges.items() if d == c) for c in contexts}
+    support = collections.Counter(c for c, t in edges if t)
+    got = personal.trusted_patterns(spark.createDataFrame([(c, t, n) for (c, t), n in edges.items()], "context string, token string, n long"), spark.createDataFrame([(t,) for t in seeds], "token string"))
+    assert {r["context"]: r["confidence"] for r in got.collect()} == pytest.approx({c: x for c, x in trust.items() if x >= 0.5 and support[c] >= 3}, abs=1e-4)
+
+
 def test_quality_measures_match_brute_force(spark):
     texts = made_up_texts() + ["a b c d e a b c d e\na b\na b\n\n", "x " * 30, "# $ % one two", "é ß 中"]
     judged = {r["doc_id"]: r for r in rules.judge_quality(table(spark, texts)).collect()}
