@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgekit.llm.strings import code_points, row_blocks, text_bytes
+from lodgekit.session import ship_package
 
 BUCKETS = 1 << 15
 TRAINING_ROWS = 5_000
@@ -53,9 +54,14 @@ def _letters() -> np.ndarray:
     return table
 
 
+def letters_of(points: np.ndarray) -> np.ndarray:
+    """The lower-case letter of every code point, 0 where it is no letter."""
+    return _letters()[points]
+
+
 def trigram_buckets(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(bucket, row) of the trigram around every letter; a row's ends and non-letters count as blanks."""
-    middle = _letters()[points]
+    middle = letters_of(points)
     left, right = np.zeros_like(middle), np.zeros_like(middle)
     left[1:], right[:-1] = middle[:-1], middle[1:]
     filled = offsets[:-1][np.diff(offsets) > 0]
@@ -93,6 +99,7 @@ def train(labelled: DataFrame, row_id: str = "doc_id", text: str = "text", lang:
     occurs once is taken for a slip. Without any labelled row the model knows no
     language.
     """
+    ship_package(labelled.sparkSession)
     known = labelled.select(F.col(row_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     shares = known.groupBy("lang").count().where(F.col("count") >= FEWEST_ROWS).orderBy("lang").collect()
     names = [r["lang"] for r in shares]
@@ -132,6 +139,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str | Column) -
     `usual` is false if the text is unlike that language, as one in an unknown
     language is. A null text, or one without a letter, is `und` with score 0.
     """
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double, usual boolean")
