@@ -42,15 +42,16 @@ def render_perspectives(
     The speaker `system` gives instructions and is no participant. A null speaker
     is rendered as the user `unknown`, a null text as an empty one. Turns without a
     number form the last part; turns with one number are sorted by speaker and
-    text. Exact repeats of a turn count once. Turns without a conversation belong
+    text. Exact repeats of a numbered turn count once. Turns without a conversation belong
     to no dialogue and are left out. Markers inside a text are kept as they
     are: the spans in `trained` (code points, end exclusive) tell what counts.
     """
     rows = turns.where(F.col(conversation).isNotNull()).select(
-        F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.col(speaker).alias("speaker"), F.coalesce(text, F.lit("")).alias("text")
+        F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.col(speaker).alias("speaker"), F.coalesce(text, F.lit("")).alias("text"),
+        F.when(F.col(turn).isNull(), F.monotonically_increasing_id()).alias("row"),  # keeps equal turns without a number apart
     )
     part = F.when(F.col("turn").isNotNull(), F.floor(F.col("turn") / TURNS_PER_PART)).alias("part")
-    parts = rows.groupBy("conversation", part).agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
+    parts = rows.groupBy("conversation", part).agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text", "row"))).alias("turns"))
     speakers = rows.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("me")).distinct()
 
     def written(t: Column) -> Column:

@@ -146,10 +146,11 @@ def mix(docs: DataFrame, row_id: str = "doc_id", text: str = "text", source: str
         .select("id", "source", "size", "rows", "source_size", "texts", "target", F.floor(times).alias("whole"), (times - F.floor(times)).alias("chance"))
     )
     result = ["id", "source", "size", "rows", "source_size", "target"]
-    units = texts.where("size > 0 AND chance > 0").select("source", "id", (F.col("size") * F.col("rows")).alias("size"), "chance", "texts")
+    one = F.struct("id", "size", "rows").alias("id")  # an id may come with several sizes
+    units = texts.where("size > 0 AND chance > 0").select("source", one, (F.col("size") * F.col("rows")).alias("size"), "chance", "texts")
     chosen = pivotal_round(units)
-    keys = [F.col(f"t.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("id", "source")]
-    rounded = texts.alias("t").join(chosen.alias("c"), keys[0] & keys[1] & (F.col("t.size") * F.col("t.rows") == F.col("c.size")), "left")
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"c.id.{c}")) for c in ("id", "size", "rows")]
+    rounded = texts.alias("t").join(chosen.alias("c"), same[0] & same[1] & same[2] & F.col("t.source").eqNullSafe(F.col("c.source")), "left")
     by_chance = F.pmod(F.xxhash64("t.id", F.lit("empty")), F.lit(1 << 20)) / float(1 << 20) < F.col("chance")
     extra = F.when(F.col("t.size") > 0, F.coalesce("chosen", F.lit(False))).otherwise(by_chance).cast("int")
     return rounded.select(*[f"t.{c}" for c in result], (F.col("whole") + extra).cast("int").alias("times"))

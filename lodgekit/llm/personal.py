@@ -36,6 +36,9 @@ MOST_IN_IP = r"^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\.|$)){4}$"
 TOKEN = r"[^\x20\x09-\x0D=:]*[=:]|[^\x20\x09-\x0D=:]+"
 #: Tokens that may be identifiers: four digits or more, or an "@" inside.
 IDENTIFIER = r"([0-9][^0-9]*+){4}|.@.|^\+[0-9]"
+#: Long random strings, such as access keys. They are no personal data by themselves, but seeds.
+SECRET = r"[\x22\x27]?(?<![A-Za-z0-9])(?=(?:[A-Za-z]*+[0-9]){4})[A-Za-z0-9]{24,}+"
+CHUNK = 64
 SETTLED = 1e-6
 LEAST_SUPPORT = 3
 LEAST_CONFIDENCE = 0.5
@@ -64,31 +67,58 @@ def _valid(kind: str, match: Column) -> Column:
         "ip": match.rlike(MOST_IN_IP),
         "card": F.length(digits).between(12, 19) & _luhn(digits),
         "phone": F.length(digits).between(9, 15),
+        "secret": F.lit(True),
     }[kind]
 
 
+def _from_lengths(lengths: Column, body) -> Column:
+    """body(before), where before(i) is the sum of the first i lengths.
+
+    Sums of whole chunks are computed once and the rest of a chunk is added up
+    for each i, so thousands of spans in one text take time in proportion.
+    """
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0), lambda a, b: a + b)
+
+    def chunk(values: Column, number: Column) -> Column:
+        return F.slice(values, number * CHUNK + 1, F.lit(CHUNK))
+
+    def with_sums(values: Column, sums: Column) -> Column:
+        whole = F.transform(sums, lambda _, i: total(F.slice(sums, F.lit(1), i)))
+        return _let(whole, lambda w: body(lambda i: w[F.floor(i / CHUNK).cast("int")] + total(F.slice(values, F.floor(i / CHUNK).cast("int") * CHUNK + 1, i % CHUNK))))
+
+    def chunks(values: Column) -> Column:
+        sums = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / CHUNK).cast("int")), lambda number: total(chunk(values, number)))
+        return _let(sums, lambda s: with_sums(values, s))
+
+    return _let(lengths, chunks)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """array(struct(start, end, value, before)) of all matches; `before` is the text since the last one."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
     def placed(values: Column) -> Column:
-        pieces = F.zip_with(F.split(text, pattern, -1), values, lambda before, value: F.struct(before.alias("before"), value.alias("value")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("spans"))
+        pieces = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values, lambda before, value: F.struct(before.alias("before"), value.alias("value")))
+
+        def spans(pieces: Column) -> Column:
+            def one(before: Column, piece: Column) -> Column:
+                start = before + F.length(piece["before"])
+                return F.struct(start.alias("start"), (start + F.length(piece["value"])).alias("end"), piece["value"].alias("value"), piece["before"].alias("before"))
 
-        def add(state: Column, piece: Column) -> Column:
-            begin = state["at"] + F.length(piece["before"])
-            end = begin + F.length(piece["value"])
-            span = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"), piece["before"].alias("before"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+            lengths = F.transform(pieces, lambda p: F.length(p["before"]) + F.length(p["value"]))
+            return _from_lengths(lengths, lambda before: F.transform(pieces, lambda p, i: one(before(i), p)))
 
-        return F.aggregate(F.slice(pieces, 1, F.size(values)), start, add, lambda state: state["spans"])
+        return _let(pieces, spans)
 
     return _let(found, lambda values: F.when(F.size(values) > 0, placed(values)))
 
 
 def _last_two(before: Column) -> Column:
     """The last two tokens before a match, lower-cased: its lexical pattern."""
-    tokens = F.regexp_extract_all(F.right(before, F.lit(80)), F.lit(TOKEN), F.lit(0))
+    near = _tokens(F.right(before, F.lit(80)))  # the first of them may be cut off
+    tokens = F.when((F.size(near) > 2) | (F.length(before) <= 80), near).otherwise(_tokens(before))
     return F.lower(F.array_join(F.slice(tokens, -2, 2), " "))
 
 
@@ -111,6 +141,11 @@ def base_spans(text: str) -> Column:
     return F.array_sort(F.concat(*[_spans_of(F.col(text), n, kind, pattern) for n, (kind, pattern) in enumerate(PATTERNS.items())]))
 
 
+def secret_spans(text: str) -> Column:
+    """The same of long random strings."""
+    return _spans_of(F.col(text), len(PATTERNS), "secret", SECRET)
+
+
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
 
@@ -177,18 +212,16 @@ def trusted_patterns(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _placed(text: Column, places: Column) -> Column:
-    """array(struct(start, kind_no, end, kind)) of the tokens at `places`, by counting the lengths before them."""
-
-    def length(parts: Column, count: Column) -> Column:
-        return F.aggregate(F.slice(parts, F.lit(1), count), F.lit(0), lambda total, part: total + F.length(part))
+    """array(struct(start, kind_no, end, kind)) of the tokens at `places`, by the lengths before them."""
 
     def spans(both: Column) -> Column:
-        def one(place: Column) -> Column:
-            start = length(both["gaps"], place + 1) + length(both["tokens"], place)
+        def one(before: Column, place: Column) -> Column:
+            start = before + F.length(both["gaps"][place])
             end = start + F.length(both["tokens"][place])
             return F.struct(start.alias("start"), F.lit(len(PATTERNS)).alias("kind_no"), end.alias("end"), F.lit(LEARNED).alias("kind"))
 
-        return F.transform(places, one)
+        lengths = F.zip_with(F.slice(both["gaps"], F.lit(1), F.size(both["tokens"])), both["tokens"], lambda gap, token: F.length(gap) + F.length(token))
+        return _from_lengths(lengths, lambda before: F.transform(places, lambda place: one(before(place), place)))
 
     return _let(F.struct(F.split(text, TOKEN, -1).alias("gaps"), _tokens(text).alias("tokens")), spans)
 
@@ -196,15 +229,15 @@ def _placed(text: Column, places: Column) -> Column:
 def learned_spans(docs: DataFrame, found: DataFrame) -> DataFrame | None:
     """(key, learned): identifiers that only their context gives away, or None if no pattern earns trust.
 
-    `docs` holds (key, text) and `found` (key, spans) from the fixed patterns.
+    `docs` holds (key, text) and `found` (key, spans, secrets), all seeds.
     """
-    seeds = materialize(found.select(F.explode("spans").alias("s")).select("s.context", _clean(F.substring_index("s.value", " ", 1)).alias("token")).distinct())
+    seeds = materialize(found.select(F.explode(F.concat("spans", "secrets")).alias("s")).select("s.context", _clean(F.substring_index("s.value", " ", 1)).alias("token")).distinct())
     patterns = materialize(seeds.where("context <> ''").groupBy("context").agg(F.count("*").alias("support")).where(F.col("support") >= LEAST_SUPPORT).select("context"))
     if patterns.isEmpty():
         return None
     # Everyday words ("of the") also precede seeds. Texts with seeds tell them apart before all texts are read.
     # Finding the seeds again costs less than sending all texts over the network to join them.
-    seeded = docs.where(F.size(base_spans("text")) > 0)
+    seeded = docs.where((F.size(base_spans("text")) > 0) | F.col("text").rlike(SECRET))
     likely = F.sum(F.when(F.col("token").isNotNull(), F.col("n")).otherwise(0)).alias("likely")
     followed = _after_patterns(seeded, patterns).groupBy("context").agg(F.sum("n").alias("total"), likely)
     patterns = materialize(followed.where(F.col("likely") >= LEAST_IDENTIFIER_SHARE * F.col("total")).select("context"))
@@ -231,7 +264,7 @@ def find_personal_data(docs: DataFrame, row_id: str = "doc_id", text: str = "tex
     hash of id and text.
     """
     texts = docs.select(F.col(row_id).alias("id"), _key(row_id, text).alias("key"), F.col(text).alias("text"))
-    found = materialize(texts.select("id", "key", base_spans("text").alias("spans")))
+    found = materialize(texts.select("id", "key", base_spans("text").alias("spans"), secret_spans("text").alias("secrets")))
     learned = learned_spans(texts.select("key", "text"), found)
     base = F.transform(F.coalesce("spans", F.array()), lambda s: F.struct(s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end"), s["kind"].alias("kind")))
     rows = found.select("id", "key", base.alias("base"))

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lodgekit.llm.strings import BASE, SpanHasher, code_points, mix, row_blocks, text_bytes
+from lodgekit.session import ship_package
 
 MODEL = "piece_bpe_32k.model"
 SPACE = 0x2581  # stands for a blank inside pieces
 NEVER = np.int64(1) << 40
 LONG_WORD = 256
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 SLOTS, SLOT_WIDTH = 1 << 19, 12
 
 
@@ -261,24 +262,36 @@ def load_pieces(model: bytes) -> Pieces:
 
 def _shared_model(spark: SparkSession, path: str | None):
     """The model file's bytes for every executor; the driver reads the file."""
+    ship_package(spark)
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _encoded(column: pa.Array, pieces: Pieces):
+    """(bytes, row offsets, ids, row offsets of the ids) of each block of texts, about BLOCK bytes each."""
+    data, offsets = text_bytes(column)
+    for low, high in row_blocks(offsets, BLOCK):
+        texts, rows = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
+        yield texts, rows, *pieces.encode(texts, rows)
+
+
+def _id_lists(column: pa.Array, parts: list[np.ndarray], sizes: list[np.ndarray]) -> pa.ListArray:
+    ends = np.concatenate([[0], *sizes]).cumsum()
+    missing = column.is_null() if column.null_count else None
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])), mask=missing)
+
+
 def ids_of(spark: SparkSession, text: str | Column, model_path: str | None = None) -> Column:
     """array<int>: the ids of a text, as the model's own encoder gives them. Null gives null, an empty text no ids."""
     model = _shared_model(spark, model_path)
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        pieces, (data, offsets) = load_pieces(model.value), text_bytes(column)
-        parts, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for low, high in row_blocks(offsets, BLOCK):
-            ids, rows = pieces.encode(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
+        parts, sizes = [], []
+        for _, _, ids, ends in _encoded(column, load_pieces(model.value)):
             parts.append(ids.astype(np.int32))
-            ends.append(rows[1:] + ends[-1][-1])
-        missing = column.is_null() if column.null_count else None
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(parts)), mask=missing)
+            sizes.append(np.diff(ends))
+        return _id_lists(column, parts, sizes)
 
     return encode(text)
 
@@ -306,11 +319,25 @@ def text_of(spark: SparkSession, ids: str | Column, model_path: str | None = Non
 def encode_documents(docs: DataFrame, row_id: str = "doc_id", text: str = "text", model_path: str | None = None) -> DataFrame:
     """(row_id, ids, n_ids, exact) for every row; `exact` tells whether decoding gives the text back.
 
-    It does for every text without the character U+2581, which pieces use for a blank.
+    It does for every text without the character U+2581, which pieces use for a
+    blank. Null gives null ids and counts as exact. Each block of texts is encoded
+    and decoded at once, so a worker holds one block besides the ids.
     """
-    spark = docs.sparkSession
-    encoded = docs.select(row_id, F.col(text).alias("text"), ids_of(spark, text, model_path).alias("ids"))
-    return encoded.select(row_id, "ids", F.size("ids").alias("n_ids"), text_of(spark, "ids", model_path).eqNullSafe(F.col("text")).alias("exact"))
+    model = _shared_model(docs.sparkSession, model_path)
+
+    @F.arrow_udf("ids array<int>, exact boolean")
+    def encode(column: pa.Array) -> pa.Array:
+        pieces, parts, sizes, exact = load_pieces(model.value), [], [], []
+        for texts, rows, ids, ends in _encoded(column, pieces):
+            parts.append(ids.astype(np.int32))
+            sizes.append(np.diff(ends))
+            decoded, starts = pieces.decode(ids, ends)
+            before, after = memoryview(texts), memoryview(decoded)
+            exact += [before[a:b] == after[c:d] for a, b, c, d in zip(rows[:-1], rows[1:], starts[:-1], starts[1:])]
+        return pa.StructArray.from_arrays([_id_lists(column, parts, sizes), pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    encoded = docs.select(row_id, encode.asNondeterministic()(text).alias("found"))  # else every use of a field would run it again
+    return encoded.select(row_id, "found.ids", F.size("found.ids").alias("n_ids"), "found.exact")
 
 
 def run_encode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,17 +38,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """base**0, base**1, ..., doubling the part that is known in every step."""
+    out = np.ones(count, np.uint64)
+    known, step = 1, np.array([base])  # an array wraps around without a warning
+    while known < count:
+        more = min(known, count - known)
+        np.multiply(out[:more], step, out=out[known : known + more])
+        known, step = known + more, step * step
+    return out
+
+
 class SpanHasher:
     """64-bit hashes of any spans of one array, from running sums (equal spans have equal hashes)."""
 
     def __init__(self, values: np.ndarray):
         n = len(values)
-        self._inverse = np.ones(n + 1, np.uint64)
-        np.cumprod(np.full(n, INVERSE), out=self._inverse[1:])
-        powers = np.ones(n, np.uint64)
-        np.cumprod(np.full(max(n - 1, 0), BASE), out=powers[1:])
+        terms = values.astype(np.uint64)
+        terms += np.uint64(1)
+        terms *= _powers(BASE, n)
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers, out=self._sums[1:])
+        np.cumsum(terms, out=self._sums[1:])
+        del terms
+        self._inverse = _powers(INVERSE, n + 1)
 
     def sums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Values that two neighbouring spans combine to: sum(a + b) = sum(a) + BASE**len(a) * sum(b)."""
@@ -76,6 +88,6 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same texts as Unicode code points, with row offsets counted in code points."""
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    before = np.zeros(len(data) + 1, np.int64)
+    before = np.zeros(len(data) + 1, np.int32 if len(data) < 1 << 31 else np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=before[1:])
-    return points, before[offsets]
+    return points, before[offsets].astype(np.int64)
