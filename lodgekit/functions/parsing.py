@@ -17,9 +17,9 @@ from lodgekit.functions.constants import RESPONSE_HOURS, USD_PER_LOCAL
 STRICT_PRICE_PATTERN = "^[$][0-9]{1,3}(,[0-9]{3}){0,2}([.][0-9]{1,2})?(?![^0]|0)"
 
 
-# Number texts that a cast would accept although they are program literals
-# (`100d`, `1.5f`, `0x1p3`), and the only form of a date.
-LITERAL_PATTERN = "[0-9.][dDfF][ ]*$|[xX]"
+# The only forms of a number and of a date. A cast alone would also read `100d`,
+# `0x1p3` or `Infinity`.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}(?![^0]|0)"
 
 
@@ -57,7 +57,7 @@ def parse_percent(c: Column | str) -> Column:
 def to_double(c: Column | str) -> Column:
     """Lenient numeric reading: non-numeric text becomes NULL."""
     c = _col(c)
-    return F.when(~c.cast("string").rlike(LITERAL_PATTERN), c.try_cast("double"))
+    return F.when(c.cast("string").rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def to_long(c: Column | str) -> Column:
@@ -87,14 +87,15 @@ def parse_price_sql(col: str) -> str:
 
 def parse_percent_sql(col: str) -> str:
     """`parse_percent` as Spark SQL text over column `col`."""
-    return f"CASE WHEN NOT `{col}` RLIKE '[0-9.][dDfF][ %]*$|[xX]' THEN try_cast(replace(`{col}`, '%', '') AS DOUBLE) END"
+    number = f"replace(`{col}`, '%', '')"
+    return f"CASE WHEN {number} RLIKE {_sql_literal(NUMBER_PATTERN)} THEN try_cast({number} AS DOUBLE) END"
 
 
 def lenient_sql(col: str, sql_type: str) -> str:
     """A lenient cast of column `col` as Spark SQL text."""
     cast = f"try_cast(`{col}` AS {sql_type})"
     if sql_type.upper() == "DOUBLE":
-        return f"CASE WHEN NOT CAST(`{col}` AS STRING) RLIKE '{LITERAL_PATTERN}' THEN {cast} END"
+        return f"CASE WHEN CAST(`{col}` AS STRING) RLIKE {_sql_literal(NUMBER_PATTERN)} THEN {cast} END"
     if sql_type.upper() == "DATE":
         return f"CASE WHEN CAST(`{col}` AS STRING) RLIKE '{DATE_PATTERN}' THEN {cast} END"
     return cast

@@ -1,21 +1,10 @@
 """Exact and approximate quantiles per group.
 
 `group_quantiles` computes exact order statistics for any number of groups
-without gathering a group's values in one place. Per group it
-
-1. counts the values and sketches them (`percentile_approx`, rank error at
-   most n / accuracy), giving a value bracket a few sketch errors wide around
-   each wanted rank (a group of at most `2 * accuracy` values is its own
-   bracket);
-2. counts the values below each bracket and collapses the values inside it
-   to (value, count) pairs with a map-side-combined aggregate;
-3. runs a cumulative count over the pairs of each bracket to find the values
-   at the exact ranks.
-
-Only a bracket, about 8·n/accuracy distinct values per group and quantile,
-meets in one task, so a city holding a third of all rows needs no more
-memory than a small one, and equal values collapse into one pair. The plan is
-the same for every group size.
+without gathering a group's values in one place. All values become one table of
+(group, value, count), and every value names its slot (see `ranking`). The rows
+per slot, a small table, tell which slots hold the wanted ranks; only the values
+in those are put in order. The plan is the same for every group size.
 
 Two definitions are offered:
 
@@ -29,12 +18,15 @@ Two definitions are offered:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgekit.functions.constants import SKETCH_ACCURACY
 from lodgekit.operators.joins import join_on
+from lodgekit.operators.ranking import SLOTS_PER_FACTOR, located, value_counts
 
 
 def _ranks(q: Column, is_disc: Column, n: Column) -> tuple[Column, Column]:
@@ -51,107 +43,36 @@ def group_quantiles(
     keys: Sequence[str],
     value: str | Column,
     quantiles: Mapping[str, tuple[float, str]],
-    accuracy: int = SKETCH_ACCURACY,
+    accuracy: int = SLOTS_PER_FACTOR,
 ) -> DataFrame:
     """Exact quantiles of `value` (NULLs ignored) per `keys` group.
 
     `quantiles` maps an output column name to (q, "cont" | "disc"). Groups
     with no non-NULL value are absent. Returns `keys`, `n` (the non-NULL
-    count) and one DOUBLE column per quantile.
-
-    One aggregate sketches every group; the sketch table (one row per group)
-    is joined back; one aggregate collapses the values of each bracket to
-    (value, count) pairs, with all values below the bracket folded into a
-    single leading pair; a running sum over each bracket's pairs gives exact
-    ranks; one last aggregate picks the values.
+    count) and one DOUBLE column per quantile. `accuracy` sets how fine the
+    slots are, not the result.
     """
-    keys = list(keys)
-    names = list(quantiles)
-    qs = [float(quantiles[n][0]) for n in names]
-    disc = [quantiles[n][1] == "disc" for n in names]
-    v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    # Sketch ranks three sketch errors below and above each wanted rank; the
-    # exact value then lies inside [lo, hi].
-    margin = 3.0 / accuracy
-    probes: list[float] = []
-    for q in qs:
-        probes += [max(0.0, q - margin), min(1.0, q + margin)]
-    small = F.col("n") <= 2 * accuracy
-    stats = vals.groupBy(*keys).agg(
-        F.count("_v").alias("n"),
-        F.percentile_approx("_v", probes, accuracy).alias("_p"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-    )
-    brackets = stats.select(
-        *keys,
-        "n",
-        F.array(
-            *[F.when(small | F.lit(probes[2 * i] <= 0.0), F.col("_min")).otherwise(F.col("_p")[2 * i]) for i in range(len(qs))]
-        ).alias("_lo"),
-        F.array(
-            *[F.when(small | F.lit(probes[2 * i + 1] >= 1.0), F.col("_max")).otherwise(F.col("_p")[2 * i + 1]) for i in range(len(qs))]
-        ).alias("_hi"),
-    )
-
-    # Each value goes to every bracket it falls in, or to the bracket's
-    # "below" pair (value NULL) when it lies under it. Without keys the one
-    # group's bracket is a handful of numbers and enters the plan as literals.
-    if keys:
-        tagged = join_on(vals, brackets, keys, "inner")
-    else:
-        row = brackets.first()
-        if row is None:
-            return brackets.select("n", *[F.lit(None).cast("double").alias(n) for n in names]).limit(0)
-
-        def literal(values):
-            return F.expr("CAST(array(" + ", ".join(f"{float(x)!r}D" for x in values) + ") AS ARRAY<DOUBLE>)")
-
-        tagged = vals.withColumns({"n": F.lit(row["n"]), "_lo": literal(row["_lo"]), "_hi": literal(row["_hi"])})
-    idx = F.array(*[F.lit(i) for i in range(len(qs))])
-    slots = F.filter(
-        F.transform(
-            idx,
-            lambda i: F.struct(
-                i.alias("i"),
-                F.when(F.col("_v") < F.col("_lo")[i], F.lit(None).cast("double")).otherwise(F.col("_v")).alias("v"),
-                (F.col("_v") <= F.col("_hi")[i]).alias("keep"),
-            ),
-        ),
-        lambda x: x["keep"],
-    )
-    pairs = (
-        tagged.select(*keys, "n", F.explode(slots).alias("_s"))
-        .groupBy(*keys, "n", F.col("_s.i").alias("_i"), F.col("_s.v").alias("_v"))
-        .agg(F.count("*").alias("_c"))
-    )
-
-    # Running counts inside each bracket (the "below" pair sorts first).
-    w = Window.partitionBy(*keys, "_i").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    q_of = F.array(*[F.lit(q) for q in qs])[F.col("_i")]
-    disc_of = F.array(*[F.lit(d) for d in disc])[F.col("_i")]
-    located = pairs.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
-    low_rank, high_rank = _ranks(q_of, disc_of, F.col("n"))
-    hit_low = F.col("_v").isNotNull() & (F.col("_start") < low_rank) & (low_rank <= F.col("_end"))
-    hit_high = F.col("_v").isNotNull() & (F.col("_start") < high_rank) & (high_rank <= F.col("_end"))
-    picks = []
-    for i in range(len(qs)):
-        picks.append(F.max(F.when((F.col("_i") == i) & hit_low, F.col("_v"))).alias(f"_a{i}"))
-        picks.append(F.max(F.when((F.col("_i") == i) & hit_high, F.col("_v"))).alias(f"_b{i}"))
-    picked = located.groupBy(*keys, "n").agg(*picks)
+    keys, names = list(keys), list(quantiles)
+    column = F.col(value) if isinstance(value, str) else value
+    pairs, slots = value_counts(df.select(*keys, column.alias("_value")), keys, "_value", accuracy)
+    ranks = {name: _ranks(F.lit(float(q)), F.lit(kind == "disc"), F.col("_n")) for name, (q, kind) in quantiles.items()}
+
+    def holds(rank: Column, before: str, rows: str) -> Column:
+        return (F.col(before) < rank) & (rank <= F.col(before) + F.col(rows))
+
+    needed = reduce(or_, [holds(rank, "_offset", "_rows") for both in ranks.values() for rank in both])
+    ordered = located(pairs, slots.where(needed), keys)
+    ends = [F.max(F.when(holds(rank, "_below", "_c"), F.col("_v"))).alias(f"_{side}_{i}") for i, name in enumerate(names) for side, rank in zip("ab", ranks[name])]
+    picked = ordered.groupBy(*keys).agg(F.max("_n").alias("n"), *ends)
+    if not keys:
+        picked = picked.where("n IS NOT NULL")
     out = []
     for i, name in enumerate(names):
-        a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
-        if disc[i]:
-            out.append(a.alias(name))
-        else:
-            pos = F.lit(qs[i]) * (F.col("n") - 1)
-            frac = pos - F.floor(pos)
-            out.append(F.when(a == b, a).otherwise(a + (b - a) * frac).alias(name))
+        q, kind = quantiles[name]
+        low, high = F.col(f"_a_{i}"), F.col(f"_b_{i}")
+        place = F.lit(float(q)) * (F.col("n") - 1)
+        between = F.when(low == high, low).otherwise(low + (high - low) * (place - F.floor(place)))
+        out.append((low if kind == "disc" else between).alias(name))
     return picked.select(*keys, "n", *out)
 
 

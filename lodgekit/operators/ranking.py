@@ -1,54 +1,63 @@
 """Ranks within large groups without sending a group to one task.
 
-A window partitioned by city would sort a whole city in one task.
-`percent_rank_within` instead splits each group into value buckets at
-sketched quantiles, counts rows per bucket (a tiny table), and ranks inside
-the buckets in parallel. Equal values are collapsed to (value, count) pairs
-before any sort, so a value repeated a billion times costs one row.
+A window partitioned by city would sort a whole city in one task. Here equal
+values are first collapsed to (value, count) pairs, which hold a value repeated
+a billion times in one row. The value itself then names its slot, so that no
+split points have to be found and joined: slots of a group follow one another
+like its values, and a slot is `1 / accuracy` of the value wide. Rows are counted
+per slot, in a small table, and pairs are ranked slot by slot in parallel.
+
+Amounts with two decimals have at most `100 * value / accuracy` different values
+in a slot, whatever the number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgekit.operators.joins import join_on
 
+SLOTS_PER_FACTOR = 4096
+
+
+def _slot(value: Column, accuracy: int) -> Column:
+    """Rises with the value; NaN counts as greatest."""
+    size = F.log1p(F.abs(value)) * accuracy
+    return F.when(F.isnan(value), F.lit((1 << 63) - 1)).otherwise(F.floor(F.when(value < 0, -size).otherwise(size)))
+
+
+def _over(keys: Sequence[str], order: str = "") -> str:
+    part = "PARTITION BY " + ", ".join(f"`{k}`" for k in keys) if keys else ""
+    return f"OVER ({part} {order})"
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = SLOTS_PER_FACTOR) -> tuple[DataFrame, DataFrame]:
+    """(pairs, slots) of the non-NULL values of each group.
+
+    `pairs` holds keys, `_v`, `_c` (rows with this value) and `_slot`; `slots`
+    holds keys, `_slot`, `_rows`, `_offset` (rows of the group in lower slots)
+    and `_n` (rows of the group).
+    """
+    named = df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v IS NOT NULL")
+    pairs = named.groupBy(*keys, "_v").agg(F.count("*").alias("_c")).withColumn("_slot", _slot(F.col("_v"), accuracy))
+    slots = pairs.groupBy(*keys, "_slot").agg(F.sum("_c").alias("_rows"))
+    return pairs, slots.selectExpr("*", f"sum(_rows) {_over(keys, 'ORDER BY _slot')} - _rows AS _offset", f"sum(_rows) {_over(keys)} AS _n")
+
+
+def located(pairs: DataFrame, slots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs in `slots` with `_below`, the rows of the group with a smaller value, and `_n`."""
+    joined = join_on(pairs, slots, [*keys, "_slot"], "inner")
+    return joined.withColumn("_below", F.expr(f"_offset + sum(_c) {_over([*keys, '_slot'], 'ORDER BY _v')} - _c"))
+
 
-def rows_below(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 256) -> DataFrame:
+def rows_below(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per (keys, value): `_below` rows of the group with a smaller value, `_c` rows with this
-    value, and the group size `_n`. With no keys the whole frame is one group; its split
-    points (at most `buckets` values) and size then enter the plan as literals."""
+    value, and the group size `_n`. With no keys the whole frame is one group."""
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).alias("_v"))
-    qs = [i / buckets for i in range(1, buckets)]
-    counted = vals.where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
-    if keys:
-        splits = vals.where(F.col("_v").isNotNull()).groupBy(*keys).agg(
-            F.percentile_approx("_v", qs, 10000).alias("_splits"), F.count("*").alias("_n")
-        )
-        tagged = join_on(counted, splits, keys, "inner")
-    else:
-        row = vals.where(F.col("_v").isNotNull()).agg(
-            F.percentile_approx("_v", qs, 10000).alias("_splits"), F.count("*").alias("_n")
-        ).first()
-        literal = "array(" + ", ".join(f"{float(x)!r}D" for x in (row["_splits"] or [])) + ")"
-        tagged = counted.withColumns({"_splits": F.expr(f"CAST({literal} AS ARRAY<DOUBLE>)"), "_n": F.lit(row["_n"])})
-    tagged = tagged.withColumn("_bucket", F.size(F.filter(F.col("_splits"), lambda s: s < F.col("_v"))))
-    per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_bc"))
-    w_bucket = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_bc").over(w_bucket), F.lit(0)))
-    w_value = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = join_on(tagged, offsets.select(*keys, "_bucket", "_offset"), [*keys, "_bucket"], "inner")
-    return ranked.select(
-        *keys,
-        F.col("_v").alias(value),
-        (F.col("_offset") + F.coalesce(F.sum("_c").over(w_value), F.lit(0))).alias("_below"),
-        "_c",
-        "_n",
-    )
+    return located(*value_counts(df, keys, value), keys).select(*keys, F.col("_v").alias(value), "_below", "_c", "_n")
 
 
 def percent_rank_within(df: DataFrame, keys: Sequence[str], value: str, out: str = "percent_rank") -> DataFrame:

@@ -9,8 +9,11 @@ in and out, measured during the write with `observe` (no extra pass).
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import os
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +22,10 @@ from lodgekit.functions import parsing as P
 from lodgekit.functions.naming import calendar_city, city_from_file_name_sql, listing_city
 from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.materialize import materialize
-from lodgekit.session import output_path
+from lodgekit.session import output_path, shared_dir
 from lodgekit.sources import tables
 from lodgekit.sources.sinks import write_parquet
+from lodgekit.sources.stored import PART, StoredTable
 
 log = logging.getLogger("lodgekit.curate")
 
@@ -83,6 +87,8 @@ CURATED_SCHEMA = (
     "number_of_reviews_ltm bigint, number_of_reviews_l30d bigint, number_of_reviews_ly bigint, amenities string, "
     "amenities_count int, city string"
 )
+# What is kept of each listing: its curated columns and what settles ties.
+CANDIDATE_SCHEMA = f"{CURATED_SCHEMA}, local_price double, file_name string"
 CALENDAR_SCHEMA = "listing_id bigint, date date, available string, city string"
 
 
@@ -114,7 +120,8 @@ def complete_rows(df: DataFrame, required: list[str] | None = None) -> DataFrame
     return df.where(is_complete(df, required))
 
 
-CANDIDATE_ORDER = ["last_scraped", "file_name", *[c for c in CURATED_COLUMNS if c not in ("id", "last_scraped")]]
+# Prices are compared as stated, since cities without a known rate have no USD price.
+CANDIDATE_ORDER = ["last_scraped", "file_name", *["local_price" if c == "price" else c for c in CURATED_COLUMNS if c not in ("id", "last_scraped")]]
 
 
 def curation_candidates(
@@ -126,8 +133,7 @@ def curation_candidates(
 ) -> DataFrame:
     """Complete, typed rows with USD price and amenity count, keeping `file_name` for the choice.
 
-    The USD price is a per-row projection, so it is computed before the
-    choice of the latest row and serves as the price tie-break directly.
+    The stated price stays beside the USD price, to settle ties.
     `default_rate` prices cities without a known rate (they stay NULL by
     default); `json_amenities` counts amenities as JSON array elements
     (`[]` is 0) instead of comma-separated pieces (`[]` is 1).
@@ -139,6 +145,7 @@ def curation_candidates(
     )
     return complete_rows(typed_listings(raw, strict)).selectExpr(
         *[f"`{c}`" for c in TYPED_NAMES if c != "price"],
+        "`price` AS `local_price`",
         f"`price` * {P.usd_rate_sql('`city`', rates, default_rate)} AS `price`",
         "`city`",
         "`file_name`",
@@ -282,9 +289,69 @@ def extract_csv(
 # Jobs over a folder of raw tables -------------------------------------------------
 
 
+LISTING_PARTS = 16
+
+
+def listing_part(row_id: Column | str = "id") -> Column:
+    """The part of a stored listing table that an id belongs to.
+
+    The hash is the one by which Spark shuffles, so a shuffle by id also sorts ids by part.
+    """
+    return F.pmod(F.hash(row_id), F.lit(LISTING_PARTS)).cast("int")
+
+
+def stored_candidates(spark: SparkSession, location: str) -> StoredTable:
+    """The table of each listing's best candidate row, kept at `location`."""
+    return StoredTable(spark, location, CANDIDATE_SCHEMA)
+
+
+def fold_listings(
+    table: StoredTable, raw: DataFrame, number: int, anew: bool = False, files: Iterable[tuple] = (), rates: dict[str, float] | None = None
+) -> None:
+    """Fold raw snapshot rows into the stored listings as run `number`; parts without new candidates stay as they are.
+
+    The best row per id is a maximum, so the table is the same whatever the order
+    in which rows arrive, and doing a run again changes nothing.
+    """
+    candidates = curation_candidates(raw, rates)
+    columns = candidates.columns
+    if anew:
+        touched = range(LISTING_PARTS)
+    else:
+        candidates = materialize(candidates)
+        touched = [r[0] for r in candidates.select(listing_part()).distinct().collect()]
+        candidates = candidates.unionByName(table.read(touched, number).select(*columns))
+    table.commit(latest_candidates(candidates).withColumn(PART, listing_part()), touched, number, anew, files)
+
+
+def refresh_listings(spark: SparkSession, source: str, location: str, rates: dict[str, float] | None = None) -> tuple[StoredTable, bool]:
+    """(stored listings at `location`, brought up to date with the files under `source`; whether anything changed)."""
+    table = stored_candidates(spark, location)
+    number, anew, files = table.changes(source)
+    if anew or files:
+        raw = spark.read.parquet(source) if anew else spark.read.parquet(*sorted(f[0] for f in files))
+        fold_listings(table, raw, number, anew, files, rates)
+    return table, bool(anew or files)
+
+
+def refresh_calendar(spark: SparkSession, source: str, location: str) -> tuple[StoredTable, bool]:
+    """The same for booked nights: every run adds the nights of the new files as a part of its own."""
+    table = StoredTable(spark, location, CALENDAR_SCHEMA)
+    number, anew, files = table.changes(source)
+    if anew or files:
+        raw = spark.read.parquet(source) if anew else spark.read.parquet(*sorted(f[0] for f in files))
+        table.commit(curated_calendar(raw).withColumn(PART, F.lit(number).cast("int")), [number], number, anew, files)
+    return table, bool(anew or files)
+
+
 def curated_listings_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curated listings of a raw folder, computed once (reports read them from several branches)."""
-    return materialize(curated_listings(tables.listing_snapshots(spark, base_dir)))
+    """Curated listings of a raw folder, from the table kept for it in the shared folder.
+
+    Raw rows are read only if files came or changed since the last call.
+    """
+    source = tables.table_path(base_dir, tables.LISTINGS)
+    location = os.path.join(shared_dir(spark), "lodgekit", "curated", hashlib.sha256(source.encode()).hexdigest()[:32])
+    return refresh_listings(spark, source, location)[0].read().select(*CURATED_COLUMNS)
 
 
 def curated_calendar_from(spark: SparkSession, base_dir: str) -> DataFrame:

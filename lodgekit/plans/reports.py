@@ -24,6 +24,7 @@ from lodgekit.sources import tables
 from lodgekit.sources.sinks import write_parquet
 
 CHART_COLUMNS = ["chart", "city", "dimension", "metric", "value", "metric_max"]
+CHART_SCHEMA = "chart string, city string, dimension string, metric string, value double, metric_max double"
 
 
 def to_long(
@@ -53,15 +54,14 @@ def to_long(
 def market_report(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Chart table of hosts and listings per city and mean booked nights per listing by month."""
     size = markets.market_size(listings)
-    hosts = to_long(size, {"host_count": ["number_of_hosts_per_city"]})
-    count = to_long(size, {"listing_count": ["number_of_listings_per_city"]})
+    counts = to_long(size, {"host_count": ["number_of_hosts_per_city"], "listing_count": ["number_of_listings_per_city"]})
     bookings = markets.monthly_bookings(calendar)
     booked = to_long(
         bookings,
         {"booking_by_month": ["avg_booking_per_listing"]},
         dimension=F.date_format("booking_month", "yyyy-MM-dd"),
     )
-    return hosts.unionByName(count).unionByName(booked)
+    return counts.unionByName(booked)
 
 
 def host_report(listings: DataFrame) -> DataFrame:
@@ -121,6 +121,16 @@ def tier_report(listings: DataFrame) -> DataFrame:
     )
 
 
+#: Every report with the curated tables it reads.
+REPORTS = {
+    "market_report": (market_report, ["listings", "calendar"]),
+    "host_report": (host_report, ["listings"]),
+    "revenue_report": (revenue_report, ["listings"]),
+    "same_price_report": (same_price_report, ["listings"]),
+    "tier_report": (tier_report, ["listings"]),
+}
+
+
 def all_reports(spark: SparkSession, raw_listings: DataFrame, raw_calendar: DataFrame, location: str) -> DataFrame:
     """Curate both tables into `location`, build every report from what was stored, and return all their rows.
 
@@ -130,16 +140,9 @@ def all_reports(spark: SparkSession, raw_listings: DataFrame, raw_calendar: Data
     curated = f"{location}/curated"
     extract(spark, raw_listings, raw_calendar, f"{curated}/listings", f"{curated}/calendar")
     listings, calendar = read_curated_listings(spark, f"{curated}/listings"), read_curated_calendar(spark, f"{curated}/calendar")
-    reports = {
-        "market_report": market_report(listings, calendar),
-        "host_report": host_report(listings),
-        "revenue_report": revenue_report(listings),
-        "same_price_report": same_price_report(listings),
-        "tier_report": tier_report(listings),
-    }
-    rows = []
-    for name, report in reports.items():
-        write_parquet(report, f"{location}/reports/{name}")
+    inputs, rows = {"listings": listings, "calendar": calendar}, []
+    for name, (build, reads) in REPORTS.items():
+        write_parquet(build(*[inputs[table] for table in reads]), f"{location}/reports/{name}")
         stored = spark.read.parquet(f"{location}/reports/{name}")
         rows.append(stored.select(F.lit(name).alias("report"), *CHART_COLUMNS))
     return reduce(DataFrame.unionByName, rows)

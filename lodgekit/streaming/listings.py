@@ -8,9 +8,9 @@ choice is a maximum, so the final table equals batch curation over the same
 files whatever their arrival order, batch size or restarts; an older file
 landing late never replaces a newer row.
 
-Progress (which files are done) lives in the stream's checkpoint; the table
-itself is a versioned table (see `versioned`), so a replayed batch rewrites
-its own version and changes nothing.
+Progress (which files are done) lives in the stream's checkpoint. The table is
+stored in parts by id, and a batch writes only the parts that its listings belong
+to; a replayed batch writes the same parts again and changes nothing.
 """
 
 from __future__ import annotations
@@ -19,27 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lodgekit.plans.curate import CURATED_COLUMNS, CURATED_LISTINGS_SQL, fold_listings, stored_candidates
 from lodgekit.streaming import ANY_AGE
-from lodgekit.plans.curate import CANDIDATE_ORDER, CURATED_COLUMNS, CURATED_LISTINGS_SQL, curation_candidates
-from lodgekit.operators.dedup import latest_per_key
-from lodgekit.streaming.versioned import commit_version, read_version
-
-STATE_SCHEMA = (
-    "id bigint, last_scraped date, accommodates double, bedrooms double, bathrooms double, occupancy double, "
-    "host_id bigint, host_acceptance_rate double, host_response_rate double, host_response_time string, "
-    "review_scores_rating double, review_scores_accuracy double, review_scores_cleanliness double, "
-    "review_scores_checkin double, review_scores_communication double, review_scores_location double, "
-    "review_scores_value double, number_of_reviews bigint, number_of_reviews_ltm bigint, "
-    "number_of_reviews_l30d bigint, number_of_reviews_ly bigint, amenities string, price double, city string, "
-    "file_name string, amenities_count int"
-)
-
-
-def merge_candidates(state: DataFrame, batch_raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
-    """State after folding one batch of raw rows: the best candidate row per id."""
-    cand = curation_candidates(batch_raw, rates)
-    both = state.select(*cand.columns).unionByName(cand)
-    return latest_per_key(both, ["id"], CANDIDATE_ORDER)
 
 
 def start_curation_stream(
@@ -60,8 +41,7 @@ def start_curation_stream(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state = read_version(spark, table, STATE_SCHEMA, batch_id)
-        commit_version(spark, table, merge_candidates(state, batch, rates), batch_id)
+        fold_listings(stored_candidates(spark, table), batch, batch_id, rates=rates)
 
     return (
         spark.readStream.schema(raw_schema)
@@ -94,8 +74,8 @@ def curate_stream(
 
 
 def curated_table(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of the curated table, in curated column order."""
-    return read_version(spark, table, STATE_SCHEMA).select(*CURATED_COLUMNS)
+    """The curated table as the last finished batch left it, in curated column order."""
+    return stored_candidates(spark, table).read().select(*CURATED_COLUMNS)
 
 
 # Reference SQL (DuckDB): once every file is processed the table equals batch curation.

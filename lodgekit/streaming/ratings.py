@@ -103,14 +103,17 @@ def track_listing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     yield pd.DataFrame(events, columns=cols)
 
 
+DECIMAL_PATTERN = r"^\s*[+-]?[0-9]+([.][0-9]+)?\s*$"
+
+
 def rating_rows(raw: DataFrame) -> DataFrame:
-    """(id, day, file_name, rating) per snapshot row; a rating that is not a number is NULL."""
-    rating = P.to_double("review_scores_rating")
+    """(id, day, file_name, rating) per snapshot row; a rating that is not a plain decimal number is NULL."""
+    rating = F.when(F.col("review_scores_rating").rlike(DECIMAL_PATTERN), P.to_double("review_scores_rating"))
     return raw.select(
         F.col("id").cast("bigint").alias("id"),
         F.unix_date(P.to_date("last_scraped")).alias("day"),
         "file_name",
-        F.when(~F.isnan(rating), rating).alias("rating"),
+        rating.alias("rating"),
     ).where(F.col("day").isNotNull())
 
 

@@ -186,3 +186,10 @@ def test_amenities_are_json_arrays_of_strings_only(spark):
     texts = ['["Wifi", "Iron, \\"big\\""]', "[]", "['Wifi']", "[1, 2]", '["a", 3]', '["a"] junk', None]
     df = spark.createDataFrame([(t,) for t in texts], "a string")
     assert [r[0] for r in df.select(amenity_names("a")).collect()] == [["Wifi", 'Iron, "big"'], [], None, None, None, None, None]
+
+
+def test_only_plain_numbers_are_read(spark):
+    texts = ["12", " 1.5 ", "-.5", "1e2", "7\t", "100d", "100d\t", "1.5f\n", "0x1p3", "NaN", "Infinity", "1 2", "", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(P.to_double("t"), F.expr(P.lenient_sql("t", "DOUBLE"))).collect()
+    want = [12.0, 1.5, -0.5, 100.0, 7.0] + [None] * 9
+    assert [r[0] for r in got] == [r[1] for r in got] == want

@@ -155,10 +155,10 @@ def test_any_header_is_read(spark, tmp_path):
 def test_a_later_run_sees_new_data_and_leaves_earlier_results(spark, sf0001, sf001):
     folder = tempfile.mkdtemp(prefix="run-")
     path = os.path.join(folder, "listing_snapshots.parquet")
-    shutil.copy(os.path.join(sf0001, "listing_snapshots.parquet"), path)
+    shutil.copyfile(os.path.join(sf0001, "listing_snapshots.parquet"), path)
     first, stored = markets.run_market_size(spark, folder), curate.run_curate_listings(spark, folder)
     small, rows = first.agg(F.sum("number_of_listings_per_city")).first()[0], stored.count()
-    shutil.copy(os.path.join(sf001, "listing_snapshots.parquet"), path)
+    shutil.copyfile(os.path.join(sf001, "listing_snapshots.parquet"), path)
     spark.catalog.refreshByPath(folder)
     assert markets.run_market_size(spark, folder).agg(F.sum("number_of_listings_per_city")).first()[0] > small
     curate.run_curate_listings(spark, folder)
