@@ -163,3 +163,18 @@ def test_a_later_run_sees_new_data_and_leaves_earlier_results(spark, sf0001, sf0
     assert markets.run_market_size(spark, folder).agg(F.sum("number_of_listings_per_city")).first()[0] > small
     curate.run_curate_listings(spark, folder)
     assert stored.count() == rows
+
+
+def test_a_quoted_header_name_may_hold_a_comma(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,"Price, total"\n1,2\n')
+    (tmp_path / "b.csv").write_text('"id",other\n3,4\n')
+    found = snapshot_scan(spark, str(tmp_path))
+    assert found.columns == ["id", "Price, total", "file_name", "other"]
+    assert {tuple(r) for r in found.collect()} == {("1", "2", "a.csv", None), ("3", None, "b.csv", "4")}
+
+
+def test_partition_folders_hold_few_files(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 40).withColumn("city", F.col("id") % 3)
+    write_parquet(rows, str(tmp_path / "t"), partition_by="city")
+    assert len([f for _, _, names in os.walk(tmp_path) for f in names if f.endswith(".parquet")]) == 3
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 4000

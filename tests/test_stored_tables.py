@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from lodgekit.plans import curate, refresh, reports
+from lodgekit.plans import curate, pricing, refresh, reports, thresholds
 from lodgekit.sources import tables
 
 from .conftest import assert_same_rows
@@ -84,3 +84,30 @@ def test_ties_without_a_known_rate_go_to_the_higher_stated_price(spark, sf001):
     lisbon = row.withColumn("file_name", F.lit("2025-09-01_lisbon_listings.csv.gz")).drop("price", "accommodates")
     tied = lisbon.selectExpr("*", "'$900.00' AS price", "'1' AS accommodates").union(lisbon.selectExpr("*", "'$100.00' AS price", "'8' AS accommodates"))
     assert [(r["price"], r["accommodates"]) for r in curate.curated_listings(tied).collect()] == [(None, 1.0)]
+
+
+def test_thresholds_follow_new_files_through_sketches(spark, sf001, tmp_path):
+    raw, landing = tables.listing_snapshots(spark, sf001), str(tmp_path / "landing")
+
+    def near(found, values, columns):
+        """Every threshold lies within a hundredth of the rows of its place."""
+        by_city = {}
+        for city, value in values.collect():
+            by_city.setdefault(city, []).append(value)
+        for r in found.collect():
+            for name, q in columns.items():
+                below, upto = (sum(v < r[name] for v in by_city[r["city"]]), sum(v <= r[name] for v in by_city[r["city"]]))
+                assert below - 1 <= (q + 0.01) * len(by_city[r["city"]]) and upto + 1 >= (q - 0.01) * len(by_city[r["city"]])
+        assert {r["city"] for r in found.collect()} == set(by_city)
+
+    for step in ("file_name < '2025-09'", "file_name >= '2025-09'"):
+        raw.where(step).write.mode("append").parquet(landing)
+        seen = spark.read.parquet(landing)
+        guests = thresholds.stored_guest_price_percentiles(spark, landing, str(tmp_path / "guests"))
+        near(guests, pricing.guest_prices(seen).select("city", "price_per_guest"), {"p25": 0.25, "p90": 0.9})
+        listings, _ = curate.refresh_listings(spark, landing, str(tmp_path / "listings"))
+        prices = thresholds.stored_price_quartiles(listings, str(tmp_path / "prices"))
+        near(prices, listings.read().where("price IS NOT NULL").select("city", "price"), {"price_25": 0.25, "price_75": 0.75})
+    files = stored_files(str(tmp_path))
+    thresholds.stored_price_quartiles(listings, str(tmp_path / "prices")).collect()
+    assert stored_files(str(tmp_path)) == files
