@@ -10,6 +10,7 @@ takes its number and its folder.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -20,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LOG = "number bigint, anew boolean, parts array<int>, path string, files array<struct<path:string,length:bigint,modified:timestamp>>"
+LOG = "number bigint, anew boolean, parts array<int>, path string, files array<struct<path:string,length:bigint,modified:bigint>>"
 PART = "_part"
 
 
 def input_files(spark: SparkSession, path: str) -> set[tuple]:
     """(path, length, modification time) of every file under `path`; contents are not read."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return {tuple(r) for r in found.select("path", "length", "modificationTime").collect()}
+    return {tuple(r) for r in found.select("path", "length", F.unix_micros("modificationTime")).collect()}
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,11 @@ class StoredTable:
         """Write `rows`, which hold their part in `_part`, as the new copies of `parts`; `anew` ends all earlier ones."""
         path = os.path.join(self.location, f"run-{number:010d}")
         rows.write.mode("overwrite").partitionBy(PART).parquet(path)
-        entry = self.spark.createDataFrame([(number, anew, sorted(parts), path, sorted(files))], LOG)
-        entry.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.location, "log", f"number-{number:010d}"))
+        names = ("path", "length", "modified")
+        row = {"number": number, "anew": anew, "parts": sorted(parts), "path": path, "files": [dict(zip(names, f)) for f in sorted(files)]}
+        # Parsed inside Spark, so that no Python worker has to start for one row.
+        entry = self.spark.range(0, 1, 1, 1).select(F.from_json(F.lit(json.dumps(row)), LOG).alias("row")).select("row.*")
+        entry.write.mode("overwrite").parquet(os.path.join(self.location, "log", f"number-{number:010d}"))
 
     def changes(self, path: str) -> tuple[int, bool, set[tuple]]:
         """(number of the next run, must the table be made anew, files to read) for the input files now under `path`.
