@@ -4,11 +4,13 @@
 target weights, `search` finds exact nearest vectors, `personal` finds
 personal data, `pieces` encodes and decodes SentencePiece ids, `urls` filters
 web addresses, `language` names a text's language, `shards` cuts balanced
-shards, `rules` judges quality and `neardup` groups near-duplicates.
+shards, `rules` judges quality, `neardup` groups near-duplicates, `toxicity`
+scores toxic texts, `whitening` decorrelates embeddings and `merkle` proves which
+rows a dataset holds.
 
 Each operator takes a DataFrame and the names of the columns it reads, and
-ignores all other columns. Functions that run inside Python workers travel
-with the job, so executors need no copy of this package.
+ignores all other columns. Code that runs inside Python workers travels with the
+job, so executors need no copy of this package.
 """
 
 import sys
