@@ -7,8 +7,8 @@ equal sets collapse into one class first, so copies cost nothing afterwards.
 
 Classes that agree on a whole band of registers are candidates. Within a
 band, each class is compared with the smallest id; classes that are then still
-apart are compared with one another. Before texts are read again, a
-candidate must be near the threshold by the sketches' own estimate, corrected
+apart are compared if they share a shingle that is rare enough to tell similar
+sets from merely related ones. Before texts are read again, a candidate must be near the threshold by the sketches' own estimate, corrected
 for registers that agree by chance. Accepted links are always confirmed on the
 full sets. Two texts at the threshold of 0.8 miss each other in every band
 with a probability of about 5 in a million, at 0.85 of 6 in a billion.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.llm.strings import SpanHasher, lower_ascii, mix, row_blocks, text_bytes, words
@@ -158,38 +158,58 @@ def _links(both: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _sets(batches):
-    """(id, shingle) for every text."""
+    """(id, text_set, n, shingle) for every text; `text_set` tells the sets of a repeated id apart."""
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
         if sets:
-            rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+            sizes = np.array([len(s) for s in sets])
+            sums = np.array([mix(s + _PLACE[21]).sum() for s in sets], np.uint64).view(np.int64)
+            rows = np.repeat(np.arange(len(sets)), sizes)
+            columns = [batch.column("id").take(pa.array(rows)), pa.array(sums[rows]), pa.array(sizes[rows]), pa.array(np.concatenate(sets).view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_set", "n", "shingle"])
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, n, shingle, place): the shingles of each set of which similar sets must share one.
+
+    `place` counts from a set's most common shingle. Similar sets have at
+    least `percent` of each set in common, so their rarest common shingle has
+    that place or a later one in both. Shingles of one text only link nothing.
+    """
+    common = sets.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    order = Window.partitionBy("id", "text_set").orderBy(F.desc("texts"), "shingle")
+    placed = sets.join(common, "shingle").withColumn("place", F.dense_rank().over(order))
+    return placed.where(F.col("place") * 100 >= F.col("n") * percent).select("id", "n", "shingle", "place")
 
 
 def _pairs_apart(shared: DataFrame, groups: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band, are in different groups and may still be similar enough.
+    """Pairs of different groups that may still be similar enough, among the classes of bands with several groups.
 
-    A shingle that no other open class holds can't be common to a pair. For
-    sets of n and m with u and v such shingles, at most n - u are common and
-    at least m + u are in the union, and likewise for m and v. In large groups
-    of edited copies this rules out nearly all pairs without reading them.
+    They meet at their rare shingles, not in the band: texts that are merely
+    near one another have common shingles only in what all of them share. Of
+    each shingle, the rows of its largest group are met by the other groups'
+    rows alone, so a large group isn't compared with itself.
     """
     named = shared.join(groups.select(F.col("node").alias("id"), "component_id"), "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("c"))
     mixed = named.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("band")
-    still_open = materialize(named.join(mixed, "band"))
-    ids = still_open.groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))  # forty at most
-    single = texts.join(ids.select("id"), "id").mapInArrow(_sets, "id long, shingle long").groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("k")).where("k = 1")
-    bounds = materialize(
-        ids.join(single.groupBy("id").agg(F.count("*").alias("u")), "id", "left").join(classes.select("id", "n", "sketch"), "id").select("id", "bands", "n", "sketch", F.coalesce("u", F.lit(0)).alias("u"))
-    )
-    side = still_open.join(bounds, "id")
+    still_open = materialize(named.join(mixed, "band").select("id", "c").distinct())
+    sets = materialize(texts.join(still_open.select("id"), "id").mapInArrow(_sets, "id long, text_set long, n long, shingle long"))
+    rare = materialize(rare_shingles(sets, percent).join(still_open, "id"))
+    largest = rare.groupBy("shingle", "c").agg(F.count("*").alias("k")).groupBy("shingle").agg(F.max_by("c", F.struct("k", "c")).alias("largest"), F.count("*").alias("groups"))
+    others = rare.join(largest.where("groups > 1"), "shingle").where("c <> largest")
+    # At their rarest common shingle, two sets have no more in common than its place in either.
     possible = F.expr(
-        f"x.id < y.id AND x.c <> y.c AND 100 * (x.n - x.u) >= {percent} * (y.n + x.u) AND 100 * (y.n - y.u) >= {percent} * (x.n + y.u)"
-        " AND array_min(array_intersect(x.bands, y.bands)) = x.band"  # once for each pair
-    )
-    return side.alias("x").join(side.alias("y"), (F.col("x.band") == F.col("y.band")) & possible).selectExpr(
-        "x.id AS id1", "x.n AS n1", "x.sketch AS sketch1", "y.id AS id2", "y.n AS n2", "y.sketch AS sketch2"
+        "x.shingle = y.shingle AND x.c <> y.c AND (y.c = x.largest OR x.id < y.id)"
+        f" AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND {100 + percent} * least(x.place, y.place) >= {percent} * (x.n + y.n)"
     )
+    pairs = others.alias("x").join(rare.alias("y"), possible).select(F.least("x.id", "y.id").alias("id1"), F.greatest("x.id", "y.id").alias("id2")).distinct()
+    return _with_sketches(pairs, classes)
+
+
+def _with_sketches(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (id1, id2) with both sizes and sketches."""
+    sketches = classes.select("id", "n", "sketch")
+    return pairs.join(sketches.toDF("id1", "n1", "sketch1"), "id1").join(sketches.toDF("id2", "n2", "sketch2"), "id2")
 
 
 def near_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -210,9 +230,7 @@ def near_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     texts = materialize(texts.join(shared.select("id").distinct(), "id"))
 
     stars = shared.where("id <> first").select(F.col("first").alias("id1"), F.col("id").alias("id2")).distinct()
-    sketches = classes.select("id", "n", "sketch")
-    stars = stars.join(sketches.toDF("id1", "n1", "sketch1"), "id1").join(sketches.toDF("id2", "n2", "sketch2"), "id2")
-    links = materialize(_links(stars, texts, percent))
+    links = materialize(_links(_with_sketches(stars, classes), texts, percent))
     groups = connected_components(links, "id1", "id2")
     groups = connected_components(links.union(_links(_pairs_apart(shared, groups, classes, texts, percent), texts, percent)), "id1", "id2")
 

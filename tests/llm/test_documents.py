@@ -54,6 +54,41 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def related_texts(count):
+    """Texts with a common frame that are near one another but below 0.85; every tenth one is a near copy."""
+    rng = random.Random(5)
+    last = [f"w{i}" for i in range(300)]
+    frame = list(last)
+    for i in range(count):
+        text = list(last if i % 10 == 9 else frame)
+        for place in rng.sample(range(60), 1 if i % 10 == 9 else 6):
+            text[place * 5] = f"v{rng.randrange(400)}"
+        last = text
+        yield " ".join(text)
+
+
+def test_related_texts_are_not_compared_all_with_all(spark, monkeypatch):
+    sizes, pairs_apart = [], neardup._pairs_apart
+
+    def counted(*args):
+        pairs = pairs_apart(*args)
+        sizes.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(neardup, "_pairs_apart", counted)
+    texts = list(related_texts(150))
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    found = neardup.near_duplicates(table(spark, texts), percent=85).collect()
+    assert {r["id"]: r["component_id"] for r in found} == dict(enumerate(group))
+    assert len(set(group)) == 135
+    assert sizes[0] < len(texts) * 2
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", "x y z", None])
     repeated = docs.union(docs.where("doc_id = 2")).union(spark.createDataFrame([(None, "a b c d e f", None, None, None, None)], SCHEMA))
