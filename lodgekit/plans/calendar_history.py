@@ -20,7 +20,7 @@ from lodgekit.sources import tables
 NIGHT = ["city", "listing_id", "date"]
 
 
-def snapshot_rows(calendar: DataFrame) -> DataFrame:
+def snapshot_rows(calendar: DataFrame, *keep: str) -> DataFrame:
     """Calendar rows with the city and snapshot date of their file; other files' rows are left out."""
     rows = calendar.select(
         calendar_city("file_name").alias("city"),
@@ -29,6 +29,7 @@ def snapshot_rows(calendar: DataFrame) -> DataFrame:
         "date",
         "available",
         "price",
+        *keep,
     )
     return rows.where("city IS NOT NULL AND snapshot_date IS NOT NULL")
 

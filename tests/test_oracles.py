@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lodgekit.plans import amenities, calendar, calendar_history, current, curate, geo, listing_history, listings, markets, pricing, reports, reviews
+from lodgekit.plans import amenities, calendar, calendar_history, current, curate, geo, host_networks, listing_history, listings, markets, nights, pricing, reports, reviews
 from lodgekit.sources import catalog
 from tests.conftest import assert_same_rows, data_root, duck_for
 
@@ -93,6 +93,11 @@ CASES = {
     "seasonal_price_profile": (calendar.run_seasonal_price_profile, calendar.SEASONAL_PRICE_PROFILE_SQL),
     "booking_pace": (calendar_history.run_booking_pace, calendar_history.BOOKING_PACE_SQL),
     "calendar_price_changes": (calendar_history.run_calendar_price_changes, calendar_history.CALENDAR_PRICE_CHANGES_SQL),
+    "unbookable_gaps": (nights.run_unbookable_gaps, nights.UNBOOKABLE_GAPS_SQL),
+    "demand_peaks": (nights.run_demand_peaks, nights.DEMAND_PEAKS_SQL),
+    "price_cut_effect": (nights.run_price_cut_effect, nights.PRICE_CUT_EFFECT_SQL),
+    "occupancy_history": (nights.run_occupancy_history, nights.OCCUPANCY_HISTORY_SQL),
+    "operator_networks": (host_networks.run_operator_networks, host_networks.OPERATOR_NETWORKS_SQL),
     "listing_versions": (listing_history.run_listing_versions, listing_history.LISTING_VERSIONS_SQL),
     "revenue_estimate_check": (listing_history.run_revenue_estimate_check, listing_history.REVENUE_ESTIMATE_CHECK_SQL),
     "curation_coverage": (listing_history.run_curation_coverage, listing_history.CURATION_COVERAGE_SQL),
