@@ -41,7 +41,7 @@ def split_url(url: str) -> tuple[Column, Column]:
 
 def rule_for(host: str, path: str, rules: list[tuple[str, str, str]]) -> Column:
     """struct(rule, verdict) of the longest rule that fits, or null."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for verdict, name, start in sorted(rules, key=lambda r: len(r[1] + r[2])):
         fits = ((F.col(host) == name) | F.col(host).endswith(f".{name}")) & F.col(path).startswith(start)
         found = F.when(fits, F.struct(F.lit(name + start).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(found)

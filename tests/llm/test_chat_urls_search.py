@@ -36,6 +36,13 @@ def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     assert got == list(cases.values())
 
 
+def test_without_rules_the_model_judges_all(spark):
+    pages = spark.createDataFrame([(1, "http://example.net/en/"), (2, None)], "page_id long, url string")
+    labels = spark.createDataFrame([("http://example.net/en/", 0), ("http://bad.example.com/", 1)], "url string, label int")  # made up
+    judged = urls.judge_urls(pages, labels, []).orderBy("page_id").collect()
+    assert [(r["rule"], r["verdict"]) for r in judged] == [(None, "allow"), (None, "allow")]
+
+
 def test_nearest_vectors_are_exact(spark):
     rng = random.Random(8)
     vectors = [(i, [rng.gauss(0, 0.2) for _ in range(8)]) for i in range(700)] + [(i, [0.5] * 8) for i in range(700, 720)]
