@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import sys
 import time
 from collections.abc import Iterable
 
@@ -245,14 +246,14 @@ def extract(
     """Curate listings and calendar to their own outputs; report rows in and out.
 
     Each dataset has its own input and output location, so neither run can
-    overwrite the other. The elapsed time is logged.
+    overwrite the other. The elapsed time goes to standard error.
     """
     if listings_out.rstrip("/") == calendar_out.rstrip("/"):
         raise ValueError("listing and calendar outputs must differ")
     started = time.monotonic()
     lc = write_curated_listings(listings_in, listings_out)
     cc = write_curated_calendar(calendar_in, calendar_out)
-    log.info("extraction took %.1f s", time.monotonic() - started)
+    print(f"extraction took {time.monotonic() - started:.1f} s", file=sys.stderr)
     return spark.createDataFrame(
         [("listings", lc["rows_in"], lc["rows_out"]), ("calendar", cc["rows_in"], cc["rows_out"])],
         "dataset string, rows_in bigint, rows_out bigint",

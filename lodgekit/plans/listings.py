@@ -518,13 +518,24 @@ def run_late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_file_report(tables.landed_files(spark, base_dir))
 
 
+def quarantine_and_curate(raw: DataFrame, quarantine_path: str, listings_path: str, rates: dict[str, float] | None = None) -> None:
+    """Write unusable rows with their reasons to one table, and the curated listings of all other rows to another."""
+    from lodgekit.operators.materialize import materialize
+    from lodgekit.plans.curate import curated_listings
+    from lodgekit.sources.sinks import write_parquet
+
+    # Written first: one plan with the checks and the same columns' curation takes minutes to optimise.
+    usable = materialize(split_quarantine(raw, quarantine_path, rates))
+    write_parquet(curated_listings(usable, rates), listings_path)
+
+
 def run_listing_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarantined rows; the other rows are curated and stored next to them."""
     from lodgekit.session import output_path
-    from lodgekit.sources.sinks import write_parquet
 
-    path = output_path(spark, "quarantine/listings")
-    write_parquet(listing_quarantine(_raw(spark, base_dir)), path)
-    return spark.read.parquet(path)
+    path = output_path(spark, "quarantine")
+    quarantine_and_curate(_raw(spark, base_dir), f"{path}/rejected", f"{path}/listings")
+    return spark.read.parquet(f"{path}/rejected")
 
 
 def run_listing_price_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -106,3 +106,18 @@ def test_no_cross_or_nested_loop_joins(spark, sf001):
     for job in jobs:
         plan = _plan(job(spark, sf001))
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
+
+
+def test_rows_that_pass_quarantine_are_curated(spark, sf0001, tmp_path):
+    raw = tables.listing_snapshots(spark, sf0001)
+    listings.quarantine_and_curate(raw, f"{tmp_path}/rejected", f"{tmp_path}/listings")
+    rejected, stored = spark.read.parquet(f"{tmp_path}/rejected"), spark.read.parquet(f"{tmp_path}/listings")
+    priced = curate.curated_listings(raw).where("price IS NOT NULL")
+    assert 0 < rejected.count() < raw.count()
+    assert stored.count() > 0
+    assert sorted(map(str, stored.collect())) == sorted(map(str, priced.collect()))
+
+
+def test_extraction_reports_its_time(spark, sf0001, capsys):
+    assert curate.run_extract(spark, sf0001).count() == 2
+    assert re.search(r"extraction took \d+\.\d s", capsys.readouterr().err)
