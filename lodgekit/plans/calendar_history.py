@@ -9,38 +9,66 @@ own snapshots, so no calendar is joined with itself.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.functions import parsing as P
 from lodgekit.functions.naming import calendar_city, date_from_file_name
+from lodgekit.operators.materialize import materialize
 from lodgekit.plans.curate import CALENDAR_CITY_SQL, strict_price_sql
 from lodgekit.sources import tables
 
 NIGHT = ["city", "listing_id", "date"]
+# Calendar rows for one task: some hundred MB while nights are grouped and sorted.
+ROWS_A_TASK = 1_000_000
 
 
-def snapshot_rows(calendar: DataFrame, *keep: str) -> DataFrame:
-    """Calendar rows with the city and snapshot date of their file; other files' rows are left out."""
-    rows = calendar.select(
-        calendar_city("file_name").alias("city"),
-        date_from_file_name("file_name", "calendar").alias("snapshot_date"),
-        "listing_id",
-        "date",
-        "available",
-        "price",
-        *keep,
+def snapshot_files(calendar: DataFrame) -> DataFrame:
+    """(file_name, rows, city, snapshot_date, next_date, newest_date, age) of every calendar file; other files are left out.
+
+    `next_date` is the city's next snapshot, NULL for its newest. `age` is 1 in
+    a city's newest snapshot, 2 in the one before, and so on. The table has one
+    row per file, so names are taken apart once per file and not once per night.
+    """
+    counted = materialize(calendar.groupBy("file_name").agg(F.count("*").alias("rows")))
+    dated = counted.withColumns({"city": calendar_city("file_name"), "snapshot_date": date_from_file_name("file_name", "calendar")})
+    by_day = Window.partitionBy("city").orderBy(F.unix_date("snapshot_date"))
+    return dated.where("city IS NOT NULL AND snapshot_date IS NOT NULL").withColumns(
+        {
+            "next_date": F.min("snapshot_date").over(by_day.rangeBetween(1, Window.unboundedFollowing)),
+            "newest_date": F.max("snapshot_date").over(Window.partitionBy("city")),
+            "age": F.dense_rank().over(Window.partitionBy("city").orderBy(F.desc("snapshot_date"))),
+        }
     )
-    return rows.where("city IS NOT NULL AND snapshot_date IS NOT NULL")
 
 
-def night_states(rows: DataFrame) -> DataFrame:
+def snapshot_rows(calendar: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Calendar rows with what `files` tells of their file; rows of files that it lacks are left out."""
+    files = snapshot_files(calendar) if files is None else files
+    return calendar.join(F.broadcast(files.drop("rows")), "file_name").drop("file_name")
+
+
+def by_listing(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """`rows` of `files` dealt out by listing, about ROWS_A_TASK to a task at most.
+
+    Calendars compress so well that a partition of ordinary size in bytes would
+    hold tens of millions of nights. The number of rows therefore sets the number of partitions.
+    """
+    total = files.agg(F.sum("rows")).first()[0] or 0
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_A_TASK))
+    return rows.repartition(tasks, "city", "listing_id")
+
+
+def night_states(rows: DataFrame, *also: str) -> DataFrame:
     """(city, listing_id, date, snapshot_date, booked) of the nights known to be booked or open.
 
-    A night is booked if any of its rows says so, else open if any row says that.
+    A night is booked if any of its rows says so, else open if any row says
+    that. `also` names further columns of the snapshot to keep.
     """
     known = rows.where(F.col("available").isin("t", "f"))
-    return known.groupBy(*NIGHT, "snapshot_date").agg(F.bool_or(F.col("available") == "f").alias("booked"))
+    return known.groupBy(*NIGHT, "snapshot_date", *also).agg(F.bool_or(F.col("available") == "f").alias("booked"))
 
 
 def previous_snapshots(rows: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A night is one date of one listing. It is booked if any of its calendar rows
 says so, else open if any row says that, else unknown. All jobs deal the
-calendar rows out by listing or night once; every further step works on rows
-that are already together. City snapshots are counted per file date and joined as
-a small table.
+calendar rows out by listing once; every further step works on rows that are
+already together. What a file's name and the city's other files tell is joined
+as a small table.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.functions import parsing as P
-from lodgekit.plans.calendar_history import NIGHT, SNAPSHOT_ROWS_SQL, all_calendars, snapshot_rows
+from lodgekit.plans.calendar_history import NIGHT, SNAPSHOT_ROWS_SQL, all_calendars, by_listing, snapshot_files, snapshot_rows
 from lodgekit.plans.curate import CALENDAR_CITY_SQL
 from lodgekit.plans.listings import INT_SQL
 from lodgekit.session import output_path
@@ -31,7 +31,7 @@ def newest_nights(calendar: DataFrame) -> DataFrame:
 
     `minimum` is the shortest stay that any row of the night allows, 1 if none says.
     """
-    rows = snapshot_rows(calendar, "minimum_nights")
+    rows = snapshot_rows(calendar)
     newest = rows.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
     minimum = F.coalesce(F.min(P.to_long("minimum_nights")), F.lit(1).cast("long"))
     return rows.join(newest, ["city", "snapshot_date"]).repartition("city", "listing_id").groupBy(*NIGHT).agg(night_state().alias("state"), minimum.alias("minimum"))
@@ -104,13 +104,10 @@ def settled_calendar(calendar: DataFrame) -> DataFrame:
     For each date only the city's newest snapshot up to that date counts, so a
     new snapshot changes nothing before its own date. `settled` nights lie before the city's newest snapshot.
     """
-    rows = snapshot_rows(calendar)
-    by_snapshot = Window.partitionBy("city").orderBy("snapshot_date")
-    snapshots = rows.select("city", "snapshot_date").distinct().withColumns(
-        {"next_date": F.lead("snapshot_date").over(by_snapshot), "newest": F.max("snapshot_date").over(Window.partitionBy("city"))}
-    )
-    counting = rows.where("date >= snapshot_date").join(snapshots, ["city", "snapshot_date"]).where("next_date IS NULL OR date < next_date")
-    return counting.groupBy(*NIGHT, "snapshot_date", (F.col("date") < F.col("newest")).alias("settled")).agg(night_state().alias("state"))
+    files = snapshot_files(calendar)
+    counting = snapshot_rows(calendar, files).where("date >= snapshot_date AND (next_date IS NULL OR date < next_date)")
+    settled = (F.col("date") < F.col("newest_date")).alias("settled")
+    return by_listing(counting, files).groupBy(*NIGHT, "snapshot_date", settled).agg(night_state().alias("state"))
 
 
 def occupancy_history(nights: DataFrame) -> DataFrame:
