@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.operators.materialize import materialize
-from lodgekit.plans.calendar_history import NIGHT, all_calendars, night_states, snapshot_rows
+from lodgekit.plans.calendar_history import NIGHT, all_calendars, by_listing, night_states, snapshot_files, snapshot_rows
 
 FEATURES = ["months_ahead", "fullness"]
 
@@ -27,29 +27,24 @@ def open_nights(calendar: DataFrame) -> DataFrame:
     `fullness` is the log odds of the listing's nights in the snapshot to be
     booked, in steps of 0.1. `booked_next` is what the city's next snapshot says, NULL if it doesn't know.
     """
-    rows = snapshot_rows(calendar)
-    by_snapshot = Window.partitionBy("city").orderBy("snapshot_date")
-    snapshots = rows.select("city", "snapshot_date").distinct().withColumns(
-        {"next_snapshot": F.lead("snapshot_date").over(by_snapshot), "age": F.row_number().over(Window.partitionBy("city").orderBy(F.desc("snapshot_date")))}
-    )
+    files = snapshot_files(calendar)
     by_night, calendar_of_listing = Window.partitionBy(*NIGHT).orderBy("snapshot_date"), Window.partitionBy("city", "listing_id", "snapshot_date")
     booked, free = (F.count_if(c).over(calendar_of_listing) for c in (F.col("booked"), ~F.col("booked")))
     # Dealt out by listing once: a night's snapshots and a calendar's nights are both together then.
-    states = night_states(rows.repartition("city", "listing_id")).withColumns(
+    states = night_states(by_listing(snapshot_rows(calendar, files), files), "age").withColumns(
         {
-            "seen_next": F.lead("snapshot_date").over(by_night),
+            "next_age": F.lead("age").over(by_night),
             "then": F.lead("booked").over(by_night),
             "fullness": F.round(F.log((booked + 0.5) / (free + 0.5)), 1),
         }
     )
-    nights = states.where("NOT booked").join(snapshots, ["city", "snapshot_date"])
-    return nights.select(
+    return states.where("NOT booked").select(
         *NIGHT,
         "snapshot_date",
         "age",
         (F.datediff("date", "snapshot_date") / 30).alias("months_ahead"),
         "fullness",
-        F.when(F.col("seen_next") == F.col("next_snapshot"), F.col("then")).alias("booked_next"),
+        F.when(F.col("next_age") == F.col("age") - 1, F.col("then")).alias("booked_next"),
     )
 
 

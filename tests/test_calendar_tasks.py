@@ -6,10 +6,11 @@ import re
 
 import pytest
 
-from lodgekit.plans import calendar_history, nights
+from lodgekit.plans import calendar_history, forecast, nights
 
 JOBS = {
     "occupancy_history": nights.settled_calendar,
+    "booking_forecast": forecast.open_nights,
 }
 
 
