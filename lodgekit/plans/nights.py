@@ -31,10 +31,9 @@ def newest_nights(calendar: DataFrame) -> DataFrame:
 
     `minimum` is the shortest stay that any row of the night allows, 1 if none says.
     """
-    rows = snapshot_rows(calendar)
-    newest = rows.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
+    newest = snapshot_files(calendar).where("age = 1")
     minimum = F.coalesce(F.min(P.to_long("minimum_nights")), F.lit(1).cast("long"))
-    return rows.join(newest, ["city", "snapshot_date"]).repartition("city", "listing_id").groupBy(*NIGHT).agg(night_state().alias("state"), minimum.alias("minimum"))
+    return by_listing(snapshot_rows(calendar, newest), newest).groupBy(*NIGHT).agg(night_state().alias("state"), minimum.alias("minimum"))
 
 
 def unbookable_gaps(calendar: DataFrame) -> DataFrame:

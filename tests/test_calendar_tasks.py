@@ -11,6 +11,7 @@ from lodgekit.plans import calendar_history, forecast, nights
 JOBS = {
     "occupancy_history": nights.settled_calendar,
     "booking_forecast": forecast.open_nights,
+    "unbookable_gaps": nights.unbookable_gaps,
 }
 
 
