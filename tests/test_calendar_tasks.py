@@ -12,6 +12,7 @@ JOBS = {
     "occupancy_history": nights.settled_calendar,
     "booking_forecast": forecast.open_nights,
     "unbookable_gaps": nights.unbookable_gaps,
+    "demand_peaks": nights.demand_peaks,
 }
 
 
