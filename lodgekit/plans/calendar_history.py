@@ -71,20 +71,13 @@ def night_states(rows: DataFrame, *also: str) -> DataFrame:
     return known.groupBy(*NIGHT, "snapshot_date", *also).agg(F.bool_or(F.col("available") == "f").alias("booked"))
 
 
-def previous_snapshots(rows: DataFrame) -> DataFrame:
-    """(city, snapshot_date, prev_snapshot_date), one row per calendar file date of a city."""
-    dates = rows.select("city", "snapshot_date").distinct()
-    return dates.withColumn("prev_snapshot_date", F.lag("snapshot_date").over(Window.partitionBy("city").orderBy("snapshot_date")))
-
-
 def booking_pace(calendar: DataFrame) -> DataFrame:
     """Nights booked and reopened since the city's previous snapshot, per snapshot and month of stay."""
-    rows = snapshot_rows(calendar)
+    files = snapshot_files(calendar)
     over_night = Window.partitionBy(*NIGHT).orderBy("snapshot_date")
-    states = night_states(rows).withColumns(
-        {"seen": F.lag("snapshot_date").over(over_night), "was_booked": F.lag("booked").over(over_night)}
-    )
-    compared = states.join(previous_snapshots(rows), ["city", "snapshot_date"]).where(F.col("seen") == F.col("prev_snapshot_date"))
+    before = {"prev_snapshot_date": "snapshot_date", "prev_age": "age", "was_booked": "booked"}
+    states = night_states(by_listing(snapshot_rows(calendar, files), files), "age").withColumns({k: F.lag(c).over(over_night) for k, c in before.items()})
+    compared = states.where("prev_age = age + 1")
     counted = compared.groupBy("city", "snapshot_date", F.trunc("date", "month").alias("stay_month"), "prev_snapshot_date").agg(
         F.count("*").alias("nights"),
         F.count_if(~F.col("was_booked")).alias("open_before"),

@@ -13,6 +13,7 @@ JOBS = {
     "booking_forecast": forecast.open_nights,
     "unbookable_gaps": nights.unbookable_gaps,
     "demand_peaks": nights.demand_peaks,
+    "booking_pace": calendar_history.booking_pace,
 }
 
 
