@@ -30,7 +30,7 @@ def _col(c: Column | str) -> Column:
 def parse_price(c: Column | str) -> Column:
     """Strict price reading: `$1,234.50` -> 1234.5; anything off-format -> NULL."""
     c = _col(c)
-    return F.when(c.rlike(STRICT_PRICE_PATTERN), F.regexp_replace(c, r"[$,]", "").cast("double"))
+    return F.when(c.rlike(STRICT_PRICE_PATTERN), F.replace(F.replace(c, F.lit("$")), F.lit(",")).cast("double"))
 
 
 def parse_price_loose(c: Column | str) -> Column:

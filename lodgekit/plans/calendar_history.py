@@ -30,18 +30,20 @@ def snapshot_files(calendar: DataFrame) -> DataFrame:
 
     `next_date` is the city's next snapshot, NULL for its newest. `age` is 1 in
     a city's newest snapshot, 2 in the one before, and so on. The table has one
-    row per file, so names are taken apart once per file and not once per night.
+    row per file and is stored before and after names are taken apart. Otherwise the
+    optimizer would test every calendar row's file name, which takes most of the time.
     """
     counted = materialize(calendar.groupBy("file_name").agg(F.count("*").alias("rows")))
     dated = counted.withColumns({"city": calendar_city("file_name"), "snapshot_date": date_from_file_name("file_name", "calendar")})
     by_day = Window.partitionBy("city").orderBy(F.unix_date("snapshot_date"))
-    return dated.where("city IS NOT NULL AND snapshot_date IS NOT NULL").withColumns(
+    files = dated.where("city IS NOT NULL AND snapshot_date IS NOT NULL").withColumns(
         {
             "next_date": F.min("snapshot_date").over(by_day.rangeBetween(1, Window.unboundedFollowing)),
             "newest_date": F.max("snapshot_date").over(Window.partitionBy("city")),
             "age": F.dense_rank().over(Window.partitionBy("city").orderBy(F.desc("snapshot_date"))),
         }
     )
+    return materialize(files)
 
 
 def snapshot_rows(calendar: DataFrame, files: DataFrame | None = None) -> DataFrame:
@@ -89,8 +91,9 @@ def booking_pace(calendar: DataFrame) -> DataFrame:
 
 def calendar_price_changes(calendar: DataFrame) -> DataFrame:
     """Each night's local price next to its price in the nearest earlier snapshot that had one."""
-    priced = snapshot_rows(calendar).withColumn("price", P.parse_price("price")).where("price IS NOT NULL")
-    nights = priced.groupBy(*NIGHT, "snapshot_date").agg(F.max("price").alias("price"))
+    files = snapshot_files(calendar)
+    priced = snapshot_rows(calendar, files).select(*NIGHT, "snapshot_date", P.parse_price("price").alias("price")).where("price IS NOT NULL")
+    nights = by_listing(priced, files).groupBy(*NIGHT, "snapshot_date").agg(F.max("price").alias("price"))
     over_night = Window.partitionBy(*NIGHT).orderBy("snapshot_date")
     moved = nights.withColumns(
         {"prev_snapshot_date": F.lag("snapshot_date").over(over_night), "prev_price": F.lag("price").over(over_night)}

@@ -14,6 +14,7 @@ JOBS = {
     "unbookable_gaps": nights.unbookable_gaps,
     "demand_peaks": nights.demand_peaks,
     "booking_pace": calendar_history.booking_pace,
+    "calendar_price_changes": calendar_history.calendar_price_changes,
 }
 
 
@@ -35,3 +36,4 @@ def test_tasks_follow_the_number_of_nights(name, calendar, monkeypatch):
     assert [int(n) for n in dealt] == [counted // 100]
     below = plan[plan.index("REPARTITION_BY_NUM"):]
     assert "listing_id" not in "".join(re.findall(r"Aggregate\(keys=\[[^]]*", below))  # nights are not gathered before they are dealt out
+    assert "regexp_extract" not in plan  # file names are taken apart in the small table only
