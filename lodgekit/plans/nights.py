@@ -80,14 +80,13 @@ def price_cut_effect(calendar: DataFrame) -> DataFrame:
     Three snapshots in a row are compared: the night is open and priced in the
     first two, and booked or open in the third.
     """
-    rows = snapshot_rows(calendar)
-    by_snapshot = Window.partitionBy("city").orderBy("snapshot_date")
-    earlier = rows.select("city", "snapshot_date").distinct().withColumns({f"date_{k}": F.lag("snapshot_date", k).over(by_snapshot) for k in (1, 2)})
-    nights = rows.repartition(*NIGHT).groupBy(*NIGHT, "snapshot_date").agg(night_state().alias("state"), F.max(P.parse_price("price")).alias("price"))
+    files = snapshot_files(calendar)
+    rows = by_listing(snapshot_rows(calendar, files), files)
+    nights = rows.groupBy(*NIGHT, "snapshot_date", "age").agg(night_state().alias("state"), F.max(P.parse_price("price")).alias("price"))
     by_night = Window.partitionBy(*NIGHT).orderBy("snapshot_date")
-    past = {f"{c}_{k}": F.lag(c, k).over(by_night) for c in ("snapshot_date", "state", "price") for k in (1, 2)}
+    past = {f"{c}_{k}": F.lag(c, k).over(by_night) for c in ("age", "state", "price") for k in (1, 2)}
     compared = nights.withColumns(past).where("state <> 'unknown' AND state_1 = 'open' AND state_2 = 'open' AND price_1 IS NOT NULL AND price_2 IS NOT NULL")
-    compared = compared.join(earlier, ["city", "snapshot_date"]).where("snapshot_date_1 = date_1 AND snapshot_date_2 = date_2")
+    compared = compared.where("age_1 = age + 1 AND age_2 = age + 2")
     move = F.when(F.col("price_1") < F.col("price_2"), "lower").when(F.col("price_1") > F.col("price_2"), "higher").otherwise("same")
     counted = compared.groupBy("city", "snapshot_date", F.trunc("date", "month").alias("stay_month"), move.alias("price_move")).agg(
         F.count("*").alias("nights"),

@@ -15,6 +15,7 @@ JOBS = {
     "demand_peaks": nights.demand_peaks,
     "booking_pace": calendar_history.booking_pace,
     "calendar_price_changes": calendar_history.calendar_price_changes,
+    "price_cut_effect": nights.price_cut_effect,
 }
 
 
