@@ -26,14 +26,32 @@ def night_state() -> Column:
     return F.when(F.bool_or(F.col("available") == "f"), "booked").when(F.bool_or(F.col("available") == "t"), "open").otherwise("unknown")
 
 
+def packed_dates(rows: DataFrame) -> DataFrame:
+    """`rows` that differ only in `date` as one row for 64 days, with a bit of `dates` for each date; equal rows become one.
+
+    A file holds so many nights that a task reading it would keep gigabytes of
+    single rows until they are dealt out.
+    """
+    others = [c for c in rows.columns if c != "date"]
+    return rows.groupBy(*others, F.shiftright(F.unix_date("date"), 6).alias("block")).agg(F.bit_or(F.expr("shiftleft(1L, unix_date(date) & 63)")).alias("dates"))
+
+
+def unpacked_dates(packed: DataFrame) -> DataFrame:
+    """One row per date again; a missing date stays one row."""
+    days = F.when(F.col("dates").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(63)))
+    single = packed.withColumn("day", F.explode(days)).where("dates IS NULL OR (dates & shiftleft(1L, day)) <> 0")
+    return single.withColumn("date", F.expr("date_from_unix_date(block * 64 + day)")).drop("block", "dates", "day")
+
+
 def newest_nights(calendar: DataFrame) -> DataFrame:
     """(city, listing_id, date, state, minimum) of each city's newest snapshot, sorted out by listing.
 
     `minimum` is the shortest stay that any row of the night allows, 1 if none says.
     """
     newest = snapshot_files(calendar).where("age = 1")
+    rows = snapshot_rows(calendar, newest).select(*NIGHT, "available", "minimum_nights")
     minimum = F.coalesce(F.min(P.to_long("minimum_nights")), F.lit(1).cast("long"))
-    return by_listing(snapshot_rows(calendar, newest), newest).groupBy(*NIGHT).agg(night_state().alias("state"), minimum.alias("minimum"))
+    return unpacked_dates(by_listing(packed_dates(rows), newest)).groupBy(*NIGHT).agg(night_state().alias("state"), minimum.alias("minimum"))
 
 
 def unbookable_gaps(calendar: DataFrame) -> DataFrame:

@@ -36,5 +36,19 @@ def test_tasks_follow_the_number_of_nights(name, calendar, monkeypatch):
     counted = 2000 if name in ("unbookable_gaps", "demand_peaks") else 4000
     assert [int(n) for n in dealt] == [counted // 100]
     below = plan[plan.index("REPARTITION_BY_NUM"):]
-    assert "listing_id" not in "".join(re.findall(r"Aggregate\(keys=\[[^]]*", below))  # nights are not gathered before they are dealt out
+    gathered = [keys for keys in re.findall(r"Aggregate\(keys=\[[^]]*", below) if "listing_id" in keys]
+    if counted == 2000:  # 64 dates of a listing are one row before they are dealt out
+        assert gathered and all("available#" in keys and "_groupingexpression#" in keys and not re.search(r"\bdate#", keys) for keys in gathered)
+    else:
+        assert not gathered  # nights are not gathered before they are dealt out
     assert "regexp_extract" not in plan  # file names are taken apart in the small table only
+
+
+def test_packed_dates_are_few_rows_and_come_back_whole(spark, calendar):
+    # Made up: besides the calendar, dates before 1970 and a missing one, each twice.
+    odd = spark.sql("SELECT 7L AS listing_id, d AS date, a AS available FROM VALUES (DATE'1969-12-31'), (DATE'1900-03-01'), (NULL) v(d), VALUES ('t'), ('t'), (NULL) w(a)")
+    rows = calendar.select("listing_id", "date", "available").union(odd)
+    packed = nights.packed_dates(rows)
+    assert packed.count() <= 40 * 2 * 2 + 6
+    back = nights.unpacked_dates(packed).select(*rows.columns)
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.distinct().collect()))
